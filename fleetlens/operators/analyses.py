@@ -156,8 +156,10 @@ def pearson(x: Column, y: Column) -> Column:
     """Sample Pearson correlation over rows where both sides are numbers; null when undefined."""
     ok = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
     xs, ys = F.when(ok, x), F.when(ok, y)
-    r = F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    sx, sy = F.stddev_samp(xs), F.stddev_samp(ys)
+    r = F.covar_samp(xs, ys) / (sx * sy)
+    # greatest/least skip nulls, so clamp only where the correlation is defined.
+    return F.when((F.count(xs) >= 2) & (sx > 0) & (sy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def service_age_correlation(health: DataFrame) -> DataFrame:

@@ -113,3 +113,19 @@ PUMPS_NEEDING_ATTENTION_SQL = (
     + """SELECT pump_id, model, service_age_days, warranty_days_remaining, total_incidents FROM health
 WHERE service_age_days > 1200 OR total_incidents >= 2 OR warranty_days_remaining < 0"""
 )
+
+SERVICE_AGE_CORRELATION_SQL = (
+    _WITH_HEALTH
+    + """, p AS (SELECT model, CAST(service_age_days AS DOUBLE) AS age,
+         CASE WHEN NOT isnan(avg_vibration) THEN avg_vibration END AS v,
+         CASE WHEN NOT isnan(avg_flow_rate) THEN avg_flow_rate END AS f,
+         CAST(total_incidents AS DOUBLE) AS n FROM health)
+SELECT model, COUNT(*) AS pumps,
+  CASE WHEN COUNT(v * age) >= 2 AND var_samp(CASE WHEN v IS NOT NULL THEN age END) > 0 AND var_samp(CASE WHEN age IS NOT NULL THEN v END) > 0
+       THEN corr(v, age) END AS corr_age_vibration,
+  CASE WHEN COUNT(f * age) >= 2 AND var_samp(CASE WHEN f IS NOT NULL THEN age END) > 0 AND var_samp(CASE WHEN age IS NOT NULL THEN f END) > 0
+       THEN corr(f, age) END AS corr_age_flow,
+  CASE WHEN COUNT(n * age) >= 2 AND var_samp(CASE WHEN n IS NOT NULL THEN age END) > 0 AND var_samp(CASE WHEN age IS NOT NULL THEN n END) > 0
+       THEN corr(n, age) END AS corr_age_incidents
+FROM p GROUP BY model"""
+)
