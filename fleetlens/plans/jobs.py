@@ -11,8 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import analyses, health, risk
-from fleetlens.tables import read_fleet_tables
+from fleetlens.operators import analyses, events, health, metrics, quality, reports, risk
+from fleetlens.tables import read_fleet_tables, read_table
 
 DEFAULT_AS_OF = "2024-11-30"
 
@@ -146,3 +146,177 @@ def telemetry_daily_rollup_frame(spark: SparkSession, source_dir: str) -> DataFr
     """The daily per-pump rollup without writing it."""
     t = read_fleet_tables(spark, source_dir)
     return health.telemetry_daily_rollup(t.telemetry)
+
+
+# Semantic-model metrics -------------------------------------------------------------
+
+
+def telemetry_metrics(spark: SparkSession, source_dir: str, by=("pump model", ("timestamp", "month")), where=None) -> DataFrame:
+    """The six sensor metrics grouped by dimensions of readings or their pumps."""
+    names = ("avg_vibration", "max_vibration", "avg_flow_rate", "min_flow_rate", "avg_pressure", "avg_chlorine")
+    return metrics.table_metrics(read_fleet_tables(spark, source_dir), names, by, where)
+
+
+def incident_metrics(
+    spark: SparkSession, source_dir: str, by=("failure type", "severity"), where="year(incident_date) = 2024"
+) -> DataFrame:
+    """Incident counts by incident or pump dimensions."""
+    return metrics.table_metrics(read_fleet_tables(spark, source_dir), ("total_incidents",), by, where)
+
+
+def fault_metrics(spark: SparkSession, source_dir: str, by=("component", "model"), where=None) -> DataFrame:
+    """Fault counts by fault, pump and fault-code dimensions."""
+    return metrics.table_metrics(read_fleet_tables(spark, source_dir), ("total_faults",), by, where)
+
+
+def asset_metrics(spark: SparkSession, source_dir: str, by=("model",), where=None) -> DataFrame:
+    """Pump count and average service age by pump dimensions, each distinct asset row once."""
+    return metrics.table_metrics(read_fleet_tables(spark, source_dir), ("pumps", "avg_service_age"), by, where)
+
+
+def cross_table_metrics(
+    spark: SparkSession,
+    source_dir: str,
+    names=("incidents", "faults", "mean age", "avg_vibration"),
+    by=("model",),
+    where=None,
+) -> DataFrame:
+    """Metrics of several tables side by side per shared dimension."""
+    return metrics.cross_table_metrics(read_fleet_tables(spark, source_dir), names, by, where)
+
+
+def fact_rows(
+    spark: SparkSession,
+    source_dir: str,
+    table: str = "faults",
+    dimensions=("fault_date", "reset_method", "component", "fault_description", "model"),
+    where=None,
+) -> DataFrame:
+    """Unaggregated facts with their dimensions under model names."""
+    return metrics.fact_rows(read_fleet_tables(spark, source_dir), table, dimensions, where)
+
+
+# Audits and events -------------------------------------------------------------------
+
+
+def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null and repeated declared keys per table."""
+    return quality.key_violations(read_fleet_tables(spark, source_dir))
+
+
+def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child key values without a parent row per declared relationship."""
+    return quality.orphan_rows(read_fleet_tables(spark, source_dir))
+
+
+def telemetry_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily data-quality profile of each pump's sensor feed."""
+    return quality.telemetry_quality_profile(read_fleet_tables(spark, source_dir).telemetry)
+
+
+def sensor_gap_detection(spark: SparkSession, source_dir: str, max_gap: str = "7 days") -> DataFrame:
+    """Silences longer than a limit between a pump's readings."""
+    return quality.sensor_gap_detection(read_fleet_tables(spark, source_dir).telemetry, max_gap)
+
+
+def incident_fault_precursors(spark: SparkSession, source_dir: str, days: int = 14) -> DataFrame:
+    """Faults on the same pump in the days before each incident."""
+    t = read_fleet_tables(spark, source_dir)
+    return events.incident_fault_precursors(t.incidents, t.faults, days)
+
+
+def reading_before_incident(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pump's last reading at or before each incident's day."""
+    t = read_fleet_tables(spark, source_dir)
+    return events.reading_before_incident(t.incidents, t.telemetry)
+
+
+def recurring_faults(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Recurrence of faults after reset, per reset method."""
+    return events.recurring_faults(read_fleet_tables(spark, source_dir).faults, days)
+
+
+# Reports -----------------------------------------------------------------------------
+
+
+def _reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.maintenance_reports(read_table(spark, source_dir, "report_files"))
+
+
+def report_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed header and trailer fields of each report."""
+    return reports.report_fields(_reports(spark, source_dir))
+
+
+def report_sections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headed sections of each report."""
+    return reports.report_sections(_reports(spark, source_dir))
+
+
+def reports_mentioning(
+    spark: SparkSession,
+    source_dir: str,
+    phrases: Sequence[str] = ("bearing failure", "seal leak"),
+    section: str | None = None,
+) -> DataFrame:
+    """Reports mentioning any phrase, optionally within one section."""
+    return reports.reports_mentioning(_reports(spark, source_dir), phrases, section)
+
+
+def reports_recommending_retirement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reports whose RECOMMENDATIONS mention retirement."""
+    return reports.reports_mentioning(_reports(spark, source_dir), ("retirement",), "RECOMMENDATIONS")
+
+
+def cost_benefit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Costs stated in each report with cost avoided and repair-to-replacement ratio."""
+    return reports.cost_benefit(_reports(spark, source_dir))
+
+
+def technician_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reports and service hours per technician and month."""
+    return reports.technician_workload(reports.report_fields(_reports(spark, source_dir)))
+
+
+def report_id_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reports whose header ids disagree with their path."""
+    return reports.report_id_mismatches(_reports(spark, source_dir))
+
+
+def incidents_without_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """High and critical incidents with no report filed."""
+    t = read_fleet_tables(spark, source_dir)
+    return reports.incidents_without_reports(t.incidents, _reports(spark, source_dir))
+
+
+def pump_incident_history(spark: SparkSession, source_dir: str, pump_ids: Sequence[str] | None = None) -> DataFrame:
+    """Each pump's incidents in order with gaps and report files."""
+    t = read_fleet_tables(spark, source_dir)
+    return reports.pump_incident_history(t.incidents, _reports(spark, source_dir), pump_ids)
+
+
+DOSSIER_PUMPS = ("PUMP_000000001", "PUMP_000000002", "PUMP_000000003", "PUMP_000000004")
+
+
+def pump_dossier(spark: SparkSession, source_dir: str, pump_ids: Sequence[str] = DOSSIER_PUMPS) -> DataFrame:
+    """Dossier rows for the requested pumps."""
+    t = read_fleet_tables(spark, source_dir)
+    return reports.pump_dossier(t.telemetry, t.assets, _reports(spark, source_dir), pump_ids)
+
+
+def high_vibration_with_reports(
+    spark: SparkSession,
+    source_dir: str,
+    phrases: Sequence[str] = ("bearing failure",),
+    as_of=DEFAULT_AS_OF,
+    days: int = 180,
+) -> DataFrame:
+    """High-vibration pumps with a recent report mentioning the phrases."""
+    return reports.high_vibration_with_reports(
+        _health(spark, source_dir, as_of), _reports(spark, source_dir), phrases, as_of, days
+    )
+
+
+def maintenance_priorities(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """Pumps ranked for maintenance with their latest report's recommendations."""
+    return reports.maintenance_priorities(_health(spark, source_dir, as_of), _reports(spark, source_dir), as_of, k)
