@@ -73,3 +73,12 @@ def hour_start(ts: str | Column) -> Column:
     return F.make_timestamp_ntz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
     )
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body``.
+
+    Lambdas of higher-order functions re-evaluate any expression they mention for every
+    element; binding the value through a one-element ``transform`` computes it once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

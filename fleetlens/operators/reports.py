@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import text
-from fleetlens.functions.columns import path_incident_id, path_pump_id
+from fleetlens.functions.columns import let, path_incident_id, path_pump_id
 from fleetlens.operators.events import incident_sequence
 from fleetlens.operators.health import as_of_date
 from fleetlens.operators.risk import failure_risk_score_expr
@@ -56,11 +56,12 @@ def report_sections(reports: DataFrame) -> DataFrame:
 def _matched(haystacks: Column, phrases: Sequence[str]) -> Column:
     """Phrases (as given, sorted, distinct) found in any of the normalised texts."""
     wanted = F.array(*[F.lit(p) for p in phrases])
-    return F.array_sort(
-        F.array_distinct(
-            F.filter(wanted, lambda p: F.exists(haystacks, lambda h: F.contains(text.normalised(h), text.normalised(p))))
-        )
-    )
+
+    def found_in(texts: Column) -> Column:
+        return F.filter(wanted, lambda p: F.exists(texts, lambda h: F.contains(h, text.normalised(p))))
+
+    normalised_texts = F.transform(haystacks, text.normalised)
+    return F.array_sort(F.array_distinct(let(normalised_texts, found_in)))
 
 
 def reports_mentioning(reports: DataFrame, phrases: Sequence[str], section: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import analyses, events, health, metrics, quality, reports, risk
+from fleetlens.operators import analyses, events, health, metrics, quality, reports, risk, search
 from fleetlens.tables import read_fleet_tables, read_table
 
 DEFAULT_AS_OF = "2024-11-30"
@@ -320,3 +320,38 @@ def high_vibration_with_reports(
 def maintenance_priorities(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """Pumps ranked for maintenance with their latest report's recommendations."""
     return reports.maintenance_priorities(_health(spark, source_dir, as_of), _reports(spark, source_dir), as_of, k)
+
+
+# Search ------------------------------------------------------------------------------
+
+
+def build_report_search_index_frames(spark: SparkSession, source_dir: str) -> search.SearchIndex:
+    """The keyword index of all reports, unwritten."""
+    return search.build_search_index(_reports(spark, source_dir))
+
+
+def search_reports(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Top k reports per search request by BM25."""
+    index = search.build_search_index(_reports(spark, source_dir))
+    return search.search_reports(index, read_table(spark, source_dir, "report_queries"), k)
+
+
+def search_reports_filtered(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Top k reports per request by BM25 within the request's pump and incident."""
+    index = search.build_search_index(_reports(spark, source_dir))
+    return search.search_reports(index, read_table(spark, source_dir, "report_queries"), k, filtered=True)
+
+
+def semantic_search(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Top k reports per request by cosine similarity of term-count vectors."""
+    return search.semantic_search(_reports(spark, source_dir), read_table(spark, source_dir, "report_queries"), k)
+
+
+def embed_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each report with a Word2Vec vector of its meaning."""
+    return search.embed_reports(_reports(spark, source_dir))
+
+
+def report_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of near-identical reports."""
+    return search.report_near_duplicates(_reports(spark, source_dir))
