@@ -97,11 +97,24 @@ def pump_health_summary(
     Children match ``pump_id`` exactly as stored; children of unknown pumps drop out.
     ``warranty_days_remaining`` is expiry minus ``as_of`` in days (0 on the expiry day).
     """
+    return assemble_health(
+        assets, incidents_by_pump(incidents), faults_by_pump(faults), telemetry_by_pump(telemetry), as_of
+    )
+
+
+def assemble_health(
+    assets: DataFrame,
+    incident_figures: DataFrame,
+    fault_figures: DataFrame,
+    sensor_figures: DataFrame,
+    as_of: str | dt.date | Column | None = None,
+) -> DataFrame:
+    """Join per-pump figures (one row per pump_id each) onto the distinct asset rows."""
     joined = (
         distinct_assets(assets)
-        .join(incidents_by_pump(incidents), "pump_id", "left")
-        .join(faults_by_pump(faults), "pump_id", "left")
-        .join(telemetry_by_pump(telemetry), "pump_id", "left")
+        .join(incident_figures, "pump_id", "left")
+        .join(fault_figures, "pump_id", "left")
+        .join(sensor_figures, "pump_id", "left")
     )
     return joined.select(
         "pump_id",

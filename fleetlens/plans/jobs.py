@@ -10,8 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
-from fleetlens.operators import analyses, events, health, metrics, quality, reports, risk, search
+from pyspark.sql import functions as F
+
+from fleetlens.operators import analyses, events, forecast, health, metrics, quality, reports, risk, search, sketches
+from fleetlens.plans import views
+from fleetlens.session import new_run_folder
+from fleetlens.sources import files, loader
+from fleetlens.streaming import fault_exports as fault_export_stream
+from fleetlens.streaming import pump_health, search_index, telemetry_ingest, vibration_alerts
 from fleetlens.tables import read_fleet_tables, read_table
 
 DEFAULT_AS_OF = "2024-11-30"
@@ -355,3 +361,130 @@ def embed_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of near-identical reports."""
     return search.report_near_duplicates(_reports(spark, source_dir))
+
+
+# Approximate statistics and forecasting ----------------------------------------------
+
+
+def vibration_percentiles_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate vibration percentiles per model."""
+    t = read_fleet_tables(spark, source_dir)
+    return sketches.vibration_percentiles_by_model(t.telemetry, t.assets)
+
+
+def daily_reporting_pumps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct reporting pumps per day."""
+    return sketches.daily_reporting_pumps(read_fleet_tables(spark, source_dir).telemetry)
+
+
+def failure_forecast_model(spark: SparkSession, source_dir: str, horizon_days: int = 14) -> DataFrame:
+    """Each pump's modelled chance of an incident within the horizon, with the held-out AUC."""
+    t = read_fleet_tables(spark, source_dir)
+    result = forecast.failure_forecast(t.telemetry, t.assets, t.incidents, horizon_days)
+    return result.predictions.withColumn("holdout_auc", F.lit(result.holdout_auc).cast("double"))
+
+
+# Loads, writes and incremental jobs --------------------------------------------------
+# Each writes under a fresh folder of the shared checkpoint root unless a target is given.
+
+
+def _target(spark: SparkSession, name: str, target: str | None) -> str:
+    return target or new_run_folder(spark, name)
+
+
+def load_fleet_tables(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load the six sources into typed tables and report their row counts."""
+    sources = {name: read_table(spark, source_dir, name) for _, name in loader.LOADED_TABLES}
+    return loader.load_fleet_tables(spark, sources, _target(spark, "fleet_tables", target))
+
+
+def load_maintenance_reports(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the reports table from the landed report files."""
+    return loader.load_maintenance_reports(read_table(spark, source_dir, "report_files"), _target(spark, "reports", target))
+
+
+def list_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing of the landing area's report and export files."""
+    return files.landing_listing(read_table(spark, source_dir, "report_files"), read_table(spark, source_dir, "fault_export_lines"))
+
+
+def telemetry_daily_rollup(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the daily per-pump rollup partitioned by reading_date and return it."""
+    rollup = health.telemetry_daily_rollup(read_fleet_tables(spark, source_dir).telemetry)
+    return views.write_daily_rollup(rollup, _target(spark, "daily_rollup", target))
+
+
+def publish_health_views(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Register tables and views by name and write the dated health snapshot."""
+    t = read_fleet_tables(spark, source_dir)
+    views.register_views(spark, t, read_table(spark, source_dir, "report_files"), as_of)
+    return views.publish_health_snapshot(spark.table("PUMP_HEALTH_SUMMARY"), _target(spark, "health_snapshots", target), as_of)
+
+
+def ingest_fault_exports(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Load landed export lines once each into typed fault rows (quarantine kept aside)."""
+    store = _target(spark, "fault_exports", store)
+    fault_export_stream.ingest_fault_exports(spark, source_dir, store, pattern="fault_export_lines.parquet")
+    return fault_export_stream.read_typed_exports(spark, store).drop("file_modified")
+
+
+def upsert_fault_history(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the typed export rows into the stored fault history, newest version per id."""
+    store = _target(spark, "fault_history_merge", store)
+    fault_export_stream.ingest_fault_exports(spark, source_dir, f"{store}/exports", pattern="fault_export_lines.parquet")
+    table = f"{store}/fault_history"
+    fault_export_stream.update_fault_history_table(
+        spark,
+        table,
+        read_table(spark, source_dir, "fault_history"),
+        fault_export_stream.read_typed_exports(spark, f"{store}/exports"),
+    )
+    return fault_export_stream.read_fault_history(spark, table)
+
+
+def stream_telemetry_ingest(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Ingest readings as a stream into a date-partitioned table without repeats."""
+    store = _target(spark, "telemetry_ingest", store)
+    telemetry_ingest.ingest_telemetry_stream(
+        spark, source_dir, f"{store}/table", f"{store}/checkpoint", pattern="pump_telemetry.parquet"
+    )
+    return telemetry_ingest.read_ingested(spark, f"{store}/table")
+
+
+def stream_pump_health(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Maintain the health summary from streams of readings, incidents and faults."""
+    store = _target(spark, "pump_health_stream", store)
+    pump_health.stream_pump_health(
+        spark,
+        source_dir,
+        source_dir,
+        source_dir,
+        read_table(spark, source_dir, "asset_master"),
+        store,
+        as_of,
+        {"telemetry": "pump_telemetry.parquet", "incidents": "incident_log.parquet", "faults": "fault_history.parquet"},
+    )
+    return pump_health.read_health(spark, store)
+
+
+def stream_vibration_alerts(spark: SparkSession, source_dir: str, limit: float = 5.5, store: str | None = None) -> DataFrame:
+    """Alerts for pump-hours whose average vibration exceeds the limit."""
+    store = _target(spark, "vibration_alerts", store)
+    vibration_alerts.stream_vibration_alerts(spark, source_dir, store, limit, pattern="pump_telemetry.parquet")
+    return vibration_alerts.read_alerts(spark, store)
+
+
+def build_report_search_index(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Write the keyword index (postings and documents) of all reports; returns the postings."""
+    store = _target(spark, "search_index", store)
+    index = search.build_search_index(_reports(spark, source_dir))
+    index.postings.write.mode("overwrite").parquet(f"{store}/postings")
+    index.documents.write.mode("overwrite").parquet(f"{store}/documents")
+    return spark.read.parquet(f"{store}/postings").select("term", "file_name", "tf")
+
+
+def refresh_report_search_index(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Add newly landed reports to the stored index; returns the stored postings."""
+    store = _target(spark, "search_index_refresh", store)
+    search_index.refresh_report_search_index(spark, source_dir, store, pattern="report_files.parquet")
+    return search_index.read_index(spark, store).postings
