@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.health import telemetry_daily_rollup
+from fleetlens.session import materialize
 
 FEATURES = (
     "readings",
@@ -87,7 +88,8 @@ def failure_forecast(
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    rows = training_rows(telemetry, assets, incidents, horizon_days)
+    # Features feed fitting, evaluation and scoring, so they are computed once.
+    rows = materialize(training_rows(telemetry, assets, incidents, horizon_days))
     # The last horizon days have incomplete labels, so they are scored but not trained on.
     last_day = rows.select(F.max("day")).scalar()
     labelled = rows.where(F.col("day") <= F.date_sub(last_day, horizon_days))
@@ -98,7 +100,7 @@ def failure_forecast(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
         ]
     )
     model = pipeline.fit(train)

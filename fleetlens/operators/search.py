@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import let, tokens
+from fleetlens.session import materialize
 
 K1 = 1.2
 B = 0.75
@@ -43,6 +44,11 @@ def build_search_index(reports: DataFrame) -> SearchIndex:
     return SearchIndex(postings, documents)
 
 
+def materialized_index(index: SearchIndex) -> SearchIndex:
+    """The index computed once and read from the shared checkpoint folder."""
+    return SearchIndex(materialize(index.postings), materialize(index.documents))
+
+
 def query_terms(queries: DataFrame) -> DataFrame:
     """Distinct tokens of each request."""
     return queries.select("query_id", F.explode(F.array_distinct(tokens("query_text"))).alias("term")).dropDuplicates()
@@ -134,6 +140,7 @@ def semantic_search(reports: DataFrame, queries: DataFrame, k: int = 10, vocabul
     """
     docs = reports.select("file_name", "pump_id", "incident_id", term_count_vector(tokens("content"), vocabulary).alias("v"))
     docs = docs.withColumn("norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))).where(F.col("norm") > 0)
+    docs = materialize(docs)
     reqs = queries.select(
         "query_id",
         F.col("pump_id").alias("q_pump"),
@@ -208,8 +215,8 @@ def embed_reports(reports: DataFrame, vector_size: int = 64, min_count: int = 2,
 # Near-duplicate detection ------------------------------------------------------------
 
 SHINGLE = 5
-BANDS = 16
-ROWS_PER_BAND = 10
+BANDS = 12
+ROWS_PER_BAND = 8
 PRIME = 2_147_483_647  # 2^31 - 1
 _RNG = random.Random(20240101)
 # Coefficients of the universal hash functions h(x) = (a x + b) mod PRIME, one per MinHash row.
@@ -232,14 +239,16 @@ def report_near_duplicates(reports: DataFrame, threshold: float = 0.8) -> DataFr
     """Pairs of reports whose 5-token shingle sets have Jaccard similarity >= ``threshold``.
 
     Reports with identical text are grouped first and paired directly (similarity 1).
-    Distinct texts go through MinHash with 16 bands of 10 rows: a pair with similarity 0.9
-    shares a band with probability above 0.999. Every candidate pair is then verified with
-    its exact Jaccard similarity over 64-bit shingle hashes.
+    Distinct texts go through MinHash with 12 bands of 8 rows: a pair with similarity 0.9
+    shares a band with probability 0.9988. The 96 MinHash values of a text are 96 ``min``
+    aggregates over its exploded shingle hashes, one code-generated aggregation. Every
+    candidate pair is then verified with its exact Jaccard similarity over 64-bit
+    shingle hashes.
     """
     docs = reports.where(F.length("content") > 0).select("file_name", "content")
     texts = docs.withColumn("text_key", F.sha2("content", 256))
     groups = texts.groupBy("text_key").agg(F.min("file_name").alias("rep"))
-    members = texts.select("text_key", "file_name").join(groups, "text_key", "inner")
+    members = materialize(texts.select("text_key", "file_name").join(groups, "text_key", "inner"))
 
     same_text = (
         members.alias("a")
@@ -248,33 +257,28 @@ def report_near_duplicates(reports: DataFrame, threshold: float = 0.8) -> DataFr
         .select(F.col("a.file_name").alias("file_a"), F.col("b.file_name").alias("file_b"), F.lit(1.0).alias("jaccard"))
     )
 
-    distinct_texts = texts.join(groups, "text_key", "inner").where(F.col("file_name") == F.col("rep"))
+    distinct_texts = docs.join(members.where(F.col("file_name") == F.col("rep")), "file_name", "inner")
     shingled = distinct_texts.select("rep", shingles(tokens("content")).alias("sh"))
     shingled = shingled.where(F.size("sh") > 0)
-    hashed = shingled.select(
-        "rep",
-        let(F.col("sh"), lambda sh: F.transform(sh, lambda s: F.xxhash64(s))).alias("h64"),
-        let(F.col("sh"), lambda sh: F.transform(sh, lambda s: F.pmod(F.hash(s).cast("bigint"), F.lit(PRIME)))).alias("h32"),
+    hashed = materialize(
+        shingled.select(
+            "rep",
+            let(F.col("sh"), lambda sh: F.transform(sh, lambda s: F.xxhash64(s))).alias("h64"),
+            let(F.col("sh"), lambda sh: F.transform(sh, lambda s: F.pmod(F.hash(s).cast("bigint"), F.lit(PRIME)))).alias("h32"),
+        )
     )
-    coefficients = F.array(*[F.struct(F.lit(a).cast("bigint").alias("a"), F.lit(b).cast("bigint").alias("b")) for a, b in HASH_COEFFICIENTS])
-    signed = hashed.withColumn(
-        "sig",
-        let(
-            F.col("h32"),
-            lambda hs: F.transform(
-                coefficients, lambda c: F.array_min(F.transform(hs, lambda x: F.pmod(c["a"] * x + c["b"], F.lit(PRIME))))
-            ),
-        ),
+    exploded = hashed.select("rep", F.explode(F.array_distinct("h32")).alias("x"))
+    minima = exploded.groupBy("rep").agg(
+        *[F.min(F.pmod(F.lit(a) * F.col("x") + F.lit(b), F.lit(PRIME))).alias(f"m{i}") for i, (a, b) in enumerate(HASH_COEFFICIENTS)]
     )
-    bands = signed.select(
+    bands = minima.select(
         "rep",
         F.posexplode(
-            let(
-                F.col("sig"),
-                lambda sig: F.transform(
-                    F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                    lambda i: F.xxhash64(F.slice(sig, i * ROWS_PER_BAND + 1, ROWS_PER_BAND)),
-                ),
+            F.array(
+                *[
+                    F.xxhash64(*[F.col(f"m{band * ROWS_PER_BAND + j}") for j in range(ROWS_PER_BAND)])
+                    for band in range(BANDS)
+                ]
             )
         ).alias("band", "bucket"),
     )

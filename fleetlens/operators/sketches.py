@@ -34,7 +34,7 @@ def vibration_percentiles_by_model(telemetry: DataFrame, assets: DataFrame, k: i
     )
 
 
-def daily_reporting_pumps(telemetry: DataFrame, relative_sd: float = 0.005) -> DataFrame:
+def daily_reporting_pumps(telemetry: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct pumps per reading day (HyperLogLog++) and the exact row count."""
     return telemetry.groupBy(F.to_date("timestamp").alias("reading_date")).agg(
         F.approx_count_distinct("pump_id", relative_sd).alias("pumps"), F.count(F.lit(1)).alias("rows")

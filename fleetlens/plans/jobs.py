@@ -338,13 +338,13 @@ def build_report_search_index_frames(spark: SparkSession, source_dir: str) -> se
 
 def search_reports(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Top k reports per search request by BM25."""
-    index = search.build_search_index(_reports(spark, source_dir))
+    index = search.materialized_index(search.build_search_index(_reports(spark, source_dir)))
     return search.search_reports(index, read_table(spark, source_dir, "report_queries"), k)
 
 
 def search_reports_filtered(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Top k reports per request by BM25 within the request's pump and incident."""
-    index = search.build_search_index(_reports(spark, source_dir))
+    index = search.materialized_index(search.build_search_index(_reports(spark, source_dir)))
     return search.search_reports(index, read_table(spark, source_dir, "report_queries"), k, filtered=True)
 
 

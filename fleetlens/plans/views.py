@@ -91,9 +91,13 @@ def publish_health_snapshot(
 
 
 def write_daily_rollup(rollup: DataFrame, target: str) -> DataFrame:
-    """Write the daily rollup partitioned by reading_date, replacing only the dates present."""
+    """Write the daily rollup partitioned by reading_date, replacing only the dates present.
+
+    Rows are clustered by date first so each date partition is written as one file.
+    """
     (
-        rollup.write.mode("overwrite")
+        rollup.repartition("reading_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("reading_date")
         .parquet(target)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,3 +31,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job_name: str) -> str:
     """A folder under the shared root that no earlier run has used."""
     return f"{shared_root(spark)}/fleetlens/{job_name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used where one expensive intermediate feeds several branches of a plan, so it is not
+    recomputed per branch; it also cuts the lineage, so a lost executor does not replay it.
+    Parquet keeps the copy columnar and compressed, and the plan runs once.
+    """
+    spark = df.sparkSession
+    folder = f"{new_run_folder(spark, 'intermediate')}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)

@@ -50,6 +50,7 @@ def ingest_telemetry_stream(
         (
             spark.read.parquet(staging)
             .select(*INGESTED.fieldNames())
+            .repartition("reading_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("reading_date")
