@@ -23,25 +23,46 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: path, whole content and modification time.
 
-    Empty files produce no row from the text source, so they are added from a listing.
+    Spark's file sources skip zero-length files, so those are found from the file
+    system's metadata listing and added with empty content.
     """
     texts = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("value").alias("content"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
     )
-    listing = list_files(spark, path)
-    empty = listing.where(F.col("length") == 0).select(
-        "path", F.lit("").alias("content"), F.col("modification_time").alias("modified_at")
+    empty = spark.createDataFrame(empty_files(spark, path), "path string, modified_at timestamp_ntz").select(
+        "path", F.lit("").alias("content"), "modified_at"
     )
     return texts.unionByName(empty)
 
 
+def empty_files(spark: SparkSession, path: str) -> list[tuple]:
+    """(path, modification time) of the zero-length files under ``path``, from metadata only."""
+    import datetime as dt
+
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    entries = fs.listFiles(root, True)
+    while entries.hasNext():
+        status = entries.next()
+        if status.getLen() == 0 and not status.getPath().getName().startswith(("_", ".")):
+            stamp = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None)
+            found.append((status.getPath().toString(), stamp))
+    return found
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """Files under ``path`` (recursively) with size in bytes and modification time.
 
     Only file metadata is read: the binary content column is pruned from the scan.
+    Zero-length files, which the file source skips, come from the metadata listing.
     """
+    empty = spark.createDataFrame(empty_files(spark, path), "path string, modification_time timestamp_ntz").select(
+        "path", F.lit(0).cast("bigint").alias("length"), "modification_time"
+    )
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -51,6 +72,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
             F.col("length").cast("bigint").alias("length"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
         )
+        .unionByName(empty)
     )
 
 
