@@ -27,14 +27,20 @@ def _key_string(key: tuple[str, ...]) -> Column:
 
 
 def key_violations(t: FleetTables) -> DataFrame:
-    """Every null key and every key value held by more than one row, per table."""
+    """Every null key and every key value held by more than one row, per table.
+
+    Rows are counted on the raw key columns; only violating keys are formatted.
+    """
     parts = []
     for table in sm.TABLES:
         df = getattr(t, table.source)
-        counted = df.groupBy(_key_string(table.key).alias("key")).agg(F.count(F.lit(1)).alias("row_count"))
+        counted = df.groupBy(*table.key).agg(F.count(F.lit(1)).alias("row_count"))
+        any_null = F.lit(False)
+        for c in table.key:
+            any_null = any_null | F.col(c).isNull()
         parts.append(
-            counted.where(F.col("key").isNull() | (F.col("row_count") > 1)).select(
-                F.lit(table.stored).alias("table_name"), "key", "row_count"
+            counted.where(any_null | (F.col("row_count") > 1)).select(
+                F.lit(table.stored).alias("table_name"), _key_string(table.key).alias("key"), "row_count"
             )
         )
     out = parts[0]
