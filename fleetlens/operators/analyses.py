@@ -197,3 +197,77 @@ def mean_time_between_incidents(incidents: DataFrame) -> DataFrame:
 
 def pump_ids_filter(df: DataFrame, pump_ids: Sequence[str] | None) -> DataFrame:
     return df if pump_ids is None else df.where(F.col("pump_id").isin(list(pump_ids)))
+
+
+def warranty_exposure_by_model(
+    incidents: DataFrame, faults: DataFrame, assets: DataFrame, as_of: str | dt.date | Column | None = None
+) -> DataFrame:
+    """Per model, pumps out of warranty at ``as_of`` and the incidents and faults after expiry.
+
+    An incident or fault counts for a model when it happened after the warranty expiry of
+    an asset row of that model and pump, up to ``as_of``; each id counts once per model.
+    These are the repairs the operator pays for itself.
+    """
+    day = as_of_date(as_of)
+    expired = (
+        assets.where(F.col("warranty_expiry_date") < day)
+        .select("pump_id", "model", "warranty_expiry_date")
+        .dropDuplicates()
+    )
+
+    def after_expiry(events: DataFrame, id_col: str, date_col: str, name: str) -> DataFrame:
+        rows = events.where(F.col("pump_id").isNotNull() & F.col(date_col).isNotNull()).select(
+            "pump_id", id_col, date_col
+        ).dropDuplicates()
+        return (
+            rows.join(expired, "pump_id", "inner")
+            .where((F.col(date_col) > F.col("warranty_expiry_date")) & (F.col(date_col) <= day))
+            .groupBy("model")
+            .agg(F.count_distinct(id_col).alias(name))
+        )
+
+    pumps = expired.groupBy("model").agg(F.count_distinct("pump_id").alias("pumps_out_of_warranty"))
+    inc = after_expiry(incidents, "incident_id", "date", "incidents_after_expiry").withColumnRenamed("model", "i_model")
+    flt = after_expiry(faults, "fault_history_id", "fault_date", "faults_after_expiry").withColumnRenamed("model", "f_model")
+    # A null model is a group of its own, so the model joins match null to null.
+    return (
+        pumps.join(inc, F.col("model").eqNullSafe(F.col("i_model")), "left")
+        .join(flt, F.col("model").eqNullSafe(F.col("f_model")), "left")
+        .select(
+            "model",
+            "pumps_out_of_warranty",
+            F.coalesce("incidents_after_expiry", F.lit(0)).cast("bigint").alias("incidents_after_expiry"),
+            F.coalesce("faults_after_expiry", F.lit(0)).cast("bigint").alias("faults_after_expiry"),
+        )
+    )
+
+
+def fault_code_trends(faults: DataFrame, fault_codes: DataFrame) -> DataFrame:
+    """Monthly fault rows per fault code with the previous calendar month's count and the change.
+
+    The previous month is found by an equi-join on (code, month - 1), so a month without
+    faults counts as 0 rather than being skipped.
+    """
+    monthly = (
+        faults.where(F.col("fault_date").isNotNull())
+        .groupBy("fault_code", F.trunc("fault_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("faults"))
+    )
+    previous = monthly.select(
+        F.col("fault_code").alias("p_code"),
+        F.add_months("month", 1).alias("p_month"),
+        F.col("faults").alias("previous_month_faults"),
+    )
+    same = F.col("fault_code").eqNullSafe(F.col("p_code")) & (F.col("month") == F.col("p_month"))
+    return (
+        monthly.join(previous, same, "left")
+        .join(fault_codes.select("fault_code", F.col("component_impact").alias("component")), "fault_code", "left")
+        .select(
+            "fault_code",
+            "component",
+            "month",
+            F.col("faults").cast("bigint").alias("faults"),
+            F.coalesce("previous_month_faults", F.lit(0)).cast("bigint").alias("previous_month_faults"),
+            (F.col("faults") - F.coalesce("previous_month_faults", F.lit(0))).cast("bigint").alias("change"),
+        )
+    )

@@ -82,3 +82,24 @@ SELECT pump_id, COUNT(*) AS incidents, MIN(date) AS first_date, MAX(date) AS las
        CASE WHEN COUNT(*) > 1 THEN datediff('day', MIN(date), MAX(date)) / (COUNT(*) - 1) END AS mtbi_days
 FROM d GROUP BY pump_id
 """
+
+WARRANTY_EXPOSURE_BY_MODEL_SQL = """
+WITH e AS (SELECT DISTINCT pump_id, model, warranty_expiry_date FROM asset_master WHERE warranty_expiry_date < DATE '2024-11-30'),
+p AS (SELECT model, COUNT(DISTINCT pump_id) AS pumps_out_of_warranty FROM e GROUP BY model),
+i AS (SELECT e.model, COUNT(DISTINCT x.incident_id) AS n FROM incident_log x JOIN e ON x.pump_id = e.pump_id
+      WHERE x.date > e.warranty_expiry_date AND x.date <= DATE '2024-11-30' GROUP BY e.model),
+f AS (SELECT e.model, COUNT(DISTINCT x.fault_history_id) AS n FROM fault_history x JOIN e ON x.pump_id = e.pump_id
+      WHERE x.fault_date > e.warranty_expiry_date AND x.fault_date <= DATE '2024-11-30' GROUP BY e.model)
+SELECT p.model, p.pumps_out_of_warranty, COALESCE(i.n, 0) AS incidents_after_expiry, COALESCE(f.n, 0) AS faults_after_expiry
+FROM p LEFT JOIN i ON p.model IS NOT DISTINCT FROM i.model LEFT JOIN f ON p.model IS NOT DISTINCT FROM f.model
+"""
+
+FAULT_CODE_TRENDS_SQL = """
+WITH m AS (SELECT fault_code, date_trunc('month', fault_date)::DATE AS month, COUNT(*) AS faults
+           FROM fault_history WHERE fault_date IS NOT NULL GROUP BY 1, 2)
+SELECT m.fault_code, c.component_impact AS component, m.month, m.faults,
+       COALESCE(p.faults, 0) AS previous_month_faults, m.faults - COALESCE(p.faults, 0) AS change
+FROM m
+LEFT JOIN m p ON m.fault_code IS NOT DISTINCT FROM p.fault_code AND p.month = m.month - INTERVAL 1 MONTH
+LEFT JOIN fault_codes c ON m.fault_code = c.fault_code
+"""

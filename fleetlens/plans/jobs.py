@@ -148,6 +148,18 @@ def mean_time_between_incidents(spark: SparkSession, source_dir: str) -> DataFra
     return analyses.mean_time_between_incidents(t.incidents)
 
 
+def warranty_exposure_by_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per model, pumps out of warranty and the incidents and faults after expiry."""
+    t = read_fleet_tables(spark, source_dir)
+    return analyses.warranty_exposure_by_model(t.incidents, t.faults, t.assets, as_of)
+
+
+def fault_code_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly faults per code with the previous month's count and the change."""
+    t = read_fleet_tables(spark, source_dir)
+    return analyses.fault_code_trends(t.faults, t.fault_codes)
+
+
 def telemetry_daily_rollup_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily per-pump rollup without writing it."""
     t = read_fleet_tables(spark, source_dir)

@@ -16,6 +16,8 @@ CASES = [
     ("model_performance", analyses_sql.MODEL_PERFORMANCE_SQL, False),
     ("mean_time_between_incidents", analyses_sql.MEAN_TIME_BETWEEN_INCIDENTS_SQL, False),
     ("service_age_correlation", health_sql.SERVICE_AGE_CORRELATION_SQL, False),
+    ("warranty_exposure_by_model", analyses_sql.WARRANTY_EXPOSURE_BY_MODEL_SQL, False),
+    ("fault_code_trends", analyses_sql.FAULT_CODE_TRENDS_SQL, False),
 ]
 
 
