@@ -2,10 +2,13 @@
 
 A reading is identified by pump, timestamp and its four values (null equals null, NaN
 equals NaN); of several copies the one received first is kept, whatever the lateness.
-Each micro-batch merges into only the reading-date partitions it touches: existing rows
-of those dates and the batch are regrouped on the identity, staged under the checkpoint,
-and the staged rows replace exactly those partitions. Replaying a batch gives the same
-table, so stops and restarts neither lose nor repeat readings.
+The table is append-only. Each micro-batch keeps the first copy of each identity in the
+batch, reads back only the identity columns of stored rows in the dates and time ranges
+it touches (literal filters, so Parquet skips other partitions and row groups), drops
+identities already stored, and writes the rest as its own (reading_date, batch_id)
+partition. Because the stream arrives in received_at order, a stored copy is always the
+earliest. Existing data is never rewritten, and a replayed batch replaces only its own
+partition, so stops and restarts neither lose nor repeat readings.
 """
 
 from __future__ import annotations
@@ -15,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
-from fleetlens.streaming.batches import file_stream, read_or_empty, run_batches
+from fleetlens.streaming.batches import file_stream, read_or_empty, run_batches, write_batch
 
 IDENTITY = ("pump_id", "timestamp", "pump_vibration_rms", "flow_rate_lps", "pipe_pressure_psi", "chlorine_level_ppm")
 INGESTED = T.StructType(list(schemas.PUMP_TELEMETRY.fields) + [T.StructField("reading_date", T.DateType())])
+STORED = T.StructType(list(INGESTED.fields) + [T.StructField("batch_id", T.LongType())])
 
 
 def first_copies(readings: DataFrame) -> DataFrame:
@@ -28,6 +32,21 @@ def first_copies(readings: DataFrame) -> DataFrame:
     )
 
 
+def _stored_near(spark: SparkSession, target: str, fresh: DataFrame, batch_id: int) -> DataFrame:
+    """Identity columns of stored rows from earlier batches in the batch's dates and time ranges."""
+    stored = read_or_empty(spark, target, STORED).where(F.col("batch_id") < batch_id)
+    # One (date, first, last) row per date the batch touches: a handful of rows.
+    ranges = fresh.groupBy("reading_date").agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()
+    if not ranges:
+        return stored.limit(0).select(*IDENTITY)
+    near = F.lit(False)
+    for r in ranges:
+        near = near | (
+            (F.col("reading_date") == F.lit(r.reading_date)) & F.col("timestamp").between(F.lit(r.lo), F.lit(r.hi))
+        )
+    return stored.where(near).select(*IDENTITY)
+
+
 def ingest_telemetry_stream(
     spark: SparkSession,
     source: str,
@@ -38,26 +57,15 @@ def ingest_telemetry_stream(
 ) -> None:
     """Consume the readings under ``source`` into ``target`` (partitioned by reading_date)."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def append_new(batch: DataFrame, batch_id: int) -> None:
         fresh = first_copies(batch)
-        touched = fresh.select("reading_date").distinct()
-        stored = read_or_empty(spark, target, INGESTED).join(touched, "reading_date", "left_semi")
-        merged = first_copies(stored.select(*schemas.PUMP_TELEMETRY.fieldNames()).unionByName(
-            fresh.select(*schemas.PUMP_TELEMETRY.fieldNames())
-        ))
-        staging = f"{checkpoint}/staging/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .select(*INGESTED.fieldNames())
-            .repartition("reading_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("reading_date")
-            .parquet(target)
-        )
+        stored = _stored_near(spark, target, fresh, batch_id)
+        same = [fresh[c].eqNullSafe(stored[c]) for c in IDENTITY]
+        new = fresh.join(stored, same, "left_anti").select(*INGESTED.fieldNames())
+        write_batch(new.repartition("reading_date"), target, batch_id, partition_by=("reading_date",))
 
-    run_batches(file_stream(spark, source, schemas.PUMP_TELEMETRY, max_files_per_trigger, pattern), merge, f"{checkpoint}/stream")
+    stream = file_stream(spark, source, schemas.PUMP_TELEMETRY, max_files_per_trigger, pattern)
+    run_batches(stream, append_new, f"{checkpoint}/stream")
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
