@@ -13,7 +13,7 @@ partition, so stops and restarts neither lose nor repeat readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,12 +39,20 @@ def _stored_near(spark: SparkSession, target: str, fresh: DataFrame, batch_id: i
     ranges = fresh.groupBy("reading_date").agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()
     if not ranges:
         return stored.limit(0).select(*IDENTITY)
-    near = F.lit(False)
-    for r in ranges:
-        near = near | (
-            (F.col("reading_date") == F.lit(r.reading_date)) & F.col("timestamp").between(F.lit(r.lo), F.lit(r.hi))
-        )
-    return stored.where(near).select(*IDENTITY)
+    spans = [
+        (F.col("reading_date") == F.lit(r.reading_date)) & F.col("timestamp").between(F.lit(r.lo), F.lit(r.hi))
+        for r in ranges
+    ]
+    dates = F.col("reading_date").isin([r.reading_date for r in ranges])
+    return stored.where(dates & _any_of(spans)).select(*IDENTITY)
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """OR of the conditions as a balanced tree, so many dates do not nest deeply."""
+    if len(conditions) == 1:
+        return conditions[0]
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
 
 
 def ingest_telemetry_stream(
@@ -58,11 +66,13 @@ def ingest_telemetry_stream(
     """Consume the readings under ``source`` into ``target`` (partitioned by reading_date)."""
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_copies(batch)
+        # The batch's first copies feed both the range lookup and the write.
+        fresh = first_copies(batch).persist()
         stored = _stored_near(spark, target, fresh, batch_id)
         same = [fresh[c].eqNullSafe(stored[c]) for c in IDENTITY]
         new = fresh.join(stored, same, "left_anti").select(*INGESTED.fieldNames())
         write_batch(new.repartition("reading_date"), target, batch_id, partition_by=("reading_date",))
+        fresh.unpersist()
 
     stream = file_stream(spark, source, schemas.PUMP_TELEMETRY, max_files_per_trigger, pattern)
     run_batches(stream, append_new, f"{checkpoint}/stream")
