@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fleetlens import schemas
 from fleetlens.functions.columns import let
 from fleetlens.sources.files import NULL_TOKENS
 
-EXPORT_COLUMNS = ("fault_history_id", "pump_id", "fault_code", "fault_date", "reset_method")
-
 # One field: optional leading comma, then a quoted field (with optional surrounding spaces)
 # or a run of characters that are not commas, where a backslash may escape a comma.
 FIELD_PATTERN = r'(?:^|,)( *"(?:[^"]|"")*" *|(?:\\,|[^,])*)'
@@ -30,50 +30,65 @@ def _clean(raw: Column) -> Column:
 
 
 def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and quarantined lines of the given export lines.
+    """Typed fault rows and quarantined lines of the given export lines.
 
     Header lines (line 1) and empty lines are skipped. A line whose non-null fault_date is
     not a real ``yyyy-MM-dd`` date is quarantined instead of typed.
     """
+    good, quarantine = parse_csv_lines(lines, schemas.FAULT_HISTORY, keep=("file_modified",))
+    return good.withColumn("line_number", F.col("line_number").cast("int")), quarantine
+
+
+def parse_csv_lines(
+    lines: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Lenient typed parse of raw CSV lines into any schema, fields bound by position.
+
+    The same field rules as the exports apply; dates must be ``yyyy-MM-dd`` and
+    timestamps ``yyyy-MM-dd HH:mm:ss``. A line with a non-null field that cannot be typed
+    is quarantined. Returns (typed rows with file_name, line_number and the ``keep``
+    columns, quarantine).
+    """
     body = lines.select(
-        "file_name",
-        "line_number",
-        "line",
-        "file_modified",
-        F.regexp_replace("line", "\r$", "").alias("text"),
+        "file_name", "line_number", "line", *keep, F.regexp_replace("line", "\r$", "").alias("text")
     ).where((F.col("line_number") > 1) & (F.col("text") != ""))
     fields = let(
         F.regexp_extract_all(F.col("text"), F.lit(FIELD_PATTERN), 1),
-        lambda raw: F.transform(F.slice(raw, 1, len(EXPORT_COLUMNS)), _clean),
+        lambda raw: F.transform(F.slice(raw, 1, len(schema.fields)), _clean),
     )
-    parsed = body.select(
+    raw = body.select(
         "file_name",
         "line_number",
         "line",
-        "file_modified",
-        # Short lines leave the missing fields null.
-        *[F.try_element_at(fields, F.lit(i + 1)).alias(c if c != "fault_date" else "date_text") for i, c in enumerate(EXPORT_COLUMNS)],
-    )
-    date = F.when(
-        F.regexp_like(F.col("date_text"), F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")),
-        F.try_to_date(F.col("date_text"), "yyyy-MM-dd"),
-    )
-    typed = parsed.withColumn("fault_date", date)
-    bad = F.col("date_text").isNotNull() & F.col("fault_date").isNull()
-    good = typed.where(~bad).select(
-        "file_name",
-        F.col("line_number").cast("int"),
-        "fault_history_id",
-        "pump_id",
-        "fault_code",
-        "fault_date",
-        "reset_method",
-        "file_modified",
+        *keep,
+        *[F.try_element_at(fields, F.lit(i + 1)).alias(f"__raw{i}") for i in range(len(schema.fields))],
     )
-    quarantine = typed.where(bad).select("file_name", "line_number", "line")
+    typed_cols, failures = [], F.lit(False)
+    for i, field in enumerate(schema.fields):
+        text = F.col(f"__raw{i}")
+        if isinstance(field.dataType, T.DateType):
+            value = F.when(F.regexp_like(text, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")), F.try_to_date(text, "yyyy-MM-dd"))
+        elif isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
+            pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+            value = F.when(F.regexp_like(text, F.lit(pattern)), text.try_cast(field.dataType))
+        elif isinstance(field.dataType, T.StringType):
+            value = text
+        else:
+            value = text.try_cast(field.dataType)
+        typed_cols.append(value.alias(field.name))
+        failures = failures | (text.isNotNull() & value.isNull())
+    parsed = raw.select("file_name", "line_number", "line", *keep, *typed_cols, failures.alias("__bad"))
+    good = parsed.where(~F.col("__bad")).select("file_name", "line_number", *schema.fieldNames(), *keep)
+    quarantine = parsed.where(F.col("__bad")).select("file_name", "line_number", "line")
     return good, quarantine
 
 
+def load_csv_lenient(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files under ``path`` leniently into ``schema``; returns (rows, quarantine)."""
+    good, quarantine = parse_csv_lines(read_export_files(spark, path), schema)
+    return good.select(*schema.fieldNames()), quarantine
+
+
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of CSV files under ``path`` as (file_name, line_number, line, file_modified)."""
     files = spark.read.text(path, wholetext=True).select(

@@ -164,3 +164,35 @@ def test_forecast_is_evaluated_on_held_out_days(spark, data_root):
     auc = out[0].holdout_auc
     assert auc is None or 0.0 <= auc <= 1.0
     assert len({r.pump_id for r in out}) == len(out)
+
+
+def test_lenient_csv_files_into_a_schema(spark, scratch_dir):
+    from fleetlens import schemas
+    from fleetlens.sources.fault_exports import load_csv_lenient
+
+    # Made-up asset file for the test: padded fields, null tokens, a short row, a bad number.
+    text = (
+        "pump_id,model,latitude,longitude,warranty_expiry_date,service_age_days\n"
+        " PUMP_1 , M1 ,40.5,-70.25,2025-01-31,120\n"
+        "PUMP_2,NULL,n/a,,2025-02-30,\n"
+        "PUMP_3,M3\n"
+        "PUMP_4,M4,north,1.0,2025-01-01,5\n"
+    )
+    folder = os.path.join(scratch_dir, "csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "assets.csv"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+    rows, bad = load_csv_lenient(spark, folder, schemas.ASSET_MASTER)
+    got = {r.pump_id: r for r in rows.collect()}
+    assert got["PUMP_1"].model == "M1" and got["PUMP_1"].longitude == -70.25 and got["PUMP_1"].service_age_days == 120
+    assert got["PUMP_3"].latitude is None and set(got) == {"PUMP_1", "PUMP_3"}
+    assert sorted(r.line_number for r in bad.collect()) == [3, 5]
+
+
+def test_saved_queries_run_over_registered_views(spark, data_root):
+    from fleetlens.plans import views
+
+    t = read_fleet_tables(spark, f"{data_root}/sf0.001")
+    views.register_views(spark, t, read_table(spark, f"{data_root}/sf0.001", "report_files"), "2024-11-30")
+    for row in views.sample_queries(spark).collect():
+        spark.sql(row.query_sql).collect()
