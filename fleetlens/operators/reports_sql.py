@@ -52,3 +52,21 @@ SEARCH_REPORTS_FILTERED_SQL = BM25_SEARCH_SQL.replace("q AS (SELECT DISTINCT que
     "{filter}",
     "(q.q_pump IS NULL OR d.pump_id = q.q_pump) AND (q.q_incident IS NULL OR d.incident_id = q.q_incident)",
 )
+
+PUMP_INCIDENT_HISTORY_SQL = (
+    """
+WITH r AS ("""
+    + MAINTENANCE_REPORTS_SQL
+    + """),
+names AS (SELECT incident_id, list_sort(list_distinct(list(file_name))) AS report_names FROM r
+          WHERE incident_id IS NOT NULL GROUP BY incident_id),
+i AS (SELECT DISTINCT * FROM incident_log WHERE pump_id IS NOT NULL),
+s AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY pump_id ORDER BY date ASC NULLS LAST, incident_id ASC NULLS LAST,
+             incident_type ASC NULLS LAST, patient_impact ASC NULLS LAST) AS seq FROM i),
+p AS (SELECT *, LAG(date) OVER (PARTITION BY pump_id ORDER BY seq) AS prev FROM s)
+SELECT p.pump_id, CAST(p.seq AS INTEGER) AS seq, p.incident_id, p.date, p.incident_type, p.patient_impact,
+       CAST(datediff('day', p.prev, p.date) AS INTEGER) AS days_since_previous,
+       COALESCE(n.report_names, []) AS report_names
+FROM p LEFT JOIN names n ON p.incident_id = n.incident_id
+"""
+)

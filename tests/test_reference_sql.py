@@ -26,6 +26,7 @@ CASES = [
     ("list_landing_files", reports_sql.LANDING_FILES_SQL, False),
     ("search_reports", reports_sql.SEARCH_REPORTS_SQL, False),
     ("search_reports_filtered", reports_sql.SEARCH_REPORTS_FILTERED_SQL, False),
+    ("pump_incident_history", reports_sql.PUMP_INCIDENT_HISTORY_SQL, False),
 ]
 
 
