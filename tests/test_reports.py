@@ -166,3 +166,47 @@ def test_near_duplicates_match_brute_force(spark, data_root):
         if (a, b) not in identical:
             union = sets[a] | sets[b]
             assert math.isclose(j, len(sets[a] & sets[b]) / len(union))
+
+
+def test_priorities_and_vibration_reports_match_brute_force(spark, data_root):
+    import datetime as dt
+
+    from fleetlens.operators import health, risk
+    from fleetlens.tables import read_fleet_tables
+
+    root = f"{data_root}/odd"
+    t = read_fleet_tables(spark, root)
+    summary = health.pump_health_summary(t.telemetry, t.assets, t.incidents, t.faults, "2024-11-30")
+    rep = reports.maintenance_reports(read_table(spark, root, "report_files"))
+    docs = [r.asDict() for r in rep.collect()]
+    scores = {}
+    for r in risk.failure_risk_score(summary).collect():
+        scores[r.pump_id] = max(scores.get(r.pump_id, -1), r.failure_risk_score)
+    as_of = dt.date(2024, 11, 30)
+    latest = {}
+    for d in docs:
+        f = textref.fields(d["file_name"], d["content"])
+        if d["pump_id"] is None or f[2] is None or f[2] > as_of:
+            continue
+        key = (f[2], d["file_name"])
+        if d["pump_id"] not in latest or key > latest[d["pump_id"]][0]:
+            recs = [body for _, name, body in textref.sections(d["content"]) if name == "RECOMMENDATIONS"]
+            latest[d["pump_id"]] = (key, f[6], recs[0] if recs else None)
+    rows = []
+    for pump, score in scores.items():
+        key, nxt, recs = latest.get(pump, ((None, None), None, None))
+        rows.append((score, nxt, pump, key[1], recs))
+    rows.sort(key=lambda r: (-r[0], r[1] is None, r[1] or dt.date.min, r[2]))
+    want = [(i + 1, r[2], r[0], r[3], r[1], r[4]) for i, r in enumerate(rows[:10])]
+    got = [tuple(r) for r in reports.maintenance_priorities(summary, rep, "2024-11-30").orderBy("rank").collect()]
+    assert got == want
+
+    high = {r.pump_id: r.avg_vibration for r in summary.collect() if r.avg_vibration is not None and not (r.avg_vibration <= 4.0)}
+    expected = set()
+    for d in docs:
+        f = textref.fields(d["file_name"], d["content"])
+        phrases = textref.mentioned(d["content"], ["bearing failure"])
+        if d["pump_id"] in high and phrases and f[2] is not None and as_of - dt.timedelta(days=180) < f[2] <= as_of:
+            expected.add((d["pump_id"], d["file_name"], f[2], tuple(phrases)))
+    found = reports.high_vibration_with_reports(summary, rep, ["bearing failure"], "2024-11-30").collect()
+    assert {(r.pump_id, r.file_name, r.service_date, tuple(r.matched_phrases)) for r in found} == expected
