@@ -77,3 +77,43 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: i
     """Rows of a batch-partitioned table, optionally only of batches before ``before``."""
     df = read_or_empty(spark, path, T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
     return df if before is None else df.where(F.col("batch_id") < before)
+
+
+COMPACT_EVERY = 16
+
+
+def folded_state(
+    spark: SparkSession,
+    log_path: str,
+    base_path: str,
+    schema: T.StructType,
+    batch_id: int,
+    fold: Callable[[DataFrame], DataFrame],
+    every: int = COMPACT_EVERY,
+) -> DataFrame:
+    """All contributions up to ``batch_id``, folded, reading a bounded amount of state.
+
+    State is the latest folded base written before this batch (partition ``upto``) plus
+    the contribution partitions after it. Every ``every`` batches the result is written as
+    a new base, so a batch never re-reads more than ``every`` contribution partitions. A
+    base depends only on contributions, so a replayed batch rewrites it identically.
+    """
+    with_upto = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType())])
+    bases = read_or_empty(spark, base_path, with_upto).where(F.col("upto") < batch_id)
+    last = bases.agg(F.max("upto")).scalar()
+    base = bases.where(F.col("upto") == last).select(*schema.fieldNames())
+    since = F.coalesce(last, F.lit(-1))
+    recent = read_batches(spark, log_path, schema).where(
+        (F.col("batch_id") > since) & (F.col("batch_id") <= batch_id)
+    ).select(*schema.fieldNames())
+    current = fold(base.unionByName(recent))
+    if batch_id % every == 0:
+        (
+            current.withColumn("upto", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upto")
+            .parquet(base_path)
+        )
+        current = read_or_empty(spark, base_path, with_upto).where(F.col("upto") == batch_id).select(*schema.fieldNames())
+    return current

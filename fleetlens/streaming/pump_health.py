@@ -2,8 +2,8 @@
 
 Each micro-batch appends its per-pump contributions (sensor sums and counts, distinct
 incident and fault ids with their latest dates) as its own ``batch_id`` partition of a
-state table, then recomputes the stored health table from all contributions and the
-static asset table. Contributions are algebraic, so the result does not depend on batch
+state table, folds them onto the latest compacted base, and rewrites the stored health
+table from the folded state and the static asset table. Contributions are algebraic, so the result does not depend on batch
 boundaries or arrival order, late rows count fully, and a replayed batch only rewrites
 its own partition.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from fleetlens import schemas
 from fleetlens.operators.health import assemble_health
-from fleetlens.streaming.batches import file_stream, read_batches, run_batches, write_batch
+from fleetlens.streaming.batches import COMPACT_EVERY, file_stream, folded_state, run_batches, write_batch
 
 SENSORS = (
     ("vibration", "pump_vibration_rms"),
@@ -48,23 +48,25 @@ CONTRIBUTION = T.StructType(
 )
 
 
-def _events(spark: SparkSession, telemetry: str, incidents: str, faults: str, patterns: dict[str, str]) -> DataFrame:
+def _events(
+    spark: SparkSession, telemetry: str, incidents: str, faults: str, patterns: dict[str, str], max_files: int | None
+) -> DataFrame:
     none = F.lit(None)
-    readings = file_stream(spark, telemetry, schemas.PUMP_TELEMETRY, pattern=patterns.get("telemetry")).select(
+    readings = file_stream(spark, telemetry, schemas.PUMP_TELEMETRY, max_files, patterns.get("telemetry")).select(
         F.lit("t").alias("kind"),
         "pump_id",
         none.cast("string").alias("event_id"),
         none.cast("date").alias("event_date"),
         *[F.col(c).alias(name) for name, c in SENSORS],
     )
-    logged = file_stream(spark, incidents, schemas.INCIDENT_LOG, pattern=patterns.get("incidents")).select(
+    logged = file_stream(spark, incidents, schemas.INCIDENT_LOG, max_files, patterns.get("incidents")).select(
         F.lit("i").alias("kind"),
         "pump_id",
         F.col("incident_id").alias("event_id"),
         F.col("date").alias("event_date"),
         *[none.cast("double").alias(name) for name, _ in SENSORS],
     )
-    faulted = file_stream(spark, faults, schemas.FAULT_HISTORY, pattern=patterns.get("faults")).select(
+    faulted = file_stream(spark, faults, schemas.FAULT_HISTORY, max_files, patterns.get("faults")).select(
         F.lit("f").alias("kind"),
         "pump_id",
         F.col("fault_history_id").alias("event_id"),
@@ -95,6 +97,14 @@ def contributions(events: DataFrame) -> DataFrame:
     return readings.unionByName(ids)
 
 
+def fold_contributions(state: DataFrame) -> DataFrame:
+    """Contributions merged per (kind, pump, id): sensor sums and counts added, latest date kept."""
+    sums = [F.sum(f.name).alias(f.name) for f in CONTRIBUTION.fields[4:]]
+    return state.groupBy("kind", "pump_id", "event_id").agg(F.max("event_date").alias("event_date"), *sums).select(
+        *CONTRIBUTION.fieldNames()
+    )
+
+
 def health_from_contributions(state: DataFrame, assets: DataFrame, as_of: str | dt.date | Column | None) -> DataFrame:
     sensor = state.where(F.col("kind") == "t").groupBy("pump_id").agg(
         *[
@@ -128,20 +138,24 @@ def stream_pump_health(
     store: str,
     as_of: str | dt.date | Column | None = None,
     patterns: dict[str, str] | None = None,
+    compact_every: int = COMPACT_EVERY,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Consume the three streams and keep ``<store>/health`` equal to the health summary.
 
     ``patterns`` optionally maps telemetry, incidents and faults to file-name globs, for
     sources that share a folder.
     """
-    state_path, health_path = f"{store}/state", f"{store}/health"
+    state_path, base_path, health_path = f"{store}/state", f"{store}/state_base", f"{store}/health"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         write_batch(contributions(batch), state_path, batch_id)
-        state = read_batches(spark, state_path, CONTRIBUTION).where(F.col("batch_id") <= batch_id)
+        state = folded_state(spark, state_path, base_path, CONTRIBUTION, batch_id, fold_contributions, compact_every)
         health_from_contributions(state, assets, as_of).write.mode("overwrite").parquet(health_path)
 
-    run_batches(_events(spark, telemetry, incidents, faults, patterns or {}), update, f"{store}/checkpoint")
+    run_batches(
+        _events(spark, telemetry, incidents, faults, patterns or {}, max_files_per_trigger), update, f"{store}/checkpoint"
+    )
 
 
 def read_health(spark: SparkSession, store: str) -> DataFrame:

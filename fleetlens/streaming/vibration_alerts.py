@@ -1,7 +1,8 @@
 """Alert on pump-hours whose average vibration exceeds the immediate-inspection limit.
 
 Each micro-batch appends per (pump, hour) vibration sums and counts as its own
-``batch_id`` partition, recomputes the totals of the pump-hours it touched, and appends
+``batch_id`` partition, folds them onto the latest compacted base, takes the totals of
+the pump-hours it touched, and appends
 those now above the limit that have no alert yet. An alert, once raised, stays; its
 reported average is the final one. Replays rewrite only their own partitions.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 from fleetlens import schemas
 from fleetlens.functions.columns import hour_start
-from fleetlens.streaming.batches import file_stream, read_batches, run_batches, write_batch
+from fleetlens.streaming.batches import COMPACT_EVERY, file_stream, folded_state, read_batches, run_batches, write_batch
 
 IMMEDIATE_INSPECTION = 5.5
 
@@ -29,6 +30,10 @@ HOURLY = T.StructType(
 ALERT = T.StructType([T.StructField("pump_id", T.StringType()), T.StructField("hour", T.TimestampNTZType())])
 
 
+def fold_hourly(hourly: DataFrame) -> DataFrame:
+    return hourly.groupBy("pump_id", "hour").agg(F.sum("vib_sum").alias("vib_sum"), F.sum("vib_n").alias("vib_n"))
+
+
 def hourly_totals(hourly: DataFrame) -> DataFrame:
     return hourly.groupBy("pump_id", "hour").agg(
         F.when(F.sum("vib_n") > 0, F.sum("vib_sum") / F.sum("vib_n")).alias("avg_vibration")
@@ -42,15 +47,16 @@ def stream_vibration_alerts(
     limit: float = IMMEDIATE_INSPECTION,
     max_files_per_trigger: int | None = None,
     pattern: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
-    hourly_path, alerts_path = f"{store}/hourly", f"{store}/alerts"
+    hourly_path, base_path, alerts_path = f"{store}/hourly", f"{store}/hourly_base", f"{store}/alerts"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy("pump_id", hour_start("timestamp").alias("hour")).agg(
             F.sum("pump_vibration_rms").alias("vib_sum"), F.count("pump_vibration_rms").alias("vib_n")
         )
         write_batch(part, hourly_path, batch_id)
-        hourly = read_batches(spark, hourly_path, HOURLY).where(F.col("batch_id") <= batch_id)
+        hourly = folded_state(spark, hourly_path, base_path, HOURLY, batch_id, fold_hourly, compact_every)
         touched = spark.read.parquet(hourly_path).where(F.col("batch_id") == batch_id).select("pump_id", "hour")
         current = hourly_totals(hourly.join(touched, ["pump_id", "hour"], "left_semi"))
         earlier = read_batches(spark, alerts_path, ALERT, before=batch_id).select("pump_id", "hour")

@@ -48,7 +48,9 @@ def test_pump_health_stream_equals_batch(spark, data_root, scratch_dir):
     _split(inc, i_src, 2, ["incident_id"])
     _split(flt, f_src, 2, ["fault_history_id"])
     store = f"{scratch_dir}/health"
-    pump_health.stream_pump_health(spark, t_src, i_src, f_src, assets, store, "2024-11-30")
+    pump_health.stream_pump_health(
+        spark, t_src, i_src, f_src, assets, store, "2024-11-30", compact_every=2, max_files_per_trigger=1
+    )
     want = health.pump_health_summary(tel, assets, inc, flt, "2024-11-30")
     assert_same_rows(pump_health.read_health(spark, store), want.collect(), rel=1e-9)
 
@@ -56,12 +58,20 @@ def test_pump_health_stream_equals_batch(spark, data_root, scratch_dir):
 def test_vibration_alerts_match_hourly_averages(spark, data_root, scratch_dir):
     tel = read_table(spark, f"{data_root}/odd", "pump_telemetry")
     src = _landing(scratch_dir, "tel")
-    tel.coalesce(1).write.mode("append").parquet(src)
+    _split(tel, src, 4, ["received_at", "pump_id", "timestamp"])
     store = f"{scratch_dir}/alerts"
-    vibration_alerts.stream_vibration_alerts(spark, src, store, 5.5)
-    vibration_alerts.stream_vibration_alerts(spark, src, store, 5.5)
-    want = health.vibration_trends(tel).where(F.col("avg_vibration") > 5.5)
-    assert_same_rows(vibration_alerts.read_alerts(spark, store), want.collect())
+    vibration_alerts.stream_vibration_alerts(spark, src, store, 5.5, max_files_per_trigger=1, compact_every=2)
+    vibration_alerts.stream_vibration_alerts(spark, src, store, 5.5, compact_every=2)
+    # Alerts raised at the end of any batch stay, so the final set contains the final
+    # exceedances and every reported average is the final one.
+    final = {(r.pump_id, r.hour): r.avg_vibration for r in health.vibration_trends(tel).collect()}
+    got = vibration_alerts.read_alerts(spark, store).collect()
+    keys = {(r.pump_id, r.hour) for r in got}
+    over = {k for k, v in final.items() if v is not None and not (v <= 5.5)}
+    assert over <= keys and len(keys) == len(got)
+    for r in got:
+        v = final[(r.pump_id, r.hour)]
+        assert r.avg_vibration == v or (v != v and r.avg_vibration != r.avg_vibration) or abs(r.avg_vibration - v) < 1e-9
 
 
 def test_fault_exports_load_once(spark, data_root, scratch_dir):
