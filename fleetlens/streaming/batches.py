@@ -65,6 +65,14 @@ def write_batch(df: DataFrame, target: str, batch_id: int, partition_by: tuple[s
     )
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty one with ``schema`` if nothing was written yet."""
     try:

@@ -5,10 +5,10 @@ equals NaN); of several copies the one received first is kept, whatever the late
 The table is append-only. Each micro-batch keeps the first copy of each identity in the
 batch, reads back only the identity columns of stored rows in the dates and time ranges
 it touches (literal filters, so Parquet skips other partitions and row groups), drops
-identities already stored, and writes the rest as its own (reading_date, batch_id)
-partition. Because the stream arrives in received_at order, a stored copy is always the
-earliest. Existing data is never rewritten, and a replayed batch replaces only its own
-partition, so stops and restarts neither lose nor repeat readings.
+identities already stored, and appends the rest. Because the stream arrives in
+received_at order, a stored copy is always the earliest. An append commits as a whole,
+and a replayed batch finds its own earlier rows in the duplicate check, so stops and
+restarts neither lose nor repeat readings; existing data is never rewritten.
 """
 
 from __future__ import annotations
@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
-from fleetlens.streaming.batches import file_stream, read_or_empty, run_batches, write_batch
+from fleetlens.streaming.batches import file_stream, read_if_exists, run_batches
 
 IDENTITY = ("pump_id", "timestamp", "pump_vibration_rms", "flow_rate_lps", "pipe_pressure_psi", "chlorine_level_ppm")
 INGESTED = T.StructType(list(schemas.PUMP_TELEMETRY.fields) + [T.StructField("reading_date", T.DateType())])
-STORED = T.StructType(list(INGESTED.fields) + [T.StructField("batch_id", T.LongType())])
 
 
 def first_copies(readings: DataFrame) -> DataFrame:
@@ -32,19 +31,30 @@ def first_copies(readings: DataFrame) -> DataFrame:
     )
 
 
-def _stored_near(spark: SparkSession, target: str, fresh: DataFrame, batch_id: int) -> DataFrame:
-    """Identity columns of stored rows from earlier batches in the batch's dates and time ranges."""
-    stored = read_or_empty(spark, target, STORED).where(F.col("batch_id") < batch_id)
+# Up to this many dates a batch's duplicate check filters each date by its own time range.
+PRECISE_DATES = 32
+
+
+def _stored_near(spark: SparkSession, target: str, fresh: DataFrame) -> DataFrame | None:
+    """Identity columns of stored rows in the batch's dates and time ranges (None if none stored)."""
+    stored = read_if_exists(spark, target, INGESTED)
+    if stored is None:
+        return None
     # One (date, first, last) row per date the batch touches: a handful of rows.
     ranges = fresh.groupBy("reading_date").agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()
     if not ranges:
-        return stored.limit(0).select(*IDENTITY)
-    spans = [
-        (F.col("reading_date") == F.lit(r.reading_date)) & F.col("timestamp").between(F.lit(r.lo), F.lit(r.hi))
-        for r in ranges
-    ]
-    dates = F.col("reading_date").isin([r.reading_date for r in ranges])
-    return stored.where(dates & _any_of(spans)).select(*IDENTITY)
+        return None
+    near = F.col("reading_date").isin([r.reading_date for r in ranges])
+    if len(ranges) <= PRECISE_DATES:
+        near = near & _any_of(
+            [
+                (F.col("reading_date") == F.lit(r.reading_date)) & F.col("timestamp").between(F.lit(r.lo), F.lit(r.hi))
+                for r in ranges
+            ]
+        )
+    else:
+        near = near & F.col("timestamp").between(F.lit(min(r.lo for r in ranges)), F.lit(max(r.hi for r in ranges)))
+    return stored.where(near).select(*IDENTITY)
 
 
 def _any_of(conditions: list[Column]) -> Column:
@@ -68,10 +78,12 @@ def ingest_telemetry_stream(
     def append_new(batch: DataFrame, batch_id: int) -> None:
         # The batch's first copies feed both the range lookup and the write.
         fresh = first_copies(batch).persist()
-        stored = _stored_near(spark, target, fresh, batch_id)
-        same = [fresh[c].eqNullSafe(stored[c]) for c in IDENTITY]
-        new = fresh.join(stored, same, "left_anti").select(*INGESTED.fieldNames())
-        write_batch(new.repartition("reading_date"), target, batch_id, partition_by=("reading_date",))
+        stored = _stored_near(spark, target, fresh)
+        new = fresh
+        if stored is not None:
+            new = fresh.join(stored, [fresh[c].eqNullSafe(stored[c]) for c in IDENTITY], "left_anti")
+        new = new.select(*INGESTED.fieldNames())
+        new.repartition("reading_date").write.mode("append").partitionBy("reading_date").parquet(target)
         fresh.unpersist()
 
     stream = file_stream(spark, source, schemas.PUMP_TELEMETRY, max_files_per_trigger, pattern)

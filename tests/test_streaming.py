@@ -121,3 +121,31 @@ def test_index_refresh_equals_full_build(spark, data_root, scratch_dir):
     stored = search_index.read_index(spark, store)
     assert_same_rows(stored.postings, full.postings.collect())
     assert_same_rows(stored.documents, full.documents.collect())
+
+
+def test_telemetry_ingest_few_dates_keeps_first_copy(spark, scratch_dir):
+    import datetime as dt
+
+    from fleetlens import schemas
+
+    # Made-up readings for the test: a copy re-sent later, a NaN and a null reading sent twice.
+    t0 = dt.datetime(2024, 5, 1, 10, 0, 0)
+    first = [
+        ("P1", t0, 1.0, 2.0, 3.0, 4.0, t0),
+        ("P1", t0, float("nan"), None, None, None, t0),
+        ("P2", t0, None, None, None, None, t0),
+    ]
+    later = [
+        ("P1", t0, 1.0, 2.0, 3.0, 4.0, t0 + dt.timedelta(days=2)),
+        ("P1", t0, float("nan"), None, None, None, t0 + dt.timedelta(days=2)),
+        ("P2", t0, None, None, None, None, t0 + dt.timedelta(days=3)),
+        ("P3", t0 + dt.timedelta(days=1), 5.0, 5.0, 5.0, 5.0, t0 + dt.timedelta(days=3)),
+    ]
+    src = _landing(scratch_dir, "few")
+    for rows in (first, later):
+        spark.createDataFrame(rows, schemas.PUMP_TELEMETRY).coalesce(1).write.mode("append").parquet(src)
+    target = f"{scratch_dir}/table"
+    telemetry_ingest.ingest_telemetry_stream(spark, src, target, f"{scratch_dir}/ck", max_files_per_trigger=1)
+    got = telemetry_ingest.read_ingested(spark, target).collect()
+    assert len(got) == 4
+    assert all(r.received_at == t0 for r in got if r.pump_id in ("P1", "P2"))
