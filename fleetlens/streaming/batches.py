@@ -1,7 +1,7 @@
 """Building blocks for incremental jobs driven by Structured Streaming.
 
-Jobs read their sources as file streams and do their work in ``foreachBatch``. Every
-table a batch writes is partitioned by ``batch_id`` and written with dynamic partition
+Jobs read their sources as file streams and do their work in ``foreachBatch``. Tables a
+batch writes are partitioned by ``batch_id`` and written with dynamic partition
 overwrite, so a batch replayed after a failure replaces its own output instead of adding
 to it; the streaming checkpoint records which source files each batch consumed.
 """
