@@ -120,3 +120,12 @@ def sensor_gap_detection(telemetry: DataFrame, max_gap: str = "7 days") -> DataF
         "gap_end",
         (micros_between(F.col("gap_start"), F.col("gap_end")) / F.lit(3_600_000_000.0)).alias("gap_hours"),
     )
+
+
+def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, row_count`` for each named table, 0 for an empty one."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

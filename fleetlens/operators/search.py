@@ -186,12 +186,18 @@ def semantic_search(reports: DataFrame, queries: DataFrame, k: int = 10, vocabul
     return _top_k(candidates, k)
 
 
-def embed_reports(reports: DataFrame, vector_size: int = 64, min_count: int = 2, seed: int = 42) -> DataFrame:
+def embed_reports(
+    reports: DataFrame, vector_size: int = 64, min_count: int = 2, seed: int = 42, encoder=None
+) -> DataFrame:
     """Each report with a dense vector of its meaning: the mean Word2Vec vector of its tokens.
 
     The Word2Vec model is fitted on the corpus itself with Spark ML; documents longer than
-    the model's sentence length are split into several sentences, never truncated.
+    the model's sentence length are split into several sentences, never truncated. A
+    caller with its own text encoder passes it as ``encoder``: a function from the content
+    column to an ``array<float>`` column, typically a pandas UDF.
     """
+    if encoder is not None:
+        return reports.select("file_name", "pump_id", "incident_id", encoder(F.col("content")).alias("vector"))
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
 

@@ -149,3 +149,20 @@ def test_telemetry_ingest_few_dates_keeps_first_copy(spark, scratch_dir):
     got = telemetry_ingest.read_ingested(spark, target).collect()
     assert len(got) == 4
     assert all(r.received_at == t0 for r in got if r.pump_id in ("P1", "P2"))
+
+
+def test_generic_file_ingest_loads_each_file_once(spark, data_root, scratch_dir):
+    from fleetlens import schemas
+    from fleetlens.operators.quality import table_row_counts
+    from fleetlens.streaming.file_ingest import ingest_new_files
+
+    rows = read_table(spark, f"{data_root}/sf0.001", "asset_master").collect()
+    src = _landing(scratch_dir, "csv")
+    target, ck = f"{scratch_dir}/assets", f"{scratch_dir}/ck"
+    for part in (rows[:20], rows[20:]):
+        spark.createDataFrame(part, schemas.ASSET_MASTER).coalesce(1).write.mode("append").option("header", True).csv(src)
+        ingest_new_files(spark, src, schemas.ASSET_MASTER, target, ck)
+    loaded = ingest_new_files(spark, src, schemas.ASSET_MASTER, target, ck)
+    counts = {r.table_name: r.row_count for r in table_row_counts({"loaded": loaded, "none": loaded.limit(0)}).collect()}
+    assert counts == {"loaded": len(rows), "none": 0}
+    assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(map(tuple, rows), key=repr)
