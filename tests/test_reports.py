@@ -210,3 +210,29 @@ def test_priorities_and_vibration_reports_match_brute_force(spark, data_root):
             expected.add((d["pump_id"], d["file_name"], f[2], tuple(phrases)))
     found = reports.high_vibration_with_reports(summary, rep, ["bearing failure"], "2024-11-30").collect()
     assert {(r.pump_id, r.file_name, r.service_date, tuple(r.matched_phrases)) for r in found} == expected
+
+
+def test_dossier_matches_brute_force(spark, data_root):
+    import math as m
+
+    from fleetlens.plans import jobs
+
+    root = f"{data_root}/odd"
+    ids = list(jobs.DOSSIER_PUMPS)
+    got = {r.pump_id: r for r in jobs.pump_dossier(spark, root).collect()}
+    assets = read_table(spark, root, "asset_master").collect()
+    tel = [r for r in read_table(spark, root, "pump_telemetry").collect() if r.pump_id in ids]
+    docs = reports.maintenance_reports(read_table(spark, root, "report_files")).collect()
+    registered = {a.pump_id for a in assets if a.pump_id in ids}
+    assert set(got) == registered
+    for pump in registered:
+        row = got[pump]
+        mine = [r for r in tel if r.pump_id == pump]
+        assert row.models == sorted({a.model for a in assets if a.pump_id == pump and a.model is not None})
+        assert row.readings == len(mine)
+        vib = [r.pump_vibration_rms for r in mine if r.pump_vibration_rms is not None]
+        if vib and not any(m.isnan(v) for v in vib):
+            assert m.isclose(row.avg_vibration, sum(vib) / len(vib)) and row.max_vibration == max(vib)
+        newest = sorted(mine, key=lambda r: (r.timestamp, r.received_at), reverse=True)[:5]
+        assert [x.timestamp for x in row.latest_readings] == [r.timestamp for r in newest]
+        assert row.report_names == sorted({d.file_name for d in docs if d.pump_id == pump})
