@@ -44,13 +44,6 @@ def tokens(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(col(text), F.lit(""))), F.lit(r"[\p{L}\p{N}_]+"), 0)
 
 
-def squash_whitespace(text: str | Column) -> Column:
-    """Lower-case and turn every run of white space into one space."""
-    return F.regexp_replace(F.lower(col(text)), r"\s+", " ")
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    return F.datediff(later, earlier)
 
 
 def micros_between(earlier: Column, later: Column) -> Column:

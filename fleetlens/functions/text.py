@@ -22,10 +22,6 @@ HEADING_PATTERN = r"^[A-Z0-9 /&-]+:$"
 TRAILER_PATTERN = "^(" + "|".join(TRAILER_LABELS) + "):"
 
 
-def report_lines(content: Column) -> Column:
-    """The report's lines, split at LF, each without a trailing CR."""
-    return F.transform(F.split(F.coalesce(content, F.lit("")), "\n"), lambda line: F.regexp_replace(line, "\r$", ""))
-
 
 def labelled_value(content: Column, label: str) -> Column:
     """Text after ``label:`` on the first line that starts with it, trimmed; null if absent or empty."""

@@ -8,7 +8,6 @@ never joined row by row and a busy pump costs one partial row per task.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -195,9 +194,6 @@ def mean_time_between_incidents(incidents: DataFrame) -> DataFrame:
     )
 
 
-def pump_ids_filter(df: DataFrame, pump_ids: Sequence[str] | None) -> DataFrame:
-    return df if pump_ids is None else df.where(F.col("pump_id").isin(list(pump_ids)))
-
 
 def warranty_exposure_by_model(
     incidents: DataFrame, faults: DataFrame, assets: DataFrame, as_of: str | dt.date | Column | None = None

@@ -343,10 +343,6 @@ def maintenance_priorities(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
 # Search ------------------------------------------------------------------------------
 
 
-def build_report_search_index_frames(spark: SparkSession, source_dir: str) -> search.SearchIndex:
-    """The keyword index of all reports, unwritten."""
-    return search.build_search_index(_reports(spark, source_dir))
-
 
 def search_reports(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Top k reports per search request by BM25."""

@@ -10,7 +10,6 @@ schedule (or with ``processing_time``) shorter than the seven-day freshness targ
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
