@@ -1,10 +1,13 @@
 """Alert on pump-hours whose average vibration exceeds the immediate-inspection limit.
 
 Each micro-batch appends per (pump, hour) vibration sums and counts as its own
-``batch_id`` partition, folds them onto the latest compacted base, takes the totals of
-the pump-hours it touched, and appends
-those now above the limit that have no alert yet. An alert, once raised, stays; its
-reported average is the final one. Replays rewrite only their own partitions.
+(day, batch_id) partition. State is read per day: only the days the batch touched, each
+as its latest compacted base plus the later contributions, so a batch's work follows
+the days it touches rather than all history. The batch then appends alerts for touched
+pump-hours now above the limit that have none yet. Every few batches the touched days
+get a new base version (partition ``upto``); versions depend only on contributions, so
+a replayed batch rewrites its own partitions identically. An alert, once raised, stays;
+its reported average is the final one.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import types as T
 
 from fleetlens import schemas
 from fleetlens.functions.columns import hour_start
-from fleetlens.streaming.batches import COMPACT_EVERY, file_stream, folded_state, read_batches, run_batches, write_batch
+from fleetlens.streaming.batches import COMPACT_EVERY, file_stream, read_batches, read_or_empty, run_batches, write_batch
 
 IMMEDIATE_INSPECTION = 5.5
 
@@ -25,13 +28,16 @@ HOURLY = T.StructType(
         T.StructField("hour", T.TimestampNTZType()),
         T.StructField("vib_sum", T.DoubleType()),
         T.StructField("vib_n", T.LongType()),
+        T.StructField("day", T.DateType()),
     ]
 )
 ALERT = T.StructType([T.StructField("pump_id", T.StringType()), T.StructField("hour", T.TimestampNTZType())])
+BASE = T.StructType(list(HOURLY.fields) + [T.StructField("upto", T.LongType())])
+LOG = T.StructType(list(HOURLY.fields) + [T.StructField("batch_id", T.LongType())])
 
 
 def fold_hourly(hourly: DataFrame) -> DataFrame:
-    return hourly.groupBy("pump_id", "hour").agg(F.sum("vib_sum").alias("vib_sum"), F.sum("vib_n").alias("vib_n"))
+    return hourly.groupBy("pump_id", "hour", "day").agg(F.sum("vib_sum").alias("vib_sum"), F.sum("vib_n").alias("vib_n"))
 
 
 def hourly_totals(hourly: DataFrame) -> DataFrame:
@@ -40,6 +46,23 @@ def hourly_totals(hourly: DataFrame) -> DataFrame:
     )
 
 
+def state_of_days(spark: SparkSession, store: str, batch_id: int, days: list | None) -> DataFrame:
+    """Folded hourly state up to ``batch_id`` for the given days (all days when None)."""
+    base = read_or_empty(spark, f"{store}/hourly_base", BASE).where(F.col("upto") < batch_id)
+    log = read_or_empty(spark, f"{store}/hourly", LOG).where(F.col("batch_id") <= batch_id)
+    if days is not None:
+        base = base.where(F.col("day").isin(days))
+        log = log.where(F.col("day").isin(days))
+    last = base.groupBy("day").agg(F.max("upto").alias("last"))
+    latest = base.join(last, "day").where(F.col("upto") == F.col("last")).select(*HOURLY.fieldNames())
+    recent = (
+        log.join(last, "day", "left")
+        .where(F.col("batch_id") > F.coalesce(F.col("last"), F.lit(-1)))
+        .select(*HOURLY.fieldNames())
+    )
+    return fold_hourly(latest.unionByName(recent))
+
+
 def stream_vibration_alerts(
     spark: SparkSession,
     source: str,
@@ -55,10 +78,20 @@ def stream_vibration_alerts(
         part = batch.groupBy("pump_id", hour_start("timestamp").alias("hour")).agg(
             F.sum("pump_vibration_rms").alias("vib_sum"), F.count("pump_vibration_rms").alias("vib_n")
         )
-        write_batch(part, hourly_path, batch_id)
-        hourly = folded_state(spark, hourly_path, base_path, HOURLY, batch_id, fold_hourly, compact_every)
-        touched = spark.read.parquet(hourly_path).where(F.col("batch_id") == batch_id).select("pump_id", "hour")
-        current = hourly_totals(hourly.join(touched, ["pump_id", "hour"], "left_semi"))
+        write_batch(part.withColumn("day", F.to_date("hour")), hourly_path, batch_id, partition_by=("day",))
+        touched = spark.read.parquet(hourly_path).where(F.col("batch_id") == batch_id).select("pump_id", "hour", "day")
+        # The days this batch touched: a handful, bounded by how late readings arrive.
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        state = state_of_days(spark, store, batch_id, days)
+        if batch_id % compact_every == 0 and days:
+            (
+                state.withColumn("upto", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day", "upto")
+                .parquet(base_path)
+            )
+        current = hourly_totals(state.join(touched.select("pump_id", "hour"), ["pump_id", "hour"], "left_semi"))
         earlier = read_batches(spark, alerts_path, ALERT, before=batch_id).select("pump_id", "hour")
         new = current.where(F.col("avg_vibration") > limit).select("pump_id", "hour").join(
             earlier, ["pump_id", "hour"], "left_anti"
@@ -71,5 +104,5 @@ def stream_vibration_alerts(
 def read_alerts(spark: SparkSession, store: str) -> DataFrame:
     """Alerted pump-hours with their final average vibration."""
     alerts = read_batches(spark, f"{store}/alerts", ALERT).select("pump_id", "hour").distinct()
-    totals = hourly_totals(read_batches(spark, f"{store}/hourly", HOURLY))
+    totals = hourly_totals(state_of_days(spark, store, 1 << 62, None))
     return alerts.join(totals, ["pump_id", "hour"], "inner").select("pump_id", "hour", "avg_vibration")
