@@ -1,9 +1,10 @@
 """Alert on pump-hours whose average vibration exceeds the immediate-inspection limit.
 
-Each micro-batch appends per (pump, hour) vibration sums and counts as its own
-(day, batch_id) partition. State is read per day: only the days the batch touched, each
-as its latest compacted base plus the later contributions, so a batch's work follows
-the days it touches rather than all history. The batch then appends alerts for touched
+Each micro-batch appends per (pump, hour) vibration sums and counts, sorted by day, as
+its own ``batch_id`` partition. State is read per day: only the days the batch touched,
+each as its latest compacted base plus the later contributions. Files are sorted by day,
+so the day filter skips other row groups through Parquet statistics, and a batch's work
+follows the days it touches rather than all history. The batch then appends alerts for touched
 pump-hours now above the limit that have none yet. Every few batches the touched days
 get a new base version (partition ``upto``); versions depend only on contributions, so
 a replayed batch rewrites its own partitions identically. An alert, once raised, stays;
@@ -78,7 +79,7 @@ def stream_vibration_alerts(
         part = batch.groupBy("pump_id", hour_start("timestamp").alias("hour")).agg(
             F.sum("pump_vibration_rms").alias("vib_sum"), F.count("pump_vibration_rms").alias("vib_n")
         )
-        write_batch(part.withColumn("day", F.to_date("hour")), hourly_path, batch_id, partition_by=("day",))
+        write_batch(part.withColumn("day", F.to_date("hour")).sortWithinPartitions("day"), hourly_path, batch_id)
         touched = spark.read.parquet(hourly_path).where(F.col("batch_id") == batch_id).select("pump_id", "hour", "day")
         # The days this batch touched: a handful, bounded by how late readings arrive.
         days = [r.day for r in touched.select("day").distinct().collect()]
@@ -86,11 +87,14 @@ def stream_vibration_alerts(
         if batch_id % compact_every == 0 and days:
             (
                 state.withColumn("upto", F.lit(batch_id).cast("bigint"))
+                .sortWithinPartitions("day")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day", "upto")
+                .partitionBy("upto")
                 .parquet(base_path)
             )
+            written = read_or_empty(spark, base_path, BASE)
+            state = written.where(F.col("upto") == batch_id).select(*HOURLY.fieldNames())
         current = hourly_totals(state.join(touched.select("pump_id", "hour"), ["pump_id", "hour"], "left_semi"))
         earlier = read_batches(spark, alerts_path, ALERT, before=batch_id).select("pump_id", "hour")
         new = current.where(F.col("avg_vibration") > limit).select("pump_id", "hour").join(
