@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
+from fleetlens.session import materialize
 from fleetlens.streaming.batches import file_stream, read_if_exists, run_batches
 
 IDENTITY = ("pump_id", "timestamp", "pump_vibration_rms", "flow_rate_lps", "pipe_pressure_psi", "chlorine_level_ppm")
@@ -92,3 +93,24 @@ def ingest_telemetry_stream(
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(INGESTED).parquet(target).select(*INGESTED.fieldNames())
+
+
+def compact_ingested(spark: SparkSession, target: str, dates: list) -> None:
+    """Rewrite the given reading-date partitions of ``target`` as one file per date.
+
+    Frequent micro-batches leave several small files per date; this folds them without
+    changing a row. The rows are staged under the shared checkpoint folder first, so the
+    partitions are never read while they are being replaced. Run it on dates that no
+    longer receive late readings.
+    """
+    if not dates:
+        return
+    rows = read_ingested(spark, target).where(F.col("reading_date").isin(list(dates)))
+    staged = materialize(rows)
+    (
+        staged.repartition("reading_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("reading_date")
+        .parquet(target)
+    )

@@ -166,3 +166,20 @@ def test_generic_file_ingest_loads_each_file_once(spark, data_root, scratch_dir)
     counts = {r.table_name: r.row_count for r in table_row_counts({"loaded": loaded, "none": loaded.limit(0)}).collect()}
     assert counts == {"loaded": len(rows), "none": 0}
     assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(map(tuple, rows), key=repr)
+
+
+def test_compacting_ingested_dates_keeps_rows(spark, data_root, scratch_dir):
+    import glob
+
+    tel = read_table(spark, f"{data_root}/sf0.001", "pump_telemetry")
+    src = _landing(scratch_dir, "t")
+    _split(tel, src, 3, ["received_at", "pump_id", "timestamp"])
+    target = f"{scratch_dir}/table"
+    telemetry_ingest.ingest_telemetry_stream(spark, src, target, f"{scratch_dir}/ck", max_files_per_trigger=1)
+    before = telemetry_ingest.read_ingested(spark, target).collect()
+    dates = sorted({r.reading_date for r in before})
+    telemetry_ingest.compact_ingested(spark, target, dates)
+    after = telemetry_ingest.read_ingested(spark, target)
+    assert_same_rows(after, before)
+    for d in dates:
+        assert len(glob.glob(f"{target}/reading_date={d}/*.parquet")) == 1
