@@ -162,7 +162,8 @@ def test_forecast_is_evaluated_on_held_out_days(spark, data_root):
     out = jobs.failure_forecast_model(spark, f"{data_root}/sf0.01").collect()
     assert out and all(0.0 <= r.incident_probability <= 1.0 for r in out)
     auc = out[0].holdout_auc
-    assert auc is None or 0.0 <= auc <= 1.0
+    # Held-out days carry real signal: recent incidents and age predict the next ones.
+    assert auc is not None and 0.6 < auc <= 1.0
     assert len({r.pump_id for r in out}) == len(out)
 
 
