@@ -70,3 +70,67 @@ SELECT p.pump_id, CAST(p.seq AS INTEGER) AS seq, p.incident_id, p.date, p.incide
 FROM p LEFT JOIN names n ON p.incident_id = n.incident_id
 """
 )
+
+
+def _label(label: str) -> str:
+    """Trimmed text after ``label:`` on the first line starting with it, null when empty."""
+    return (
+        "NULLIF(trim(regexp_replace(regexp_extract(content, '(?m)^"
+        + label
+        + ":([^\\n]*)', 1), '\\r$', '')), '')"
+    )
+
+
+REPORT_FIELDS_SQL = (
+    """
+WITH r AS ("""
+    + MAINTENANCE_REPORTS_SQL
+    + """)
+SELECT file_name,
+  """
+    + _label("Report ID")
+    + """ AS report_id,
+  TRY_CAST(NULLIF(regexp_extract("""
+    + _label("Service Date")
+    + """, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), '') AS DATE) AS service_date,
+  """
+    + _label("Technician")
+    + """ AS technician,
+  """
+    + _label("Service Type")
+    + """ AS service_type,
+  TRY_CAST(NULLIF(regexp_extract("""
+    + _label("Total Service Time")
+    + """, '[0-9]+(\\.[0-9]+)?'), '') AS DOUBLE) AS service_hours,
+  TRY_CAST(NULLIF(regexp_extract("""
+    + _label("Next Scheduled Maintenance")
+    + """, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), '') AS DATE) AS next_service_date,
+  TRY_CAST(NULLIF(regexp_extract("""
+    + _label("Report Filed")
+    + """, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'), '') AS TIMESTAMP) AS filed_at
+FROM r
+"""
+)
+
+TECHNICIAN_WORKLOAD_SQL = (
+    "SELECT technician, date_trunc('month', service_date)::DATE AS month, COUNT(*) AS reports, "
+    "SUM(service_hours) AS service_hours FROM ("
+    + REPORT_FIELDS_SQL
+    + ") WHERE service_date IS NOT NULL GROUP BY 1, 2"
+)
+
+REPORT_ID_MISMATCHES_SQL = (
+    """
+WITH r AS ("""
+    + MAINTENANCE_REPORTS_SQL
+    + """),
+h AS (SELECT file_name, pump_id AS path_pump_id, NULLIF("""
+    + _label("Pump ID")
+    + """, 'N/A') AS header_pump_id,
+        incident_id AS path_incident_id, NULLIF("""
+    + _label("Incident ID")
+    + """, 'N/A') AS header_incident_id FROM r)
+SELECT * FROM h
+WHERE path_pump_id IS DISTINCT FROM header_pump_id OR path_incident_id IS DISTINCT FROM header_incident_id
+"""
+)

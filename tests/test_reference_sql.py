@@ -27,6 +27,9 @@ CASES = [
     ("search_reports", reports_sql.SEARCH_REPORTS_SQL, False),
     ("search_reports_filtered", reports_sql.SEARCH_REPORTS_FILTERED_SQL, False),
     ("pump_incident_history", reports_sql.PUMP_INCIDENT_HISTORY_SQL, False),
+    ("report_fields", reports_sql.REPORT_FIELDS_SQL, False),
+    ("technician_workload", reports_sql.TECHNICIAN_WORKLOAD_SQL, False),
+    ("report_id_mismatches", reports_sql.REPORT_ID_MISMATCHES_SQL, False),
 ]
 
 
