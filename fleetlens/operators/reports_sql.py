@@ -134,3 +134,50 @@ SELECT * FROM h
 WHERE path_pump_id IS DISTINCT FROM header_pump_id OR path_incident_id IS DISTINCT FROM header_incident_id
 """
 )
+
+
+def _cost(label: str) -> str:
+    pattern = "(?m)^- " + label + ": *\\$([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(\\.[0-9]{1,2})?"
+    whole = f"regexp_extract(content, '{pattern}', 1)"
+    cents = f"regexp_extract(content, '{pattern}', 2)"
+    return f"CASE WHEN {whole} <> '' THEN TRY_CAST(replace({whole}, ',', '') || {cents} AS DECIMAL(18, 2)) END"
+
+
+COST_BENEFIT_SQL = (
+    """
+WITH r AS ("""
+    + MAINTENANCE_REPORTS_SQL
+    + """),
+c AS (SELECT file_name,
+  """
+    + _cost("Planned maintenance cost")
+    + """ AS planned_cost,
+  """
+    + _cost("Estimated emergency repair cost")
+    + """ AS emergency_cost,
+  """
+    + _cost("Cumulative maintenance cost")
+    + """ AS cumulative_cost,
+  """
+    + _cost("Estimated replacement cost")
+    + """ AS replacement_cost
+FROM r)
+SELECT *, CAST(emergency_cost - planned_cost AS DECIMAL(18, 2)) AS cost_avoided,
+  CASE WHEN replacement_cost <> 0 THEN CAST(cumulative_cost AS DOUBLE) / CAST(replacement_cost AS DOUBLE) END
+    AS repair_to_replacement_ratio
+FROM c
+WHERE COALESCE(planned_cost, emergency_cost, cumulative_cost, replacement_cost) IS NOT NULL
+"""
+)
+
+REPORTS_MENTIONING_BEARING_OR_SEAL_SQL = (
+    """
+WITH r AS ("""
+    + MAINTENANCE_REPORTS_SQL
+    + """),
+n AS (SELECT file_name, pump_id, incident_id, regexp_replace(lower(content), '\\s+', ' ', 'g') AS t FROM r),
+m AS (SELECT file_name, pump_id, incident_id,
+        list_sort(list_filter(['bearing failure', 'seal leak'], lambda p: contains(t, p))) AS matched_phrases FROM n)
+SELECT * FROM m WHERE len(matched_phrases) > 0
+"""
+)

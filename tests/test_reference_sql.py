@@ -30,6 +30,8 @@ CASES = [
     ("report_fields", reports_sql.REPORT_FIELDS_SQL, False),
     ("technician_workload", reports_sql.TECHNICIAN_WORKLOAD_SQL, False),
     ("report_id_mismatches", reports_sql.REPORT_ID_MISMATCHES_SQL, False),
+    ("cost_benefit", reports_sql.COST_BENEFIT_SQL, False),
+    ("reports_mentioning", reports_sql.REPORTS_MENTIONING_BEARING_OR_SEAL_SQL, False),
 ]
 
 
