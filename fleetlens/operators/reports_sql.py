@@ -170,14 +170,70 @@ WHERE COALESCE(planned_cost, emergency_cost, cumulative_cost, replacement_cost)
 """
 )
 
-REPORTS_MENTIONING_BEARING_OR_SEAL_SQL = (
-    """
+def _mentions(phrases: list[str]) -> str:
+    listed = ", ".join(f"'{p}'" for p in phrases)
+    return (
+        """
 WITH r AS ("""
-    + MAINTENANCE_REPORTS_SQL
-    + """),
+        + MAINTENANCE_REPORTS_SQL
+        + """),
 n AS (SELECT file_name, pump_id, incident_id, regexp_replace(lower(content), '\\s+', ' ', 'g') AS t FROM r),
 m AS (SELECT file_name, pump_id, incident_id,
-        list_sort(list_filter(['bearing failure', 'seal leak'], lambda p: contains(t, p))) AS matched_phrases FROM n)
+        list_sort(list_filter(["""
+        + listed
+        + """], lambda p: contains(t, p))) AS matched_phrases FROM n)
 SELECT * FROM m WHERE len(matched_phrases) > 0
+"""
+    )
+
+
+REPORTS_MENTIONING_BEARING_OR_SEAL_SQL = _mentions(["bearing failure", "seal leak"])
+
+
+def _high_vibration_with_reports() -> str:
+    from fleetlens.operators.health_sql import PUMP_HEALTH_SUMMARY_SQL
+
+    return (
+        "SELECT h.pump_id, h.avg_vibration, m.file_name, f.service_date, m.matched_phrases FROM "
+        "(SELECT DISTINCT pump_id, avg_vibration FROM ("
+        + PUMP_HEALTH_SUMMARY_SQL
+        + ") WHERE avg_vibration > 4.0) h JOIN ("
+        + _mentions(["bearing failure"])
+        + ") m ON m.pump_id = h.pump_id JOIN ("
+        + REPORT_FIELDS_SQL
+        + ") f ON f.file_name = m.file_name "
+        "WHERE f.service_date > DATE '2024-11-30' - INTERVAL 180 DAY AND f.service_date <= DATE '2024-11-30'"
+    )
+
+
+HIGH_VIBRATION_BEARING_FAILURE_REPORTS_SQL = _high_vibration_with_reports()
+
+def _vector(tokens: str) -> str:
+    from fleetlens.operators.search import MEANING_TERMS
+
+    return "[" + ", ".join(f"len(list_filter({tokens}, lambda x: x = '{w}'))" for w in MEANING_TERMS) + "]"
+
+
+COSINE_SEARCH_SQL = (
+    """
+WITH r AS ("""
+    + MAINTENANCE_REPORTS_SQL
+    + """),
+d AS (SELECT file_name, pump_id, incident_id, """
+    + _vector("regexp_extract_all(lower(content), '[\\p{L}\\p{N}_]+')")
+    + """ AS v FROM r),
+q AS (SELECT query_id, pump_id AS q_pump, incident_id AS q_incident, """
+    + _vector("regexp_extract_all(lower(query_text), '[\\p{L}\\p{N}_]+')")
+    + """ AS v FROM report_queries),
+dn AS (SELECT *, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS n FROM d),
+qn AS (SELECT *, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS n FROM q),
+s AS (
+  SELECT qn.query_id, dn.file_name, dn.pump_id, dn.incident_id,
+         round(list_sum(list_transform(list_zip(qn.v, dn.v), lambda z: z[1] * z[2])) / (qn.n * dn.n), 6) AS score
+  FROM qn JOIN dn ON (qn.q_pump IS NULL OR dn.pump_id = qn.q_pump) AND (qn.q_incident IS NULL OR dn.incident_id = qn.q_incident)
+  WHERE qn.n > 0 AND dn.n > 0)
+SELECT * FROM (
+  SELECT query_id, CAST(ROW_NUMBER() OVER (PARTITION BY query_id ORDER BY score DESC, file_name) AS INTEGER) AS rank,
+         file_name, pump_id, incident_id, score FROM s) WHERE rank <= 10
 """
 )

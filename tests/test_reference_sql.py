@@ -32,6 +32,8 @@ CASES = [
     ("report_id_mismatches", reports_sql.REPORT_ID_MISMATCHES_SQL, False),
     ("cost_benefit", reports_sql.COST_BENEFIT_SQL, False),
     ("reports_mentioning", reports_sql.REPORTS_MENTIONING_BEARING_OR_SEAL_SQL, False),
+    ("high_vibration_with_reports", reports_sql.HIGH_VIBRATION_BEARING_FAILURE_REPORTS_SQL, False),
+    ("semantic_search", reports_sql.COSINE_SEARCH_SQL, False),
 ]
 
 
