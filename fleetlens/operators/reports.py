@@ -215,7 +215,10 @@ def pump_dossier(
         F.max("pump_vibration_rms").alias("max_vibration"),
         F.avg("flow_rate_lps").alias("avg_flow_rate"),
     )
-    newest = Window.partitionBy("pump_id").orderBy(F.desc("timestamp"), F.desc("received_at"))
+    # Readings equal in time and arrival are ordered by their values, so the pick is stable.
+    newest = Window.partitionBy("pump_id").orderBy(
+        *[F.desc(c) for c in ("timestamp", "received_at", "pump_vibration_rms", "flow_rate_lps", "pipe_pressure_psi", "chlorine_level_ppm")]
+    )
     entry = F.struct(
         F.col("timestamp"),
         F.col("received_at"),

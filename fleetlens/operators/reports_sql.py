@@ -237,3 +237,39 @@ SELECT * FROM (
          file_name, pump_id, incident_id, score FROM s) WHERE rank <= 10
 """
 )
+
+
+DOSSIER_PUMP_IDS = "('PUMP_000000001', 'PUMP_000000002', 'PUMP_000000003', 'PUMP_000000004')"
+
+PUMP_DOSSIER_SQL = (
+    """
+WITH r AS ("""
+    + MAINTENANCE_REPORTS_SQL
+    + """),
+reg AS (SELECT pump_id, list_sort(list_distinct(list(model) FILTER (WHERE model IS NOT NULL))) AS models
+        FROM asset_master WHERE pump_id IN """
+    + DOSSIER_PUMP_IDS
+    + """ GROUP BY pump_id),
+t AS (SELECT pump_id, COUNT(*) AS readings, AVG(pump_vibration_rms) AS avg_vibration,
+             MAX(pump_vibration_rms) AS max_vibration, AVG(flow_rate_lps) AS avg_flow_rate
+      FROM pump_telemetry WHERE pump_id IN """
+    + DOSSIER_PUMP_IDS
+    + """ GROUP BY pump_id),
+o AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY pump_id ORDER BY timestamp DESC NULLS LAST, received_at DESC NULLS LAST,
+             pump_vibration_rms DESC NULLS LAST, flow_rate_lps DESC NULLS LAST, pipe_pressure_psi DESC NULLS LAST,
+             chlorine_level_ppm DESC NULLS LAST) AS rn
+      FROM pump_telemetry WHERE pump_id IN """
+    + DOSSIER_PUMP_IDS
+    + """),
+l AS (SELECT pump_id, list({'timestamp': timestamp, 'vibration': pump_vibration_rms, 'flow_rate': flow_rate_lps,
+                            'pressure': pipe_pressure_psi, 'chlorine': chlorine_level_ppm} ORDER BY rn) AS latest_readings
+      FROM o WHERE rn <= 5 GROUP BY pump_id),
+n AS (SELECT pump_id, list_sort(list_distinct(list(file_name))) AS report_names FROM r
+      WHERE pump_id IN """
+    + DOSSIER_PUMP_IDS
+    + """ GROUP BY pump_id)
+SELECT reg.pump_id, reg.models, COALESCE(t.readings, 0) AS readings, t.avg_vibration, t.max_vibration, t.avg_flow_rate,
+       COALESCE(l.latest_readings, []) AS latest_readings, COALESCE(n.report_names, []) AS report_names
+FROM reg LEFT JOIN t USING (pump_id) LEFT JOIN l USING (pump_id) LEFT JOIN n USING (pump_id)
+"""
+)

@@ -34,6 +34,7 @@ CASES = [
     ("reports_mentioning", reports_sql.REPORTS_MENTIONING_BEARING_OR_SEAL_SQL, False),
     ("high_vibration_with_reports", reports_sql.HIGH_VIBRATION_BEARING_FAILURE_REPORTS_SQL, False),
     ("semantic_search", reports_sql.COSINE_SEARCH_SQL, False),
+    ("pump_dossier", reports_sql.PUMP_DOSSIER_SQL, False),
 ]
 
 
