@@ -3,6 +3,7 @@
 import pytest
 
 from fleetlens.operators import metrics_sql, reports_sql
+from fleetlens.streaming import streams_sql
 from fleetlens.plans import jobs
 from tests.compare import assert_same_rows, duck_rows
 
@@ -35,6 +36,13 @@ CASES = [
     ("high_vibration_with_reports", reports_sql.HIGH_VIBRATION_BEARING_FAILURE_REPORTS_SQL, False),
     ("semantic_search", reports_sql.COSINE_SEARCH_SQL, False),
     ("pump_dossier", reports_sql.PUMP_DOSSIER_SQL, False),
+    ("load_fleet_tables", streams_sql.LOADED_ROW_COUNTS_SQL, False),
+    ("publish_health_views", streams_sql.HEALTH_SNAPSHOT_SQL, False),
+    ("stream_telemetry_ingest", streams_sql.FIRST_COPIES_SQL, False),
+    ("stream_pump_health", streams_sql.STREAMED_HEALTH_SQL, False),
+    ("stream_vibration_alerts", streams_sql.VIBRATION_ALERTS_SQL, False),
+    ("build_report_search_index", streams_sql.REPORT_POSTINGS_SQL, False),
+    ("refresh_report_search_index", streams_sql.REPORT_POSTINGS_SQL, False),
 ]
 
 
