@@ -31,3 +31,61 @@ REPORT_POSTINGS_SQL = (
     + MAINTENANCE_REPORTS_SQL
     + ")) GROUP BY 1, 2"
 )
+
+
+def _field(i: int) -> str:
+    raw = f"trim(fields[{i}])"
+    quoted = f"(starts_with({raw}, '\"') AND ends_with({raw}, '\"') AND length({raw}) >= 2)"
+    value = (
+        f"trim(CASE WHEN {quoted} THEN replace(substring({raw}, 2, length({raw}) - 2), '\"\"', '\"') "
+        f"ELSE replace({raw}, '\\,', ',') END)"
+    )
+    return f"CASE WHEN {value} IN ('NULL', 'null', '', 'N/A', 'n/a') THEN NULL ELSE {value} END"
+
+
+TYPED_EXPORT_ROWS_SQL = (
+    """
+WITH l AS (SELECT DISTINCT file_name, line_number, line, file_modified, regexp_replace(line, '\\r$', '') AS text
+           FROM fault_export_lines),
+f AS (SELECT file_name, line_number, line, file_modified,
+        regexp_extract_all(text, '(?:^|,)( *"(?:[^"]|"")*" *|(?:\\\\,|[^,])*)', 1) AS fields
+      FROM l WHERE line_number > 1 AND text <> ''),
+v AS (SELECT file_name, line_number, file_modified, """
+    + _field(1)
+    + """ AS fault_history_id, """
+    + _field(2)
+    + """ AS pump_id, """
+    + _field(3)
+    + """ AS fault_code, """
+    + _field(4)
+    + """ AS date_text, """
+    + _field(5)
+    + """ AS reset_method FROM f),
+t AS (SELECT *, CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date_text AS DATE) END
+        AS fault_date FROM v)
+SELECT file_name, line_number, fault_history_id, pump_id, fault_code, fault_date, reset_method FROM t
+WHERE NOT (date_text IS NOT NULL AND fault_date IS NULL)
+"""
+)
+
+
+MERGED_FAULT_HISTORY_SQL = (
+    """
+WITH x AS ("""
+    + TYPED_EXPORT_ROWS_SQL.replace(
+        "SELECT file_name, line_number, fault_history_id, pump_id, fault_code, fault_date, reset_method FROM t",
+        "SELECT file_name, line_number, file_modified, fault_history_id, pump_id, fault_code, fault_date, reset_method FROM t",
+    )
+    + """),
+v AS (
+  SELECT fault_history_id, pump_id, fault_code, fault_date, reset_method, 1 AS src, file_modified, file_name, line_number
+  FROM x WHERE fault_history_id IS NOT NULL
+  UNION ALL
+  SELECT fault_history_id, pump_id, fault_code, fault_date, reset_method, 0, NULL, NULL, NULL
+  FROM (SELECT DISTINCT * FROM fault_history) WHERE fault_history_id IS NOT NULL)
+SELECT fault_history_id, pump_id, fault_code, fault_date, reset_method FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY fault_history_id ORDER BY src DESC, file_modified DESC NULLS LAST,
+                               file_name DESC NULLS LAST, line_number DESC NULLS LAST) AS rn FROM v)
+WHERE rn = 1
+"""
+)

@@ -43,6 +43,8 @@ CASES = [
     ("stream_vibration_alerts", streams_sql.VIBRATION_ALERTS_SQL, False),
     ("build_report_search_index", streams_sql.REPORT_POSTINGS_SQL, False),
     ("refresh_report_search_index", streams_sql.REPORT_POSTINGS_SQL, False),
+    ("ingest_fault_exports", streams_sql.TYPED_EXPORT_ROWS_SQL, False),
+    ("upsert_fault_history", streams_sql.MERGED_FAULT_HISTORY_SQL, False),
 ]
 
 
