@@ -273,3 +273,64 @@ SELECT reg.pump_id, reg.models, COALESCE(t.readings, 0) AS readings, t.avg_vibra
 FROM reg LEFT JOIN t USING (pump_id) LEFT JOIN l USING (pump_id) LEFT JOIN n USING (pump_id)
 """
 )
+
+
+REPORT_SECTIONS_SQL = (
+    """
+WITH r AS ("""
+    + MAINTENANCE_REPORTS_SQL
+    + """),
+l AS (SELECT file_name, generate_subscripts(string_split(content, chr(10)), 1) AS idx,
+             unnest(string_split(content, chr(10))) AS raw FROM r),
+k AS (SELECT file_name, idx, regexp_replace(raw, '\\r$', '') AS line,
+             regexp_full_match(rtrim(regexp_replace(raw, '\\r$', '')), '[A-Z0-9 /&-]+:') AS heading,
+             regexp_matches(regexp_replace(raw, '\\r$', ''),
+               '^(Total Service Time|Next Scheduled Maintenance|Warranty Status|Technician Signature|Report Filed):') AS trailer
+      FROM l),
+s AS (SELECT *, SUM(CASE WHEN heading THEN 1 ELSE 0 END) OVER (PARTITION BY file_name ORDER BY idx) AS position FROM k),
+t AS (SELECT *, SUM(CASE WHEN trailer THEN 1 ELSE 0 END) OVER (PARTITION BY file_name, position ORDER BY idx) AS stops FROM s
+      WHERE position > 0),
+h AS (SELECT file_name, position, substring(rtrim(line), 1, length(rtrim(line)) - 1) AS section FROM t WHERE heading),
+b AS (SELECT file_name, position, string_agg(line, chr(10) ORDER BY idx) AS body FROM t
+      WHERE NOT heading AND stops = 0 GROUP BY 1, 2),
+j AS (SELECT h.file_name, h.position, h.section, COALESCE(b.body, '') AS body
+      FROM h LEFT JOIN b ON h.file_name = b.file_name AND h.position = b.position)
+SELECT file_name, CAST(position AS INTEGER) AS position, section,
+  CASE WHEN regexp_full_match(body, '\\s*') THEN ''
+       ELSE regexp_replace(regexp_replace(body, '^(?:[^\\S\\n]*\\n)+', ''), '(?:\\n[^\\S\\n]*)+$', '') END AS body
+FROM j
+"""
+)
+
+
+def _maintenance_priorities() -> str:
+    from fleetlens.operators.health_sql import FAILURE_RISK_SCORE_SQL_EXPR, PUMP_HEALTH_SUMMARY_SQL
+
+    return (
+        "WITH h AS ("
+        + PUMP_HEALTH_SUMMARY_SQL
+        + "), sc AS (SELECT pump_id, MAX("
+        + FAILURE_RISK_SCORE_SQL_EXPR
+        + ") AS failure_risk_score FROM h GROUP BY pump_id), r AS ("
+        + MAINTENANCE_REPORTS_SQL
+        + "), f AS ("
+        + REPORT_FIELDS_SQL
+        + "), sec AS ("
+        + REPORT_SECTIONS_SQL
+        + """),
+rec AS (SELECT file_name, arg_min(body, position) AS recommendations FROM sec WHERE section = 'RECOMMENDATIONS' GROUP BY file_name),
+lat AS (SELECT r.pump_id, f.file_name, f.next_service_date,
+               ROW_NUMBER() OVER (PARTITION BY r.pump_id ORDER BY f.service_date DESC, f.file_name DESC) AS rn
+        FROM r JOIN f ON r.file_name = f.file_name
+        WHERE r.pump_id IS NOT NULL AND f.service_date <= DATE '2024-11-30')
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY sc.failure_risk_score DESC, lat.next_service_date ASC NULLS LAST, sc.pump_id) AS INTEGER)
+         AS rank,
+       sc.pump_id, sc.failure_risk_score, lat.file_name AS latest_report, lat.next_service_date, rec.recommendations
+FROM sc LEFT JOIN lat ON sc.pump_id = lat.pump_id AND lat.rn = 1
+LEFT JOIN rec ON rec.file_name = lat.file_name
+ORDER BY rank LIMIT 10
+"""
+    )
+
+
+MAINTENANCE_PRIORITIES_SQL = _maintenance_priorities()

@@ -45,6 +45,8 @@ CASES = [
     ("refresh_report_search_index", streams_sql.REPORT_POSTINGS_SQL, False),
     ("ingest_fault_exports", streams_sql.TYPED_EXPORT_ROWS_SQL, False),
     ("upsert_fault_history", streams_sql.MERGED_FAULT_HISTORY_SQL, False),
+    ("report_sections", reports_sql.REPORT_SECTIONS_SQL, False),
+    ("maintenance_priorities", reports_sql.MAINTENANCE_PRIORITIES_SQL, True),
 ]
 
 
