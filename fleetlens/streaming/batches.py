@@ -115,7 +115,7 @@ def folded_state(
         (F.col("batch_id") > since) & (F.col("batch_id") <= batch_id)
     ).select(*schema.fieldNames())
     current = fold(base.unionByName(recent))
-    if batch_id % every == 0:
+    if batch_id > 0 and batch_id % every == 0:
         (
             current.withColumn("upto", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")

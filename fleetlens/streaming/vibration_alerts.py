@@ -76,15 +76,19 @@ def stream_vibration_alerts(
     hourly_path, base_path, alerts_path = f"{store}/hourly", f"{store}/hourly_base", f"{store}/alerts"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy("pump_id", hour_start("timestamp").alias("hour")).agg(
-            F.sum("pump_vibration_rms").alias("vib_sum"), F.count("pump_vibration_rms").alias("vib_n")
+        # The batch's hourly sums feed the log, the touched keys and the touched days.
+        part = (
+            batch.groupBy("pump_id", hour_start("timestamp").alias("hour"))
+            .agg(F.sum("pump_vibration_rms").alias("vib_sum"), F.count("pump_vibration_rms").alias("vib_n"))
+            .withColumn("day", F.to_date("hour"))
+            .persist()
         )
-        write_batch(part.withColumn("day", F.to_date("hour")).sortWithinPartitions("day"), hourly_path, batch_id)
-        touched = spark.read.parquet(hourly_path).where(F.col("batch_id") == batch_id).select("pump_id", "hour", "day")
+        write_batch(part.sortWithinPartitions("day"), hourly_path, batch_id)
+        touched = part.select("pump_id", "hour", "day")
         # The days this batch touched: a handful, bounded by how late readings arrive.
         days = [r.day for r in touched.select("day").distinct().collect()]
         state = state_of_days(spark, store, batch_id, days)
-        if batch_id % compact_every == 0 and days:
+        if batch_id > 0 and batch_id % compact_every == 0 and days:
             (
                 state.withColumn("upto", F.lit(batch_id).cast("bigint"))
                 .sortWithinPartitions("day")
@@ -101,6 +105,7 @@ def stream_vibration_alerts(
             earlier, ["pump_id", "hour"], "left_anti"
         )
         write_batch(new, alerts_path, batch_id)
+        part.unpersist()
 
     run_batches(file_stream(spark, source, schemas.PUMP_TELEMETRY, max_files_per_trigger, pattern), update, f"{store}/checkpoint")
 
