@@ -154,12 +154,26 @@ def recent_telemetry(telemetry: DataFrame, assets: DataFrame, lookback: str = "1
     )
 
 
-def vibration_trends(telemetry: DataFrame) -> DataFrame:
-    """Average vibration per pump and clock hour with readings, ordered by pump and hour."""
+def _period_start(ts: Column, grain: str) -> Column:
+    """Start of the hour, day or month of a zone-less timestamp, still zone-less."""
+    if grain == "hour":
+        return hour_start(ts)
+    if grain == "day":
+        return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.lit(0), F.lit(0), F.lit(0))
+    if grain == "month":
+        return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    raise ValueError(f"unknown grain {grain!r}; use hour, day or month")
+
+
+def vibration_trends(telemetry: DataFrame, grain: str = "hour") -> DataFrame:
+    """Average vibration per pump and period (default: clock hour) with readings.
+
+    The period column is named after the grain; rows are ordered by pump and period.
+    """
     return (
-        telemetry.groupBy("pump_id", hour_start("timestamp").alias("hour"))
+        telemetry.groupBy("pump_id", _period_start(F.col("timestamp"), grain).alias(grain))
         .agg(F.avg("pump_vibration_rms").alias("avg_vibration"))
-        .orderBy(F.asc_nulls_last("pump_id"), F.asc_nulls_last("hour"))
+        .orderBy(F.asc_nulls_last("pump_id"), F.asc_nulls_last(grain))
     )
 
 

@@ -204,3 +204,17 @@ def test_write_table_and_retirement_mentions(spark, data_root, scratch_dir):
     assert files.write_table(assets, os.path.join(scratch_dir, "a"), ("model",)) == assets.count()
     found = jobs.reports_recommending_retirement(spark, f"{data_root}/sf0.01").collect()
     assert all(r.matched_phrases == ["retirement"] for r in found)
+
+
+def test_vibration_trends_by_day_agree_with_hours(spark, data_root):
+    from fleetlens.operators import health
+
+    tel = read_table(spark, f"{data_root}/sf0.001", "pump_telemetry").where(~F.isnan("pump_vibration_rms"))
+    by_day = {(r.pump_id, r.day.date()): r.avg_vibration for r in health.vibration_trends(tel, "day").collect()}
+    direct = tel.groupBy("pump_id", F.to_date("timestamp").alias("d")).agg(F.avg("pump_vibration_rms").alias("v")).collect()
+    assert len(by_day) == len(direct)
+    for r in direct:
+        got = by_day[(r.pump_id, r.d)]
+        assert (got is None and r.v is None) or math.isclose(got, r.v)
+    with pytest.raises(ValueError):
+        health.vibration_trends(tel, "week")
