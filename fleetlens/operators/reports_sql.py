@@ -334,3 +334,16 @@ ORDER BY rank LIMIT 10
 
 
 MAINTENANCE_PRIORITIES_SQL = _maintenance_priorities()
+
+
+RETIREMENT_RECOMMENDED_SQL = (
+    "WITH r AS ("
+    + MAINTENANCE_REPORTS_SQL
+    + "), s AS ("
+    + REPORT_SECTIONS_SQL
+    + """)
+SELECT r.file_name, r.pump_id, r.incident_id, ['retirement'] AS matched_phrases FROM r
+WHERE EXISTS (SELECT 1 FROM s WHERE s.file_name = r.file_name AND lower(s.section) = 'recommendations'
+              AND contains(regexp_replace(lower(s.body), '\\s+', ' ', 'g'), 'retirement'))
+"""
+)

@@ -47,6 +47,7 @@ CASES = [
     ("upsert_fault_history", streams_sql.MERGED_FAULT_HISTORY_SQL, False),
     ("report_sections", reports_sql.REPORT_SECTIONS_SQL, False),
     ("maintenance_priorities", reports_sql.MAINTENANCE_PRIORITIES_SQL, True),
+    ("reports_recommending_retirement", reports_sql.RETIREMENT_RECOMMENDED_SQL, False),
 ]
 
 
