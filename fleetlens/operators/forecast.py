@@ -100,7 +100,7 @@ def failure_forecast(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=12, regParam=0.01),
         ]
     )
     model = pipeline.fit(train)
