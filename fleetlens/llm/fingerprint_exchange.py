@@ -23,7 +23,7 @@ OWNER_SLOT_BITS = 15
 #: Bits sent beyond the slot number, which tell apart values that share a slot.
 EXTRA_BITS = 14
 #: Fingerprints a task gathers before it sends a block.
-BLOCK_FINGERPRINTS = 4 << 20
+BLOCK_FINGERPRINTS = 2 << 20
 
 BLOCK_SCHEMA = "owner int, block binary"
 

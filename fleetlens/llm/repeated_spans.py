@@ -56,14 +56,14 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, match: int, width: int):
     return hasher, text, starts, lasts, keys[anchors[starts]]
 
 
-def _first_of_task(key: np.ndarray, doc: np.ndarray, digest: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the rows by key and place, and which of them have an earlier place with the same key."""
-    order = np.lexsort((start, digest, doc, key))
-    key, doc, digest, start = key[order], doc[order], digest[order], start[order]
-    head = np.append(True, key[1:] != key[:-1])
-    first = np.maximum.accumulate(np.where(head, np.arange(len(key)), 0))
-    later = (doc != doc[first]) | (digest != digest[first]) | (start != start[first])
-    return order, later
+def _seen_before(key: np.ndarray, ids: np.ndarray, digest: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which rows have an earlier place among them with the same key."""
+    order = np.lexsort((start, digest, ids, key))
+    head = np.append(True, key[order][1:] != key[order][:-1])
+    first = order[np.maximum.accumulate(np.where(head, np.arange(len(key)), 0))]
+    later = np.empty(len(key), bool)
+    later[order] = (ids[order] != ids[first]) | (digest[order] != digest[first]) | (start[order] != start[first])
+    return later
 
 
 def repeated_places(documents: DataFrame, match: int, width: int, slot_bits: int) -> DataFrame:
@@ -99,9 +99,9 @@ def repeated_places(documents: DataFrame, match: int, width: int, slot_bits: int
                 parts.append((hasher.ranges(start, end), ids, digests, start - offsets[text], end - start))
             key, ids, digests, start, length = (np.concatenate(x) for x in zip(*parts))
             if len(key):
-                order, later = _first_of_task(key, ids, digests, start)
+                # Rows stay in the order of the text: neighbours differ little and compress well.
                 columns = [key.view(np.int64), ids, digests, start.astype(np.int32), length.astype(np.int32)]
-                yield from _rows([c[order] for c in columns], later)
+                yield from _rows(columns, _seen_before(key, ids, digests, start))
 
     def _rows(columns: list[np.ndarray], later: np.ndarray) -> Iterator[pa.RecordBatch]:
         names = ["key", "id", "digest", "start", "length", "settled"]

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at a time; bounds the temporary arrays of a task to a few hundred MB.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = (1 << 20) - 2
 #: ASCII space, tab, line feed, vertical tab, form feed and carriage return separate words.
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
