@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 #: Slots an owner answers for, as a power of two (4 KB per bitmap).
 OWNER_SLOT_BITS = 15
 #: Bits sent beyond the slot number, which tell apart values that share a slot.
-EXTRA_BITS = 14
+EXTRA_BITS = 10
 #: Fingerprints a task gathers before it sends a block.
 BLOCK_FINGERPRINTS = 2 << 20
 

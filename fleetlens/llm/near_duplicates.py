@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import fingerprint_exchange as fx
@@ -84,10 +84,10 @@ def _rank(shingles: np.ndarray, order: int) -> np.ndarray:
 
 
 def shingle_table(documents: DataFrame, slot_bits: int) -> tuple[DataFrame, fx.Broadcast]:
-    """The set size of every document (id, n, signature), with the set itself where a link is possible.
+    """The set size of every document (id, n, own, signature), with the set itself where a link is possible.
 
-    A document with too many shingles of its own cannot reach the likeness of a link; its
-    ``shingles`` are null.
+    ``own`` counts the shingles that no other document has. With too many, none can reach the likeness of a
+    link; ``shingles`` are then null.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,10 +107,16 @@ def shingle_table(documents: DataFrame, slot_bits: int) -> tuple[DataFrame, fx.B
                 signature = mix(sums[starts[1:]] - sums[starts[:-1]] + n.astype(np.uint64))
                 possible = (100 * shared >= LIKENESS * n) & (n > 0)
                 content = [shingles[a:b].tobytes() if keep else None for a, b, keep in zip(starts[:-1], starts[1:], possible)]
-                columns = [part.column("id"), pa.array(n, pa.int64()), pa.array(signature.view(np.int64)), pa.array(content, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "signature", "shingles"])
+                columns = [part.column("id"), pa.array(n, pa.int64()), pa.array(n - shared, pa.int64()), pa.array(signature.view(np.int64)), pa.array(content, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "own", "signature", "shingles"])
 
-    return materialize(documents.mapInArrow(sets, "id long, n long, signature long, shingles binary")), marks
+    return materialize(documents.mapInArrow(sets, "id long, n long, own long, signature long, shingles binary")), marks
+
+
+def _can_link(n: str, own: str, other_n: str, other_own: str) -> Column:
+    """Whether two sets may be alike enough, going by their sizes and the shingles only they have."""
+    most_common = F.least(F.col(n) - F.col(own), F.col(other_n) - F.col(other_own))
+    return 100 * most_common >= LIKENESS * (F.col(n) + F.col(other_n) - most_common)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -132,7 +138,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _early_shingles(sets: DataFrame, marks: fx.Broadcast) -> DataFrame:
-    """The first shingles of each set under each order: id, n, order, shingle, leads.
+    """The first shingles of each set under each order: id, n, own, order, shingle, leads.
 
     Shingles of one document only count as early but are left out, as nobody shares them.
     ``leads`` marks the first one; orders from ``ORDERS`` on have no other.
@@ -140,7 +146,7 @@ def _early_shingles(sets: DataFrame, marks: fx.Broadcast) -> DataFrame:
 
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row_id, n, content in zip(batch.column("id").to_pylist(), batch.column("n").to_pylist(), batch.column("shingles")):
+            for row_id, n, own, content in zip(*(batch.column(c).to_pylist() for c in ("id", "n", "own")), batch.column("shingles")):
                 shingles = np.frombuffer(content.as_buffer(), np.uint64)
                 frequency = marks.value.of(shingles)
                 for order in range(LEADER_ORDERS):
@@ -149,10 +155,10 @@ def _early_shingles(sets: DataFrame, marks: fx.Broadcast) -> DataFrame:
                     if order >= ORDERS:
                         rank = rank[:1]
                     k = len(rank)
-                    columns = [np.full(k, row_id), np.full(k, n), np.full(k, order, np.int32), shingles[rank].view(np.int64), np.arange(k) == 0]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "n", "order", "shingle", "leads"])
+                    columns = [np.full(k, row_id), np.full(k, n), np.full(k, own), np.full(k, order, np.int32), shingles[rank].view(np.int64), np.arange(k) == 0]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "n", "own", "order", "shingle", "leads"])
 
-    return sets.mapInArrow(early, "id long, n long, order int, shingle long, leads boolean")
+    return sets.mapInArrow(early, "id long, n long, own long, order int, shingle long, leads boolean")
 
 
 def near_duplicate_groups(documents: DataFrame, slot_bits: int = SLOT_BITS) -> DataFrame:
@@ -172,26 +178,28 @@ def near_duplicate_groups(documents: DataFrame, slot_bits: int = SLOT_BITS) -> D
     table, marks = shingle_table(rows, slot_bits)
     possible = table.where("shingles is not null")
     classes = materialize(possible.groupBy("signature", "n").agg(F.min("id").alias("first")))
-    sets = possible.join(classes, ["signature", "n"]).where("id = first").dropDuplicates(["signature", "n"]).select("id", "n", "shingles")
+    sets = possible.join(classes, ["signature", "n"]).where("id = first").dropDuplicates(["signature", "n"]).select("id", "n", "own", "shingles")
     sets = materialize(sets)
     early = materialize(_early_shingles(sets, marks))
 
-    leaders = early.where("leads").groupBy("order", "shingle").agg(F.min("id").alias("b"))
-    tries = early.where("leads").join(leaders, ["order", "shingle"]).where("id > b").select(F.col("id").alias("a"), "b").distinct()
+    # Copies of one text differ by shingles of their own; the one with fewest is closest to all.
+    first = early.where("leads")
+    leaders = first.groupBy("order", "shingle").agg(F.min(F.struct("own", "id", "n")).alias("leader"))
+    tries = first.join(leaders, ["order", "shingle"]).where((F.col("id") != F.col("leader.id")) & _can_link("n", "own", "leader.n", "leader.own"))
+    tries = tries.select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")).distinct()
     links = materialize(_linked(tries, sets))
     groups = connected_components(links)
 
     placed = early.where(F.col("order") < ORDERS).join(groups, F.col("id") == F.col("node"), "left")
-    placed = placed.select("id", "n", "order", "shingle", F.coalesce("component", "id").alias("component"))
+    placed = placed.select("id", "n", "own", "order", "shingle", F.coalesce("component", "id").alias("component"))
     # Where one group has most of a shingle's texts, only the others look for partners.
     sizes = placed.groupBy("order", "shingle", "component").agg(F.count(F.lit(1)).alias("size"))
     main = sizes.groupBy("order", "shingle").agg(F.max(F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("n_groups"))
     main = main.where("n_groups > 1").select("order", "shingle", F.col("main.component").alias("main"))
     open_places = materialize(placed.join(main, ["order", "shingle"]))
-    others = open_places.where("component != main").select("order", "shingle", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("component").alias("x_component"))
-    alike_sizes = F.least("n", "x_n") * 100 >= F.greatest("n", "x_n") * LIKENESS
+    others = open_places.where("component != main").select("order", "shingle", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("own").alias("x_own"), F.col("component").alias("x_component"))
     once = (F.col("component") == F.col("main")) | (F.col("id") < F.col("x"))
-    met = others.join(open_places, ["order", "shingle"]).where((F.col("component") != F.col("x_component")) & alike_sizes & once)
+    met = others.join(open_places, ["order", "shingle"]).where((F.col("component") != F.col("x_component")) & _can_link("n", "own", "x_n", "x_own") & once)
     met = met.select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b"), "order")
     candidates = met.groupBy("a", "b").agg(F.count_distinct("order").alias("orders")).where(F.col("orders") == ORDERS).select("a", "b")
     groups = connected_components(links.unionByName(_linked(candidates, sets)))

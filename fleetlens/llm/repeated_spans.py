@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import fingerprint_exchange as fx
 from fleetlens.llm.textbytes import RangeHasher, slices, text_buffer
+from fleetlens.session import materialize
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 50
@@ -66,8 +67,46 @@ def _seen_before(key: np.ndarray, ids: np.ndarray, digest: np.ndarray, start: np
     return later
 
 
+def _settle(key: np.ndarray, ids: np.ndarray, digest: np.ndarray, start: np.ndarray, length: np.ndarray, mixed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_PLACES`` for the first place of each key here; later ones are known to be repeated and merged."""
+    names = ["key", "id", "digest", "start", "length", "mixed", "settled"]
+    later = _seen_before(key, ids, digest, start)
+    # Rows stay in the order of the text: neighbours differ little and compress well.
+    columns = [key.view(np.int64), ids, digest, start.astype(np.int32), length.astype(np.int32), mixed, later]
+    yield pa.RecordBatch.from_arrays([pa.array(c[~later]) for c in columns], names)
+    ids, digest, start, length = (c[later] for c in (ids, digest, start, length))
+    if not len(ids):
+        return
+    order = np.lexsort((start, digest, ids))
+    ids, digest, start, length = ids[order], digest[order], start[order].astype(np.int64), length[order]
+    text = np.cumsum(np.append(False, (ids[1:] != ids[:-1]) | (digest[1:] != digest[:-1])))
+    shift = text * (int((start + length).max()) + 1)
+    reach = np.maximum.accumulate(start + length + shift)
+    head = np.flatnonzero(np.append(True, (start + shift)[1:] > reach[:-1]))
+    merged = reach[np.append(head[1:], len(ids)) - 1] - shift[head] - start[head]
+    spread = (ids[head] * 31 + start[head]).astype(np.int64)
+    columns = [spread, ids[head], digest[head], start[head].astype(np.int32), merged.astype(np.int32), np.zeros(len(head), bool), np.ones(len(head), bool)]
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+
+_PLACES = "key long, id long, digest int, start int, length int, mixed boolean, settled boolean"
+
+
+def _mark_repeated(places: DataFrame) -> DataFrame:
+    """Tell for each place whether its key occurs at an earlier one."""
+    # A task sends a key once, so the rows of a key number no more than the batches of the corpus.
+    place = F.struct("id", "digest", "start")
+    first = F.min(place).over(Window.partitionBy("settled", "key"))
+    return places.withColumn("first", first).withColumn("repeated", F.col("settled") | (place > F.col("first"))).drop("first")
+
+
 def repeated_places(documents: DataFrame, match: int, width: int, slot_bits: int) -> DataFrame:
-    """Places (id, digest, start, length) of text that occurs earlier; together they cover all of it."""
+    """Places (id, digest, start, length) of text that occurs earlier; together they cover all of it.
+
+    First, whole stretches around repeated anchors are compared. Only the first of equal
+    stretches can hold strings that are repeated singly, and only if the surroundings of its
+    anchor differ; the strings of those stretches are then compared one by one.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def runs():
@@ -80,53 +119,40 @@ def repeated_places(documents: DataFrame, match: int, width: int, slot_bits: int
 
     marks = fx.exchange(documents.select("text").mapInArrow(send, fx.BLOCK_SCHEMA), fx.tag_levels, slot_bits, 2)
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for part in slices(batch, "text"):
                 data, offsets = text_buffer(part.column("text"))
                 hasher, text, starts, lasts, anchors = anchor_runs(data, offsets, match, width)
                 mark = marks.value.of(anchors)
-                alike, mixed = mark == 1, mark > 1
-                # Where the surroundings of an anchor differ, each string is a case of its own.
-                counts = (lasts - starts + 1)[mixed]
-                single = np.repeat(starts[mixed] - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
-                start = np.concatenate([starts[alike], single])
-                end = np.concatenate([lasts[alike], single]) + match
-                text = np.concatenate([text[alike], np.repeat(text[mixed], counts)])
-                ids = part.column("id").to_numpy()[text]
-                digests = part.column("digest").to_numpy()[text]
-                parts.append((hasher.ranges(start, end), ids, digests, start - offsets[text], end - start))
-            key, ids, digests, start, length = (np.concatenate(x) for x in zip(*parts))
-            if len(key):
-                # Rows stay in the order of the text: neighbours differ little and compress well.
-                columns = [key.view(np.int64), ids, digests, start.astype(np.int32), length.astype(np.int32)]
-                yield from _rows(columns, _seen_before(key, ids, digests, start))
-
-    def _rows(columns: list[np.ndarray], later: np.ndarray) -> Iterator[pa.RecordBatch]:
-        names = ["key", "id", "digest", "start", "length", "settled"]
-        yield pa.RecordBatch.from_arrays([pa.array(c[~later]) for c in columns] + [pa.array(np.zeros((~later).sum(), bool))], names)
-        _, ids, digests, start, length = (c[later] for c in columns)
-        if not len(ids):
-            return
-        # Known to be repeated: neighbouring places become one.
-        order = np.lexsort((start, digests, ids))
-        ids, digests, start, length = ids[order], digests[order], start[order].astype(np.int64), length[order]
-        text = np.cumsum(np.append(False, (ids[1:] != ids[:-1]) | (digests[1:] != digests[:-1])))
-        shift = text * (int((start + length).max()) + 1)
-        reach = np.maximum.accumulate(start + length + shift)
-        head = np.flatnonzero(np.append(True, (start + shift)[1:] > reach[:-1]))
-        last = np.append(head[1:], len(ids)) - 1
-        merged = (reach[last] - shift[last] - start[head]).astype(np.int32)
-        spread = (ids[head] * 31 + start[head]).astype(np.int64)
-        columns = [spread, ids[head], digests[head], start[head].astype(np.int32), merged, np.ones(len(head), bool)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
-
-    found = documents.mapInArrow(places, "key long, id long, digest int, start int, length int, settled boolean")
-    # A task sends a key once, so the rows of a key number no more than the batches of the corpus.
-    place = F.struct("id", "digest", "start")
-    first = F.min(place).over(Window.partitionBy("settled", "key"))
-    return found.withColumn("first", first).where(F.col("settled") | (place > F.col("first"))).select("id", "digest", "start", "length")
+                text, starts, ends, mark = (x[mark > 0] for x in (text, starts, lasts + match, mark))
+                ids, digests = part.column("id").to_numpy()[text], part.column("digest").to_numpy()[text]
+                parts.append((hasher.ranges(starts, ends), ids, digests, starts - offsets[text], ends - starts, mark > 1))
+            if parts and sum(len(p[0]) for p in parts):
+                yield from _settle(*(np.concatenate(x) for x in zip(*parts)))
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for part in slices(batch, "text"):
+                data, offsets = text_buffer(part.column("text"))
+                spans = part.column("spans")
+                text = np.repeat(np.arange(len(spans)), np.diff(spans.offsets.to_numpy()))
+                first, size = (spans.flatten().field(c).to_numpy().astype(np.int64) for c in ("start", "length"))
+                counts = size - match + 1
+                start = np.repeat(first + offsets[text] - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
+                text = np.repeat(text, counts)
+                ids, digests = part.column("id").to_numpy()[text], part.column("digest").to_numpy()[text]
+                parts.append((RangeHasher(data).ranges(start, start + match), ids, digests, start - offsets[text], np.full(len(start), match), np.zeros(len(start), bool)))
+            if parts and sum(len(p[0]) for p in parts):
+                yield from _settle(*(np.concatenate(x) for x in zip(*parts)))
+
+    found = materialize(_mark_repeated(documents.mapInArrow(stretches, _PLACES)).where("repeated or mixed").select("id", "digest", "start", "length", "repeated"))
+    first = found.where("not repeated").groupBy("id", "digest").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    single = documents.join(first, ["id", "digest"]).mapInArrow(strings, _PLACES)
+    names = ["id", "digest", "start", "length"]
+    return found.where("repeated").select(*names).unionByName(_mark_repeated(single).where("repeated").select(*names))
 
 
 def cut_repeats(text: bytes, places: list[tuple[int, int]]) -> tuple[list[bytes], int]:
@@ -153,8 +179,9 @@ def remove_repeated_spans(documents: DataFrame, match: int = MATCH_BYTES, width:
     same result; other rows of one doc_id are ordered by a hash of their text.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.hash(text).alias("digest"), text.alias("text"))
-    places = repeated_places(rows.select("id", "digest", "text"), match, width, slot_bits)
+    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.hash(text).alias("digest"), text.alias("text"))
+    rows = rows.select("id", "digest", "text")  # the same columns everywhere, so that the texts are shuffled once
+    places = repeated_places(rows, match, width, slot_bits)
     places = places.groupBy("id", "digest").agg(F.collect_list(F.struct("start", "length")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +199,7 @@ def remove_repeated_spans(documents: DataFrame, match: int = MATCH_BYTES, width:
             columns = [batch.column("doc_id"), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = rows.join(places, ["id", "digest"], "left").select(F.col("doc_id").cast("long"), "text", "places")
+    joined = rows.join(places, ["id", "digest"], "left").select(F.when(F.col("id") != _LAST_ID, F.col("id")).alias("doc_id"), "text", "places")
     return joined.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
