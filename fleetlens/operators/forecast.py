@@ -95,12 +95,13 @@ def failure_forecast(
     labelled = rows.where(F.col("day") <= F.date_sub(last_day, horizon_days))
     cutoff = labelled.select(F.percentile_approx(F.datediff("day", F.lit("1970-01-01").cast("date")), 1 - holdout_fraction)).scalar()
     daynum = F.datediff("day", F.lit("1970-01-01").cast("date"))
-    train, test = labelled.where(daynum <= cutoff), labelled.where(daynum > cutoff)
+    # Labels look ahead, so training stops that many days before the first evaluated one.
+    train, test = labelled.where(daynum <= cutoff - horizon_days), labelled.where(daynum > cutoff)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=12, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.01),
         ]
     )
     model = pipeline.fit(train)

@@ -1,26 +1,27 @@
 """Reference SQL (DuckDB dialect) for the health and risk queries, as of 2024-11-30.
 
-Tables are registered as views under their stored names. The health view is written the
-direct way (join every child, then aggregate), so it checks the eager aggregation of
-:func:`fleetlens.operators.health.pump_health_summary` independently.
+Tables are registered as views under their stored names. Each child table is summarised by
+pump on its own before the summaries meet the registered pumps.
 """
 
 PUMP_HEALTH_SUMMARY_SQL = """
-SELECT a.pump_id, a.model, a.service_age_days, a.warranty_expiry_date,
-       CAST(datediff('day', DATE '2024-11-30', a.warranty_expiry_date) AS INTEGER) AS warranty_days_remaining,
-       COUNT(DISTINCT i.incident_id) AS total_incidents,
-       COUNT(DISTINCT f.fault_history_id) AS total_faults,
-       MAX(i.date) AS last_incident_date,
-       MAX(f.fault_date) AS last_fault_date,
-       AVG(t.pump_vibration_rms) AS avg_vibration,
-       AVG(t.flow_rate_lps) AS avg_flow_rate,
-       AVG(t.pipe_pressure_psi) AS avg_pressure,
-       AVG(t.chlorine_level_ppm) AS avg_chlorine
-FROM (SELECT DISTINCT pump_id, model, service_age_days, warranty_expiry_date FROM asset_master) a
-LEFT JOIN (SELECT incident_id, pump_id, date FROM incident_log) i ON a.pump_id = i.pump_id
-LEFT JOIN (SELECT fault_history_id, pump_id, fault_date FROM fault_history) f ON a.pump_id = f.pump_id
-LEFT JOIN pump_telemetry t ON a.pump_id = t.pump_id
-GROUP BY a.pump_id, a.model, a.service_age_days, a.warranty_expiry_date
+WITH pumps AS (
+    SELECT DISTINCT pump_id, model, service_age_days, warranty_expiry_date FROM asset_master
+), failures AS (
+    SELECT pump_id, count(DISTINCT incident_id) AS n, max(date) AS latest FROM incident_log GROUP BY pump_id
+), alarms AS (
+    SELECT pump_id, count(DISTINCT fault_history_id) AS n, max(fault_date) AS latest FROM fault_history GROUP BY pump_id
+), sensors AS (
+    SELECT pump_id, avg(pump_vibration_rms) AS vibration, avg(flow_rate_lps) AS flow,
+           avg(pipe_pressure_psi) AS pressure, avg(chlorine_level_ppm) AS chlorine
+    FROM pump_telemetry GROUP BY pump_id
+)
+SELECT pump_id, model, service_age_days, warranty_expiry_date,
+       CAST(warranty_expiry_date - DATE '2024-11-30' AS INTEGER) AS warranty_days_remaining,
+       coalesce(failures.n, 0) AS total_incidents, coalesce(alarms.n, 0) AS total_faults,
+       failures.latest AS last_incident_date, alarms.latest AS last_fault_date,
+       vibration AS avg_vibration, flow AS avg_flow_rate, pressure AS avg_pressure, chlorine AS avg_chlorine
+FROM pumps LEFT JOIN failures USING (pump_id) LEFT JOIN alarms USING (pump_id) LEFT JOIN sensors USING (pump_id)
 """
 
 _WITH_HEALTH = "WITH health AS (" + PUMP_HEALTH_SUMMARY_SQL + ")\n"

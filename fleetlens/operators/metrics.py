@@ -49,7 +49,7 @@ def _dimension_value(item: ByItem) -> Column:
         return c
     if item.grain == "hour":
         return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
-    return F.trunc(c.cast("date"), item.grain)
+    return c.cast("date") if item.grain == "day" else F.trunc(c.cast("date"), item.grain)
 
 
 def _source(t: FleetTables, table: sm.ModelTable, distinct_rows: bool) -> DataFrame:
@@ -128,23 +128,31 @@ def table_metrics(t: FleetTables, names: Sequence[str], by: Sequence = (), where
 
     if any(m.function == "count_distinct" for m in metrics):
         raise ValueError("distinct counts are only grouped by their own table's dimensions")
-    own_items = [i for i in items if i.dimension.table == home.name]
     own_where = [n for n in _where_dimensions(where) if sm.dimension(n).table == home.name] if not where_own_only else []
-    fks = [parents[p].child_column for p in parent_tables]
-    keys = [F.col(k) for k in dict.fromkeys(fks + own_where)]
-    keys += [_dimension_value(i).alias(i.alias) for i in own_items if i.alias not in fks + own_where]
-    partial = view.groupBy(*keys).agg(*[a for m in metrics for a in _PARTIAL[m.function](F.col(m.fact), m.name)])
-    for p in parent_tables:
-        rel = parents[p]
-        parent_view = _named_view(t, sm.table(p))
-        mapping = parent_view.select(
-            F.col(rel.parent_column).alias(rel.child_column), *by_table[p]
-        ).dropDuplicates()
-        partial = partial.join(mapping, rel.child_column, "left")
+    links = {p: f"__link_{parents[p].child_column}" for p in parent_tables}
+    keys = {name: F.col(parents[p].child_column) for p, name in links.items()}
+    keys |= {n: F.col(n) for n in own_where}
+    keys |= {f"__by_{i.alias}": _dimension_value(i) for i in items if i.dimension.table == home.name}
+    partial = view.groupBy(*[c.alias(n) for n, c in keys.items()]).agg(
+        *[a for m in metrics for a in _PARTIAL[m.function](F.col(m.fact), m.name)]
+    )
+    own = partial.columns
+    for p, link in links.items():
+        partial = partial.join(_parent_values(t, parents[p], p, link, by_table[p]), link, "left")
     if where and not where_own_only:
         partial = partial.where(F.expr(where))
-    group_cols = [F.col(i.alias) if i.dimension.table == home.name else _dimension_value(i).alias(i.alias) for i in items]
-    return partial.groupBy(*group_cols).agg(*[_MERGE[m.function](m.name).alias(m.name) for m in metrics])
+    grouped = partial.select(
+        *own, *[_dimension_value(i).alias(f"__by_{i.alias}") for i in items if i.dimension.table != home.name]
+    )
+    # Parent rows that differ only in what was filtered on are one value to group by.
+    grouped = grouped.dropDuplicates()
+    group_cols = [F.col(f"__by_{i.alias}").alias(i.alias) for i in items]
+    return grouped.groupBy(*group_cols).agg(*[_MERGE[m.function](m.name).alias(m.name) for m in metrics])
+
+
+def _parent_values(t: FleetTables, rel, parent: str, link: str, dimensions: Sequence[str]) -> DataFrame:
+    """Distinct values of a parent's dimensions by its key, which is named ``link``."""
+    return _named_view(t, sm.table(parent)).select(F.col(rel.parent_column).alias(link), *dimensions).dropDuplicates()
 
 
 def cross_table_metrics(t: FleetTables, names: Sequence[str], by: Sequence = (), where: str | None = None) -> DataFrame:
@@ -180,24 +188,32 @@ def _metric_type(m: sm.Metric) -> str:
     return "bigint" if m.function in ("count", "count_distinct") else "double"
 
 
-def fact_rows(t: FleetTables, table_name: str, dimensions: Sequence[str], where: str | None = None) -> DataFrame:
-    """Unaggregated facts of a table with its own and parent dimensions, under model names."""
+def fact_rows(
+    t: FleetTables, table_name: str, dimensions: Sequence[str], where: str | None = None, facts: Sequence[str] | None = None
+) -> DataFrame:
+    """Unaggregated facts of a table with its own and parent dimensions, under model names.
+
+    ``facts`` picks some of the table's facts (default: all). A dimension that already
+    identifies the rows, such as the pump, is not repeated.
+    """
     home = sm.table(table_name)
     parents = sm.parents_of(home.name)
-    dims = [sm.dimension(d) for d in dimensions]
+    dims = [d for d in map(sm.dimension, dimensions) if d.name not in home.identity]
+    known = {f.name: f for f in sm.FACTS if f.table == home.name and f.name != "pump_key"}
+    if unknown := set(facts or ()) - set(known):
+        raise ValueError(f"{home.name!r} has no facts {sorted(unknown)}")
     view = _named_view(t, home)
     for p in dict.fromkeys(d.table for d in dims if d.table != home.name):
         if p not in parents:
             raise ValueError(f"{home.name!r} has no parent {p!r}")
-        rel = parents[p]
-        wanted = [d.name for d in dims if d.table == p]
-        mapping = _named_view(t, sm.table(p)).select(F.col(rel.parent_column).alias(rel.child_column), *wanted).dropDuplicates()
-        view = view.join(mapping, rel.child_column, "left")
+        link = f"__link_{parents[p].child_column}"
+        values = _parent_values(t, parents[p], p, link, [d.name for d in dims if d.table == p])
+        view = view.join(values, F.col(parents[p].child_column) == F.col(link), "left").drop(link)
     if where:
         view = view.where(F.expr(where))
-    facts = [f for f in sm.FACTS if f.table == home.name and f.name != "pump_key"]
+    chosen = [known[name] for name in facts] if facts else list(known.values())
     return view.select(
         *home.identity,
         *[d.name for d in dims],
-        *[F.col(f.name).cast("int") if f.column is None else F.col(f.name) for f in facts],
+        *[F.col(f.name).cast("int") if f.column is None else F.col(f.name) for f in chosen],
     )

@@ -14,7 +14,9 @@ EPOCH = "1970-01-01 00:00:00"
 
 def _key_part(c: str) -> Column:
     if c == "timestamp":
-        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        # Formatting functions would move zone-less times that a time zone skips.
+        text = F.col(c).cast("string")
+        return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
     return F.col(c).cast("string")
 
 

@@ -20,14 +20,8 @@ from fleetlens.operators.risk import failure_risk_score_expr
 
 
 def maintenance_reports(report_files: DataFrame) -> DataFrame:
-    """One report per distinct path, with pump and incident ids taken from the path only.
-
-    The de-duplicating shuffle is hash-partitioned by path into one partition per core of
-    the cluster: parsing report text is CPU-bound, and letting adaptive execution merge a
-    small corpus into a single partition would run all of it in one task.
-    """
-    cores = report_files.sparkSession.sparkContext.defaultParallelism
-    return report_files.repartition(cores, "path").dropDuplicates(["path"]).select(
+    """One report per distinct path, with pump and incident ids taken from the path only."""
+    return report_files.dropDuplicates(["path"]).select(
         F.col("path").alias("file_name"),
         F.coalesce(F.col("content"), F.lit("")).alias("content"),
         path_pump_id("path").alias("pump_id"),
@@ -306,7 +300,7 @@ def maintenance_priorities(
         "file_name",
         text.first_date(text.labelled_value(F.col("content"), "Service Date")).alias("service_date"),
         text.first_date(text.labelled_value(F.col("content"), "Next Scheduled Maintenance")).alias("next_service_date"),
-        F.element_at(recommendations, 1)["body"].alias("recommendations"),
+        F.try_element_at(recommendations, F.lit(1))["body"].alias("recommendations"),
     )
     latest = (
         parsed.where(F.col("service_date") <= day)

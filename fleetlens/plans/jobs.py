@@ -16,6 +16,7 @@ from fleetlens.operators import analyses, events, forecast, health, metrics, qua
 from fleetlens.plans import views
 from fleetlens.session import new_run_folder
 from fleetlens.sources import files, loader
+from fleetlens.streaming.batches import table_files
 from fleetlens.streaming import fault_exports as fault_export_stream
 from fleetlens.streaming import pump_health, search_index, telemetry_ingest, vibration_alerts
 from fleetlens.tables import read_fleet_tables, read_table
@@ -432,14 +433,16 @@ def publish_health_views(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
 def ingest_fault_exports(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Load landed export lines once each into typed fault rows (quarantine kept aside)."""
     store = _target(spark, "fault_exports", store)
-    fault_export_stream.ingest_fault_exports(spark, source_dir, store, pattern="fault_export_lines.parquet")
+    source, pattern = table_files(spark, source_dir, "fault_export_lines")
+    fault_export_stream.ingest_fault_exports(spark, source, store, pattern=pattern)
     return fault_export_stream.read_typed_exports(spark, store).drop("file_modified")
 
 
 def upsert_fault_history(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Merge the typed export rows into the stored fault history, newest version per id."""
     store = _target(spark, "fault_history_merge", store)
-    fault_export_stream.ingest_fault_exports(spark, source_dir, f"{store}/exports", pattern="fault_export_lines.parquet")
+    source, pattern = table_files(spark, source_dir, "fault_export_lines")
+    fault_export_stream.ingest_fault_exports(spark, source, f"{store}/exports", pattern=pattern)
     table = f"{store}/fault_history"
     fault_export_stream.update_fault_history_table(
         spark,
@@ -453,24 +456,20 @@ def upsert_fault_history(spark: SparkSession, source_dir: str, store: str | None
 def stream_telemetry_ingest(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Ingest readings as a stream into a date-partitioned table without repeats."""
     store = _target(spark, "telemetry_ingest", store)
-    telemetry_ingest.ingest_telemetry_stream(
-        spark, source_dir, f"{store}/table", f"{store}/checkpoint", pattern="pump_telemetry.parquet"
-    )
+    source, pattern = table_files(spark, source_dir, "pump_telemetry")
+    telemetry_ingest.ingest_telemetry_stream(spark, source, f"{store}/table", f"{store}/checkpoint", pattern=pattern)
     return telemetry_ingest.read_ingested(spark, f"{store}/table")
 
 
 def stream_pump_health(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
     """Maintain the health summary from streams of readings, incidents and faults."""
     store = _target(spark, "pump_health_stream", store)
+    (telemetry, t), (incidents, i), (faults, f) = (
+        table_files(spark, source_dir, table) for table in ("pump_telemetry", "incident_log", "fault_history")
+    )
+    patterns = {"telemetry": t, "incidents": i, "faults": f}
     pump_health.stream_pump_health(
-        spark,
-        source_dir,
-        source_dir,
-        source_dir,
-        read_table(spark, source_dir, "asset_master"),
-        store,
-        as_of,
-        {"telemetry": "pump_telemetry.parquet", "incidents": "incident_log.parquet", "faults": "fault_history.parquet"},
+        spark, telemetry, incidents, faults, read_table(spark, source_dir, "asset_master"), store, as_of, patterns
     )
     return pump_health.read_health(spark, store)
 
@@ -478,7 +477,8 @@ def stream_pump_health(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
 def stream_vibration_alerts(spark: SparkSession, source_dir: str, limit: float = 5.5, store: str | None = None) -> DataFrame:
     """Alerts for pump-hours whose average vibration exceeds the limit."""
     store = _target(spark, "vibration_alerts", store)
-    vibration_alerts.stream_vibration_alerts(spark, source_dir, store, limit, pattern="pump_telemetry.parquet")
+    source, pattern = table_files(spark, source_dir, "pump_telemetry")
+    vibration_alerts.stream_vibration_alerts(spark, source, store, limit, pattern=pattern)
     return vibration_alerts.read_alerts(spark, store)
 
 
@@ -494,5 +494,13 @@ def build_report_search_index(spark: SparkSession, source_dir: str, store: str |
 def refresh_report_search_index(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Add newly landed reports to the stored index; returns the stored postings."""
     store = _target(spark, "search_index_refresh", store)
-    search_index.refresh_report_search_index(spark, source_dir, store, pattern="report_files.parquet")
+    source, pattern = table_files(spark, source_dir, "report_files")
+    search_index.refresh_report_search_index(spark, source, store, pattern=pattern)
     return search_index.read_index(spark, store).postings
+
+
+def saved_query_results(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run each saved query over the registered views and count the rows of its result."""
+    t = read_fleet_tables(spark, source_dir)
+    views.register_views(spark, t, read_table(spark, source_dir, "report_files"), as_of)
+    return views.saved_query_results(spark)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import health, risk
+from fleetlens.operators import analyses, health, risk
 from fleetlens.operators.reports import maintenance_reports
 from fleetlens.tables import FleetTables
 
 
 def register_views(spark: SparkSession, t: FleetTables, report_files: DataFrame, as_of=None) -> None:
-    """Register the six tables and the four analytical views as temporary views.
+    """Register the six tables, the four analytical views and the saved queries' results as temporary views.
 
     View names are case-insensitive in Spark SQL, so ``PUMP_HEALTH_SUMMARY`` and
     ``pump_health_summary`` are the same view.
@@ -33,35 +34,26 @@ def register_views(spark: SparkSession, t: FleetTables, report_files: DataFrame,
     health.recent_telemetry(t.telemetry, t.assets).createOrReplaceTempView("RECENT_TELEMETRY")
     risk.high_risk_pumps(summary).createOrReplaceTempView("HIGH_RISK_PUMPS")
     risk.failure_risk_prediction(summary).createOrReplaceTempView("FAILURE_RISK_PREDICTION")
+    results = {
+        "high_risk_by_vibration": risk.high_risk_by_vibration(summary),
+        "ranked_failure_risk": risk.ranked_failure_risk(summary),
+        "recent_critical_incidents": analyses.recent_critical_incidents(t.incidents, t.assets),
+        "pumps_needing_attention": risk.pumps_needing_attention(summary),
+        "vibration_trends": health.vibration_trends(t.telemetry),
+        "fault_analysis_by_component": analyses.fault_analysis_by_component(t.faults, t.fault_codes),
+    }
+    for name, df in results.items():
+        df.createOrReplaceTempView(name)
 
 
-# Saved queries over the registered views, by name.
+# Saved queries by name. Each reads the registered result of its operator.
 SAMPLE_QUERIES = (
-    ("High Risk Pumps", "SELECT * FROM HIGH_RISK_PUMPS ORDER BY AVG_VIBRATION DESC"),
-    (
-        "Failure Risk Predictions",
-        "SELECT * FROM FAILURE_RISK_PREDICTION WHERE RISK_CATEGORY IN ('HIGH', 'MEDIUM') ORDER BY FAILURE_RISK_SCORE DESC",
-    ),
-    (
-        "Recent Critical Incidents",
-        "SELECT i.*, a.MODEL, a.SERVICE_AGE_DAYS FROM INCIDENT_LOG i JOIN ASSET_MASTER a ON i.PUMP_ID = a.PUMP_ID "
-        "WHERE i.PATIENT_IMPACT IN ('HIGH', 'CRITICAL') ORDER BY i.DATE DESC",
-    ),
-    (
-        "Pumps Needing Attention",
-        "SELECT PUMP_ID, MODEL, SERVICE_AGE_DAYS, WARRANTY_DAYS_REMAINING, TOTAL_INCIDENTS FROM PUMP_HEALTH_SUMMARY "
-        "WHERE SERVICE_AGE_DAYS > 1200 OR TOTAL_INCIDENTS >= 2 OR WARRANTY_DAYS_REMAINING < 0",
-    ),
-    (
-        "Vibration Trends",
-        "SELECT PUMP_ID, make_timestamp_ntz(year(TIMESTAMP), month(TIMESTAMP), day(TIMESTAMP), hour(TIMESTAMP), 0, 0) AS HOUR, "
-        "AVG(PUMP_VIBRATION_RMS) AS AVG_VIBRATION FROM PUMP_TELEMETRY GROUP BY 1, 2 ORDER BY PUMP_ID, HOUR",
-    ),
-    (
-        "Fault Analysis by Component",
-        "SELECT fc.COMPONENT_IMPACT, COUNT(*) AS FAULT_COUNT FROM FAULT_HISTORY fh JOIN FAULT_CODES fc "
-        "ON fh.FAULT_CODE = fc.FAULT_CODE GROUP BY fc.COMPONENT_IMPACT ORDER BY FAULT_COUNT DESC",
-    ),
+    ("High Risk Pumps", "SELECT * FROM high_risk_by_vibration"),
+    ("Failure Risk Predictions", "SELECT * FROM ranked_failure_risk"),
+    ("Recent Critical Incidents", "SELECT * FROM recent_critical_incidents"),
+    ("Pumps Needing Attention", "SELECT * FROM pumps_needing_attention"),
+    ("Vibration Trends", "SELECT * FROM vibration_trends"),
+    ("Fault Analysis by Component", "SELECT * FROM fault_analysis_by_component"),
 )
 
 
@@ -70,6 +62,15 @@ def sample_queries(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(SAMPLE_QUERIES), "query_name string, query_sql string")
 
 
+def saved_query_results(spark: SparkSession) -> DataFrame:
+    """Rows of each saved query's result: query_name, row_count. The results stay readable as views."""
+    counts = [
+        spark.sql(text).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("query_name"), "row_count")
+        for name, text in SAMPLE_QUERIES
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def publish_health_snapshot(
     health_rows: DataFrame, target: str, as_of: str | dt.date | Column | None = None
 ) -> DataFrame:
@@ -86,23 +87,23 @@ def publish_health_snapshot(
         .partitionBy("snapshot_date")
         .parquet(target)
     )
-    stored = health_rows.sparkSession.read.parquet(target)
+    stored = health_rows.sparkSession.read.schema(snapshot.schema).parquet(target)
     return stored.where(F.col("snapshot_date") == day).select("snapshot_date", *health.HEALTH_COLUMNS)
 
 
 def write_daily_rollup(rollup: DataFrame, target: str) -> DataFrame:
     """Write the daily rollup partitioned by reading_date, replacing only the dates present.
 
-    Rows are clustered by date first so each date partition is written as one file.
+    Rows are clustered by date first, and a large date is split among several tasks.
     """
     (
-        rollup.repartition("reading_date")
+        rollup.hint("rebalance", "reading_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("reading_date")
         .parquet(target)
     )
-    stored = rollup.sparkSession.read.parquet(target)
+    stored = rollup.sparkSession.read.schema(rollup.schema).parquet(target)
     return stored.select(
         "pump_id",
         "reading_date",

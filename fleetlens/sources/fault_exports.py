@@ -15,9 +15,10 @@ from fleetlens import schemas
 from fleetlens.functions.columns import let
 from fleetlens.sources.files import NULL_TOKENS
 
-# One field: optional leading comma, then a quoted field (with optional surrounding spaces)
-# or a run of characters that are not commas, where a backslash may escape a comma.
-FIELD_PATTERN = r'(?:^|,)( *"(?:[^"]|"")*" *|(?:\\,|[^,])*)'
+# One field of a line that has a comma put in front: a quoted field (with optional
+# surrounding spaces) or a run of other characters, where a backslash may escape a comma.
+# Possessive repeats keep the matching of long fields from recursing.
+FIELD_PATTERN = r',( *"[^"]*+(?:""[^"]*+)*+" *|[^,\\]*+(?:\\,?[^,\\]*+)*+)'
 
 
 def _clean(raw: Column) -> Column:
@@ -53,7 +54,7 @@ def parse_csv_lines(
         "file_name", "line_number", "line", *keep, F.regexp_replace("line", "\r$", "").alias("text")
     ).where((F.col("line_number") > 1) & (F.col("text") != ""))
     fields = let(
-        F.regexp_extract_all(F.col("text"), F.lit(FIELD_PATTERN), 1),
+        F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(FIELD_PATTERN), 1),
         lambda raw: F.transform(F.slice(raw, 1, len(schema.fields)), _clean),
     )
     raw = body.select(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
+from pyspark.sql.streaming import StreamingQuery
 
 
 def file_stream(
@@ -35,13 +36,24 @@ def file_stream(
     return reader.parquet(path)
 
 
+def table_files(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
+    """Where the files of a stored table lie, as a folder and a file-name glob for ``file_stream``.
+
+    ``<folder>/<table>.parquet`` may be one file or, as Spark writes tables, a folder of part files.
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stored = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jvm_path)
+    return (path, None) if stored.isDirectory() else (folder, f"{table}.parquet")
+
+
 def run_batches(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],
     checkpoint: str,
     processing_time: str | None = None,
-) -> None:
-    """Run ``process`` on each micro-batch.
+) -> StreamingQuery:
+    """Run ``process`` on each micro-batch; returns the query, to watch or stop it.
 
     Without ``processing_time`` the query consumes what is available and stops
     (``availableNow``); schedule it as often as the freshness target needs. With it the
@@ -49,9 +61,10 @@ def run_batches(
     """
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if processing_time:
-        writer.trigger(processingTime=processing_time).start()
-        return
-    writer.trigger(availableNow=True).start().awaitTermination()
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -69,16 +82,16 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """The Parquet table at ``path``, or None if nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty one with ``schema`` if nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    stored = read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:

@@ -1,9 +1,8 @@
 """Load landed fault-export files exactly once, and merge them into the fault history.
 
-The ingest consumes export lines as a stream. A manifest (partitioned by ``batch_id``)
-records every file taken, so a file is loaded once even when a rerun starts from a fresh
-checkpoint; typed rows, quarantined lines and the manifest entries of a batch are all
-written as that batch's partition, so a replayed batch replaces them.
+The ingest consumes export lines as a stream and appends the lines that are not stored yet,
+going by file name and line number. So a line is loaded once, whether its file arrives in
+several batches, a batch is replayed after a failure or a rerun starts from a fresh checkpoint.
 """
 
 from __future__ import annotations
@@ -14,9 +13,8 @@ from pyspark.sql import types as T
 
 from fleetlens import schemas
 from fleetlens.sources.fault_exports import parse_export_lines
-from fleetlens.streaming.batches import file_stream, read_batches, read_or_empty, run_batches, write_batch
+from fleetlens.streaming.batches import file_stream, read_or_empty, run_batches
 
-MANIFEST = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("file_modified", T.TimestampNTZType())])
 TYPED = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -38,27 +36,26 @@ def ingest_fault_exports(
     spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None, pattern: str | None = None
 ) -> None:
     """Consume export lines under ``source`` into ``<store>/rows`` and ``<store>/quarantine``."""
-    rows_path, quarantine_path, manifest_path = f"{store}/rows", f"{store}/quarantine", f"{store}/manifest"
+    rows_path, quarantine_path = f"{store}/rows", f"{store}/quarantine"
+    line = ["file_name", "line_number"]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, manifest_path, MANIFEST, before=batch_id).select("file_name")
-        new_lines = batch.join(seen, "file_name", "left_anti").dropDuplicates(["file_name", "line_number"])
+        stored = [read_typed_exports(spark, store).select(line), read_quarantine(spark, store).select(line)]
+        new_lines = batch.dropDuplicates(line).join(stored[0].unionByName(stored[1]), line, "left_anti")
         typed, quarantined = parse_export_lines(new_lines)
-        write_batch(typed, rows_path, batch_id)
-        write_batch(quarantined, quarantine_path, batch_id)
-        files = new_lines.groupBy("file_name").agg(F.max("file_modified").alias("file_modified"))
-        write_batch(files, manifest_path, batch_id)
+        typed.select(*TYPED.fieldNames()).write.mode("append").parquet(rows_path)
+        quarantined.select(*QUARANTINE.fieldNames()).write.mode("append").parquet(quarantine_path)
 
     stream = file_stream(spark, source, schemas.FAULT_EXPORT_LINES, max_files_per_trigger, pattern)
     run_batches(stream, load, f"{store}/checkpoint")
 
 
 def read_typed_exports(spark: SparkSession, store: str) -> DataFrame:
-    return read_batches(spark, f"{store}/rows", TYPED).select(*TYPED.fieldNames())
+    return read_or_empty(spark, f"{store}/rows", TYPED)
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
-    return read_batches(spark, f"{store}/quarantine", QUARANTINE).select(*QUARANTINE.fieldNames())
+    return read_or_empty(spark, f"{store}/quarantine", QUARANTINE)
 
 
 FAULT_COLUMNS = ("fault_history_id", "pump_id", "fault_code", "fault_date", "reset_method")
@@ -73,26 +70,28 @@ MERGED = T.StructType(
 )
 
 
-def merge_fault_history(history: DataFrame, typed_exports: DataFrame) -> DataFrame:
+def merge_fault_history(history: DataFrame, typed_exports: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Newest version of every fault id: the export row of the latest file wins, else history.
 
     Versions are ordered by (source rank, file_modified, file_name, line_number), so the
     winner is one ``max`` per id, which is associative: merging files one at a time or all
-    at once, or merging the same files again, gives the same table. ``history`` may carry
-    the provenance columns of an earlier merge.
+    at once, or merging the same files again, gives the same table. ``stored`` is the result
+    of an earlier merge, with its provenance columns.
     """
-    if "source_rank" not in history.columns:
-        history = history.select(
-            *FAULT_COLUMNS,
-            F.lit(0).alias("source_rank"),
-            F.lit(None).cast("timestamp_ntz").alias("file_modified"),
-            F.lit(None).cast("string").alias("file_name"),
-            F.lit(None).cast("int").alias("line_number"),
-        )
+    versions = history.select(
+        *FAULT_COLUMNS,
+        F.lit(0).alias("source_rank"),
+        F.lit(None).cast("timestamp_ntz").alias("file_modified"),
+        F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("int").alias("line_number"),
+    )
     exports = typed_exports.select(
         *FAULT_COLUMNS, F.lit(1).alias("source_rank"), "file_modified", "file_name", "line_number"
     )
-    versions = history.select(*MERGED.fieldNames()).unionByName(exports).where(F.col("fault_history_id").isNotNull())
+    versions = versions.unionByName(exports)
+    if stored is not None:
+        versions = versions.unionByName(stored.select(*MERGED.fieldNames()))
+    versions = versions.where(F.col("fault_history_id").isNotNull())
     order = ("source_rank", "file_modified", "file_name", "line_number", *FAULT_COLUMNS[1:])
     winner = versions.groupBy("fault_history_id").agg(F.max(F.struct(*order)).alias("w"))
     return winner.select("fault_history_id", *[F.col(f"w.{c}").alias(c) for c in (*FAULT_COLUMNS[1:], *order[:4])]).select(
@@ -100,17 +99,27 @@ def merge_fault_history(history: DataFrame, typed_exports: DataFrame) -> DataFra
     )
 
 
+VERSIONED = T.StructType([*MERGED.fields, T.StructField("version", T.IntegerType())])
+
+
+def _latest(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
+    """The newest version of the stored history and its number (0 if there is none)."""
+    stored = read_or_empty(spark, table, VERSIONED)
+    version = stored.agg(F.max("version")).scalar()
+    number = spark.range(1).select(F.coalesce(version, F.lit(0))).first()[0]
+    return stored.where(F.col("version") == number), number
+
+
 def update_fault_history_table(spark: SparkSession, table: str, history: DataFrame, typed_exports: DataFrame) -> None:
-    """Merge new export rows into the stored fault history at ``table`` (created from ``history``).
+    """Merge the history and new export rows into the stored table at ``table``.
 
-    The merged rows are checkpointed to the shared checkpoint folder first, which cuts the
-    lineage back to ``table`` so it can be overwritten in place.
+    The result is written as a new version beside the one it was made from, so readers always
+    find a whole table and a failed run loses nothing. Earlier versions are left in place.
     """
-    stored = read_or_empty(spark, table, MERGED)
-    base = stored if not stored.isEmpty() else history
-    merged = merge_fault_history(base, typed_exports).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table)
+    stored, number = _latest(spark, table)
+    merged = merge_fault_history(history, typed_exports, stored)
+    merged.withColumn("version", F.lit(number + 1)).write.mode("append").partitionBy("version").parquet(table)
 
 
 def read_fault_history(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*FAULT_COLUMNS)
+    return _latest(spark, table)[0].select(*FAULT_COLUMNS)

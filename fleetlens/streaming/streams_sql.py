@@ -48,7 +48,7 @@ TYPED_EXPORT_ROWS_SQL = (
 WITH l AS (SELECT DISTINCT file_name, line_number, line, file_modified, regexp_replace(line, '\\r$', '') AS text
            FROM fault_export_lines),
 f AS (SELECT file_name, line_number, line, file_modified,
-        regexp_extract_all(text, '(?:^|,)( *"(?:[^"]|"")*" *|(?:\\\\,|[^,])*)', 1) AS fields
+        regexp_extract_all(',' || text, ',( *"(?:[^"]|"")*" *|(?:\\\\,|[^,])*)', 1) AS fields
       FROM l WHERE line_number > 1 AND text <> ''),
 v AS (SELECT file_name, line_number, file_modified, """
     + _field(1)

@@ -5,15 +5,16 @@ equals NaN); of several copies the one received first is kept, whatever the late
 The table is append-only. Each micro-batch keeps the first copy of each identity in the
 batch, reads back only the identity columns of stored rows in the dates and time ranges
 it touches (literal filters, so Parquet skips other partitions and row groups), drops
-identities already stored, and appends the rest. Because the stream arrives in
-received_at order, a stored copy is always the earliest. An append commits as a whole,
+identities already stored with the same or an earlier arrival, and appends the rest. A copy
+that arrived earlier but came in a later batch is appended too, and reading the table keeps
+the earliest, so the result does not depend on how the stream is cut. An append commits as a whole,
 and a replayed batch finds its own earlier rows in the duplicate check, so stops and
 restarts neither lose nor repeat readings; existing data is never rewritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,10 +33,6 @@ def first_copies(readings: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many dates a batch's duplicate check filters each date by its own time range.
-PRECISE_DATES = 32
-
-
 def _stored_near(spark: SparkSession, target: str, fresh: DataFrame) -> DataFrame | None:
     """Identity columns of stored rows in the batch's dates and time ranges (None if none stored)."""
     stored = read_if_exists(spark, target, INGESTED)
@@ -46,24 +43,8 @@ def _stored_near(spark: SparkSession, target: str, fresh: DataFrame) -> DataFram
     if not ranges:
         return None
     near = F.col("reading_date").isin([r.reading_date for r in ranges])
-    if len(ranges) <= PRECISE_DATES:
-        near = near & _any_of(
-            [
-                (F.col("reading_date") == F.lit(r.reading_date)) & F.col("timestamp").between(F.lit(r.lo), F.lit(r.hi))
-                for r in ranges
-            ]
-        )
-    else:
-        near = near & F.col("timestamp").between(F.lit(min(r.lo for r in ranges)), F.lit(max(r.hi for r in ranges)))
-    return stored.where(near).select(*IDENTITY)
-
-
-def _any_of(conditions: list[Column]) -> Column:
-    """OR of the conditions as a balanced tree, so many dates do not nest deeply."""
-    if len(conditions) == 1:
-        return conditions[0]
-    middle = len(conditions) // 2
-    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
+    near = near & F.col("timestamp").between(F.lit(min(r.lo for r in ranges)), F.lit(max(r.hi for r in ranges)))
+    return stored.where(near).select(*IDENTITY, "received_at")
 
 
 def ingest_telemetry_stream(
@@ -82,9 +63,10 @@ def ingest_telemetry_stream(
         stored = _stored_near(spark, target, fresh)
         new = fresh
         if stored is not None:
-            new = fresh.join(stored, [fresh[c].eqNullSafe(stored[c]) for c in IDENTITY], "left_anti")
+            same = [fresh[c].eqNullSafe(stored[c]) for c in IDENTITY]
+            new = fresh.join(stored, [*same, stored["received_at"] <= fresh["received_at"]], "left_anti")
         new = new.select(*INGESTED.fieldNames())
-        new.repartition("reading_date").write.mode("append").partitionBy("reading_date").parquet(target)
+        new.hint("rebalance", "reading_date").write.mode("append").partitionBy("reading_date").parquet(target)
         fresh.unpersist()
 
     stream = file_stream(spark, source, schemas.PUMP_TELEMETRY, max_files_per_trigger, pattern)
@@ -92,14 +74,14 @@ def ingest_telemetry_stream(
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(INGESTED).parquet(target).select(*INGESTED.fieldNames())
+    return first_copies(spark.read.schema(INGESTED).parquet(target)).select(*INGESTED.fieldNames())
 
 
 def compact_ingested(spark: SparkSession, target: str, dates: list) -> None:
-    """Rewrite the given reading-date partitions of ``target`` as one file per date.
+    """Rewrite the given reading-date partitions of ``target`` as few files each.
 
-    Frequent micro-batches leave several small files per date; this folds them without
-    changing a row. The rows are staged under the shared checkpoint folder first, so the
+    Frequent micro-batches leave several small files per date; this folds them into files of
+    the advisory partition size, so that a large date is still written by several tasks. The rows are staged under the shared checkpoint folder first, so the
     partitions are never read while they are being replaced. Run it on dates that no
     longer receive late readings.
     """
@@ -108,7 +90,7 @@ def compact_ingested(spark: SparkSession, target: str, dates: list) -> None:
     rows = read_ingested(spark, target).where(F.col("reading_date").isin(list(dates)))
     staged = materialize(rows)
     (
-        staged.repartition("reading_date")
+        staged.hint("rebalance", "reading_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("reading_date")
