@@ -94,11 +94,11 @@ def _page(uri: str | None) -> int | None:
 def read_record(data: bytes | memoryview, offset: int = 0) -> Record:
     """The record that starts at ``offset``."""
     view = memoryview(data)
-    size, head = 1024, b""
-    while (end := head.find(b"\r\n\r\n")) < 0:
-        if offset + size // 2 > len(view):
+    size = 1024
+    while (end := (head := bytes(view[offset : offset + size])).find(b"\r\n\r\n")) < 0:
+        if offset + size >= len(view):
             raise ValueError("a record without end of headers")
-        head, size = bytes(view[offset : offset + size]), size * 2
+        size *= 2
     version, *lines = head[:end].decode().split("\r\n")
     if not version.startswith("WARC/"):
         raise ValueError(f"no record at {offset}")
