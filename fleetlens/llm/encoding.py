@@ -11,7 +11,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words a process remembers (about 150 bytes each); the table starts anew when it is full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: A space between white space and no further letter is split differently inside a run.
 _INSIDE_RUN = re.compile(r"\s (?!\S)")
 
@@ -51,20 +51,24 @@ class WordEncoder(dict):
             self.clear()
             self._pieces.clear()
         if word.isascii() and word.isalpha():  # never cut further
-            ids = self._piece(_SPACE_CODE + word)
+            ids = self._merge(_SPACE_CODE + word)
         else:
-            pieces = _PIECE.findall(" " + word)
-            ids = b"".join([self._piece(p.encode().decode("latin-1").translate(_BYTE_CODES)) for p in pieces])
+            ids = b"".join(map(self._piece, _PIECE.findall(" " + word)))
         self[word] = ids
         return ids
 
     def _piece(self, piece: str) -> bytes:
-        """Ids of what the tokenizer cuts a text into, in its own alphabet for bytes."""
+        """Ids of one of the pieces that a text is cut into; plain words share the table of words."""
+        if piece[0] == " " and piece.isascii() and piece[1:].isalpha():
+            return self[piece[1:]]
         ids = self._pieces.get(piece)
         if ids is None:
-            ids = self._pieces[piece] = _pack([token.id for token in self._model.tokenize(piece)])
+            ids = self._pieces[piece] = self._merge(piece.encode().decode("latin-1").translate(_BYTE_CODES))
         return ids
 
+    def _merge(self, piece: str) -> bytes:
+        return _pack([token.id for token in self._model.tokenize(piece)])
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; null is empty."""
         if not text:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
-from fleetlens.llm.textbytes import IS_SPACE, RangeHasher, text_buffer
+from fleetlens.llm.textbytes import IS_SPACE, RangeHasher, slices, text_buffer
 from fleetlens.session import materialize
 
 #: Documents scoring below this are rejected.
@@ -60,7 +60,8 @@ def document_statistics(column: pa.Array) -> np.ndarray:
 
 @F.arrow_udf(ArrayType(FloatType()))
 def text_statistics(text: pa.Array) -> pa.Array:
-    rows = document_statistics(text)
+    parts = slices(pa.RecordBatch.from_arrays([text], ["text"]), "text")
+    rows = np.concatenate([np.zeros((0, len(STATISTICS)), np.float32), *(document_statistics(part.column("text")) for part in parts)])
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], pa.array(rows.ravel()))
 
 
