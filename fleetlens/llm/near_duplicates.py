@@ -161,6 +161,19 @@ def _early_shingles(sets: DataFrame, marks: fx.Broadcast) -> DataFrame:
     return sets.mapInArrow(early, "id long, n long, own long, order int, shingle long, leads boolean")
 
 
+def _open_places(early: DataFrame, groups: DataFrame) -> DataFrame:
+    """Early shingles that texts of several groups share.
+
+    ``main`` is the group with most texts at a shingle, ``leader`` the text of it with fewest own shingles.
+    """
+    placed = early.where(F.col("order") < ORDERS).join(groups, F.col("id") == F.col("node"), "left")
+    placed = placed.select("id", "n", "own", "order", "shingle", F.coalesce("component", "id").alias("component"))
+    sizes = placed.groupBy("order", "shingle", "component").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("own", "id", "n")).alias("leader"))
+    main = sizes.groupBy("order", "shingle").agg(F.max(F.struct("size", "component", "leader")).alias("main"), F.count(F.lit(1)).alias("n_groups"))
+    main = main.where("n_groups > 1").select("order", "shingle", F.col("main.component").alias("main"), F.col("main.leader").alias("leader"))
+    return placed.join(main, ["order", "shingle"])
+
+
 def near_duplicate_groups(documents: DataFrame, slot_bits: int = SLOT_BITS) -> DataFrame:
     """Connect documents whose sets of five-word shingles have a Jaccard likeness of 0.8 or more.
 
@@ -169,9 +182,9 @@ def near_duplicate_groups(documents: DataFrame, slot_bits: int = SLOT_BITS) -> D
     doc_id counts as the largest one. Rows that repeat a doc_id share its component.
 
     Texts with equal sets are compared once, for all of them. Each text is first compared with
-    a few likely leaders, which settles large groups of near copies by a number of comparisons
-    in proportion to their size. Only texts not yet connected are then paired through shared
-    early shingles, so no link between groups is missed and no group is paired out in full.
+    a few likely leaders, then with the closest leader of another group, which settles large
+    groups of near copies by a number of comparisons in proportion to their size. Only texts not
+    yet connected are then paired through shared early shingles, so no link between groups is missed and no group is paired out in full.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     rows = documents.select(key.alias("id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -190,13 +203,16 @@ def near_duplicate_groups(documents: DataFrame, slot_bits: int = SLOT_BITS) -> D
     links = materialize(_linked(tries, sets))
     groups = connected_components(links)
 
-    placed = early.where(F.col("order") < ORDERS).join(groups, F.col("id") == F.col("node"), "left")
-    placed = placed.select("id", "n", "own", "order", "shingle", F.coalesce("component", "id").alias("component"))
+    # Texts still apart from the main group of a shingle each try the leader they share most with.
+    apart = _open_places(early, groups).where((F.col("component") != F.col("main")) & _can_link("n", "own", "leader.n", "leader.own"))
+    shared = apart.groupBy("id", F.col("leader.id").alias("leader")).agg(F.count(F.lit(1)).alias("size"))
+    closest = shared.groupBy("id").agg(F.max(F.struct("size", "leader")).alias("closest"))
+    tries = closest.select(F.greatest("id", "closest.leader").alias("a"), F.least("id", "closest.leader").alias("b")).distinct()
+    links = materialize(links.unionByName(_linked(tries, sets)))
+    groups = connected_components(links)
+
     # Where one group has most of a shingle's texts, only the others look for partners.
-    sizes = placed.groupBy("order", "shingle", "component").agg(F.count(F.lit(1)).alias("size"))
-    main = sizes.groupBy("order", "shingle").agg(F.max(F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("n_groups"))
-    main = main.where("n_groups > 1").select("order", "shingle", F.col("main.component").alias("main"))
-    open_places = materialize(placed.join(main, ["order", "shingle"]))
+    open_places = materialize(_open_places(early, groups).drop("leader"))
     others = open_places.where("component != main").select("order", "shingle", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("own").alias("x_own"), F.col("component").alias("x_component"))
     once = (F.col("component") == F.col("main")) | (F.col("id") < F.col("x"))
     met = others.join(open_places, ["order", "shingle"]).where((F.col("component") != F.col("x_component")) & _can_link("n", "own", "x_n", "x_own") & once)
