@@ -31,6 +31,8 @@ LEADER_ORDERS = 6
 FREQUENCIES = (2, 8, 32, 128, 512, 2048, 8192)
 #: Slots for the frequency classes (three bits each, 24 MB in all).
 SLOT_BITS = 26
+#: 64-bit words of the sketch that rules out pairs before their whole sets are sent.
+SKETCH_WORDS = 8
 _LAST_ID = np.iinfo(np.int64).max
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -83,11 +85,20 @@ def _rank(shingles: np.ndarray, order: int) -> np.ndarray:
     return mix(shingles ^ mix(np.array([order + 1], np.uint64)))
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether each slot holds an odd number of the shingles, as bits of 64-bit words.
+
+    The sketches of two sets differ in at most as many bits as the sets do in shingles.
+    """
+    slots = (shingles % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=64 * SKETCH_WORDS) & 1 > 0).view(np.int64)
+
+
 def shingle_table(documents: DataFrame, slot_bits: int) -> tuple[DataFrame, fx.Broadcast]:
-    """The set size of every document (id, n, own, signature), with the set itself where a link is possible.
+    """The set size of every document (id, n, own, signature), with the set and its sketch where a link is possible.
 
     ``own`` counts the shingles that no other document has. With too many, none can reach the likeness of a
-    link; ``shingles`` are then null.
+    link; ``shingles`` and ``sketch`` are then null.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,10 +118,12 @@ def shingle_table(documents: DataFrame, slot_bits: int) -> tuple[DataFrame, fx.B
                 signature = mix(sums[starts[1:]] - sums[starts[:-1]] + n.astype(np.uint64))
                 possible = (100 * shared >= LIKENESS * n) & (n > 0)
                 content = [shingles[a:b].tobytes() if keep else None for a, b, keep in zip(starts[:-1], starts[1:], possible)]
-                columns = [part.column("id"), pa.array(n, pa.int64()), pa.array(n - shared, pa.int64()), pa.array(signature.view(np.int64)), pa.array(content, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "own", "signature", "shingles"])
+                sketches = [parity_sketch(shingles[a:b]) if keep else None for a, b, keep in zip(starts[:-1], starts[1:], possible)]
+                columns = [part.column("id"), pa.array(n, pa.int64()), pa.array(n - shared, pa.int64()), pa.array(signature.view(np.int64))]
+                columns += [pa.array(content, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "own", "signature", "shingles", "sketch"])
 
-    return materialize(documents.mapInArrow(sets, "id long, n long, own long, signature long, shingles binary")), marks
+    return materialize(documents.mapInArrow(sets, "id long, n long, own long, signature long, shingles binary, sketch array<long>")), marks
 
 
 def _can_link(n: str, own: str, other_n: str, other_own: str) -> Column:
@@ -132,6 +145,10 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 links.append(100 * common >= LIKENESS * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("n").alias(f"{end}_n"), F.col("sketch").alias(f"{end}_sketch")), end)
+    differ = sum(F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_WORDS))
+    pairs = pairs.where((100 + LIKENESS) * differ <= (100 - LIKENESS) * (F.col("a_n") + F.col("b_n"))).select("a", "b")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
@@ -191,7 +208,7 @@ def near_duplicate_groups(documents: DataFrame, slot_bits: int = SLOT_BITS) -> D
     table, marks = shingle_table(rows, slot_bits)
     possible = table.where("shingles is not null")
     classes = materialize(possible.groupBy("signature", "n").agg(F.min("id").alias("first")))
-    sets = possible.join(classes, ["signature", "n"]).where("id = first").dropDuplicates(["signature", "n"]).select("id", "n", "own", "shingles")
+    sets = possible.join(classes, ["signature", "n"]).where("id = first").dropDuplicates(["signature", "n"]).select("id", "n", "own", "shingles", "sketch")
     sets = materialize(sets)
     early = materialize(_early_shingles(sets, marks))
 

@@ -170,6 +170,15 @@ def test_near_duplicates(spark, documents, nothing, odd_rows):
     assert near_duplicates.near_duplicate_groups(odd_rows).count() == 7
 
 
+def test_sketches_differ_no_more_than_their_sets():
+    generator = np.random.default_rng(3)
+    pool = generator.integers(0, 2**64, 4000, dtype=np.uint64)
+    for size in (0, 1, 20, 300, 4000):
+        x, y = (np.unique(generator.choice(pool, size)) for _ in range(2))
+        differ = sum(int(a ^ b).bit_count() for a, b in zip(*(near_duplicates.parity_sketch(z).view(np.uint64) for z in (x, y))))
+        assert differ <= len(np.setxor1d(x, y))
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(41)} | {(90, 90), (91, 90)}
