@@ -164,7 +164,8 @@ def exchange(
 
     answers = blocks.groupBy("owner").applyInArrow(merge, "owner int, bits binary")
     planes = np.zeros((n_planes, (1 << slot_bits) // 8), np.uint8)
-    for row in answers.toLocalIterator():
+    # One job for all owners; the answers together are no larger than the bitmaps.
+    for row in answers.collect():
         at = row.owner * owner_bytes
         planes[:, at : at + owner_bytes] = np.frombuffer(row.bits, np.uint8).reshape(n_planes, owner_bytes)
     return blocks.sparkSession.sparkContext.broadcast(SlotMarks(planes, slot_bits))
