@@ -67,13 +67,13 @@ def _seen_before(key: np.ndarray, ids: np.ndarray, digest: np.ndarray, start: np
     return later
 
 
-def _settle(key: np.ndarray, ids: np.ndarray, digest: np.ndarray, start: np.ndarray, length: np.ndarray, mixed: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _settle(key: np.ndarray, ids: np.ndarray, digest: np.ndarray, start: np.ndarray, length: np.ndarray, content: pa.Array) -> Iterator[pa.RecordBatch]:
     """Rows of ``_PLACES`` for the first place of each key here; later ones are known to be repeated and merged."""
-    names = ["key", "id", "digest", "start", "length", "mixed", "settled"]
+    names = ["key", "id", "digest", "start", "length", "content", "settled"]
     later = _seen_before(key, ids, digest, start)
     # Rows stay in the order of the text: neighbours differ little and compress well.
-    columns = [key.view(np.int64), ids, digest, start.astype(np.int32), length.astype(np.int32), mixed, later]
-    yield pa.RecordBatch.from_arrays([pa.array(c[~later]) for c in columns], names)
+    columns = [key.view(np.int64), ids, digest, start.astype(np.int32), length.astype(np.int32), content, later]
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names).filter(pa.array(~later))
     ids, digest, start, length = (c[later] for c in (ids, digest, start, length))
     if not len(ids):
         return
@@ -85,11 +85,11 @@ def _settle(key: np.ndarray, ids: np.ndarray, digest: np.ndarray, start: np.ndar
     head = np.flatnonzero(np.append(True, (start + shift)[1:] > reach[:-1]))
     merged = reach[np.append(head[1:], len(ids)) - 1] - shift[head] - start[head]
     spread = (ids[head] * 31 + start[head]).astype(np.int64)
-    columns = [spread, ids[head], digest[head], start[head].astype(np.int32), merged.astype(np.int32), np.zeros(len(head), bool), np.ones(len(head), bool)]
+    columns = [spread, ids[head], digest[head], start[head].astype(np.int32), merged.astype(np.int32), pa.nulls(len(head), pa.binary()), np.ones(len(head), bool)]
     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
-_PLACES = "key long, id long, digest int, start int, length int, mixed boolean, settled boolean"
+_PLACES = "key long, id long, digest int, start int, length int, content binary, settled boolean"
 
 
 def _mark_repeated(places: DataFrame) -> DataFrame:
@@ -105,7 +105,8 @@ def repeated_places(documents: DataFrame, match: int, width: int, slot_bits: int
 
     First, whole stretches around repeated anchors are compared. Only the first of equal
     stretches can hold strings that are repeated singly, and only if the surroundings of its
-    anchor differ; the strings of those stretches are then compared one by one.
+    anchor differ. Those stretches carry their bytes along. A second exchange tells which of
+    their strings may be repeated, and only these are compared one by one.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,30 +129,46 @@ def repeated_places(documents: DataFrame, match: int, width: int, slot_bits: int
                 mark = marks.value.of(anchors)
                 text, starts, ends, mark = (x[mark > 0] for x in (text, starts, lasts + match, mark))
                 ids, digests = part.column("id").to_numpy()[text], part.column("digest").to_numpy()[text]
-                parts.append((hasher.ranges(starts, ends), ids, digests, starts - offsets[text], ends - starts, mark > 1))
-            if parts and sum(len(p[0]) for p in parts):
-                yield from _settle(*(np.concatenate(x) for x in zip(*parts)))
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                content = pa.array([data[a:b].tobytes() if differs else None for a, b, differs in zip(starts, ends, mark > 1)], pa.binary())
+                parts.append((hasher.ranges(starts, ends), ids, digests, starts - offsets[text], ends - starts, content))
+            yield from settle(parts)
+
+    def settle(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if sum(len(p[0]) for p in parts):
+            *places, content = zip(*parts)
+            yield from _settle(*map(np.concatenate, places), pa.concat_arrays(content))
+
+    def strings(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, stretch and start of each string that lies within one stretch."""
+        data, offsets = text_buffer(part.column("content"))
+        keys = RangeHasher(data).windows(match)
+        at = np.arange(len(keys))
+        stretch = np.searchsorted(offsets, at, "right") - 1
+        inside = at + match <= offsets[stretch + 1]
+        return keys[inside], stretch[inside], (at - offsets[stretch])[inside]
+
+    def send_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in slices(batch, "content"))
+        return fx.send_blocks(((strings(part)[0], None) for part in parts), slot_bits)
+
+    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for part in slices(batch, "text"):
-                data, offsets = text_buffer(part.column("text"))
-                spans = part.column("spans")
-                text = np.repeat(np.arange(len(spans)), np.diff(spans.offsets.to_numpy()))
-                first, size = (spans.flatten().field(c).to_numpy().astype(np.int64) for c in ("start", "length"))
-                counts = size - match + 1
-                start = np.repeat(first + offsets[text] - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
-                text = np.repeat(text, counts)
-                ids, digests = part.column("id").to_numpy()[text], part.column("digest").to_numpy()[text]
-                parts.append((RangeHasher(data).ranges(start, start + match), ids, digests, start - offsets[text], np.full(len(start), match), np.zeros(len(start), bool)))
-            if parts and sum(len(p[0]) for p in parts):
-                yield from _settle(*(np.concatenate(x) for x in zip(*parts)))
+            for part in slices(batch, "content"):
+                keys, stretch, at = strings(part)
+                repeats = string_marks.value.of(keys) > 0
+                keys, stretch, at = keys[repeats], stretch[repeats], at[repeats]
+                ids, digests, starts = (part.column(c).to_numpy()[stretch] for c in ("id", "digest", "start"))
+                parts.append((keys, ids, digests, starts + at, np.full(len(at), match), pa.nulls(len(at), pa.binary())))
+            yield from settle(parts)
 
-    found = materialize(_mark_repeated(documents.mapInArrow(stretches, _PLACES)).where("repeated or mixed").select("id", "digest", "start", "length", "repeated"))
-    first = found.where("not repeated").groupBy("id", "digest").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    single = documents.join(first, ["id", "digest"]).mapInArrow(strings, _PLACES)
     names = ["id", "digest", "start", "length"]
+    placed = _mark_repeated(documents.mapInArrow(stretches, _PLACES))
+    content = F.when(~F.col("repeated"), F.col("content")).alias("content")
+    found = materialize(placed.where("repeated or content is not null").select(*names, "repeated", content))
+    mixed = found.where("not repeated").select("id", "digest", "start", "content")
+    string_marks = fx.exchange(mixed.select("content").mapInArrow(send_strings, fx.BLOCK_SCHEMA), fx.count_levels((2,)), slot_bits)
+    single = mixed.mapInArrow(suspects, _PLACES)
     return found.where("repeated").select(*names).unionByName(_mark_repeated(single).where("repeated").select(*names))
 
 
