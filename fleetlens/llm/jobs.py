@@ -16,6 +16,9 @@ from fleetlens.llm.token_files import read_token_files, write_token_files
 from fleetlens.llm.warc import read_captures, read_index, write_archives, write_index
 from fleetlens.session import materialize, new_run_folder
 
+#: The id of <|endoftext|>, which no text is encoded to; streams without an index need such a separator.
+END_OF_TEXT = 50256
+
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
@@ -34,8 +37,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document, counted by the end ids in token streams without an index."""
-    blocks = materialize(token_stream_blocks(read_corpus(spark, folder), tokenizer_file(), end_id=0))
-    return named_token_counts(blocks, end_id=0)
+    blocks = materialize(token_stream_blocks(read_corpus(spark, folder), tokenizer_file(), end_id=END_OF_TEXT))
+    return named_token_counts(blocks, end_id=END_OF_TEXT)
 
 
 def stored_token_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlens.llm import exact_dedup, fingerprint_exchange, mixing, near_duplicates, packing, quality, repeated_spans, syncmers, token_counts, token_files, warc
+from fleetlens.llm import exact_dedup, fingerprint_exchange, jobs, mixing, near_duplicates, packing, quality, repeated_spans, syncmers, token_counts, token_files, warc
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.elias_fano import EliasFano
 from fleetlens.llm.encoding import tokenizer_file, word_encoder
@@ -124,6 +124,15 @@ def test_token_counts_across_blocks_and_in_flat_files(spark, documents, nothing,
         assert [(r.start, r.n_tokens, r.finished) for r in found] == [(0, 2, True), (3, 0, True), (4, 1, True), (6, 1, False)]
 
 
+def test_token_counts_of_a_folder_with_exclamation_marks(spark, scratch_dir):
+    plain = Tokenizer.from_file(tokenizer_file())
+    plain.encode_special_tokens = True
+    texts = {1: "Stop! Go", 2: "!", 3: "a <|endoftext|> b", 4: None, 5: "the last one"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1).write.parquet(f"{scratch_dir}/documents.parquet")
+    want = {i: len(plain.encode(t or "", add_special_tokens=False).ids) for i, t in texts.items()}
+    assert {r.doc_id: r.n_tokens for r in jobs.document_token_counts(spark, scratch_dir).collect()} == want
+
+
 def test_token_files_round_trip(spark, documents, nothing, odd_rows, scratch_dir):
     plain, start = Tokenizer.from_file(tokenizer_file()), 0
     token_files.write_token_files(documents, f"{scratch_dir}/a", tokenizer_file(), 2)
