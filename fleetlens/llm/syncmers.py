@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Words in an anchor; its inner substrings are single words.
 ANCHOR_WORDS = 4
-#: Anchors in a fingerprint. A text with fewer is described by all of them.
-SKETCH_ANCHORS = 64
 
 
 def word_hashes(text: Column) -> Column:
@@ -36,32 +36,90 @@ def closed_syncmers(hashes: Column, words: int = ANCHOR_WORDS) -> Column:
     return F.transform(F.filter(runs, at_edge), anchor)
 
 
-def anchor_sketch(text: Column, words: int = ANCHOR_WORDS, size: int = SKETCH_ANCHORS) -> Column:
-    """The ``size`` smallest distinct anchor hashes of a text, ascending.
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once: it goes through an array of one element."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def anchor_sketch(text: Column, words: int = ANCHOR_WORDS) -> Column:
+    """All anchors of a text in order, as ``closed_syncmers`` gives them.
 
     A text with fewer than ``words`` words, or by chance without anchors, has the hash of all
     its words instead. Equal texts have equal sketches.
     """
 
     def sketch(hashes: Column) -> Column:
-        anchors = F.transform(closed_syncmers(hashes, words), lambda a: a["hash"])
-        return F.when(F.size(anchors) > 0, F.slice(F.array_sort(F.array_distinct(anchors)), 1, size)).otherwise(F.array(F.xxhash64(hashes)))
+        whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(hashes).alias("hash")))
+        return _with(closed_syncmers(hashes, words), lambda anchors: F.when(F.size(anchors) > 0, anchors).otherwise(whole))
 
-    # Going through an array of one element, the words are hashed once.
-    return F.element_at(F.transform(F.array(word_hashes(text)), sketch), 1)
+    return _with(word_hashes(text), sketch)
 
 
 def fingerprint(sketch: Column) -> Column:
-    """A sketch as text: 16 hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+    """A sketch as text: 17 hexadecimal digits for each anchor.
+
+    The first digit says how many words the anchor begins after the one before it, or after the
+    start of the text. Anchors are never further apart than ``ANCHOR_WORDS - 1`` words, because
+    the smallest word between two of them would make another. The others are the hash.
+    """
+
+    def digits(anchors: Column) -> Column:
+        def one(anchor: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(anchors, i - 1)["position"], F.lit(0))
+            return F.concat(F.hex(anchor["position"] - before), F.lpad(F.hex(anchor["hash"]), 16, "0"))
+
+        return F.array_join(F.transform(anchors, one), "")
+
+    return _with(sketch, digits)
+
+
+def _without_common_start(pair: Column) -> Column:
+    """Move the equal elements at the start of arrays ``a`` and ``b`` into the count ``n``, and turn the rest around."""
+    differs = F.array_position(F.zip_with(pair["a"], pair["b"], lambda x, y: x.eqNullSafe(y)), False)
+
+    def rest(at: Column) -> Column:
+        equal = F.when(at == 0, F.size(pair["a"])).otherwise(at.cast("int") - 1)
+        left = (F.reverse(F.slice(pair[c], equal + 1, F.size(pair[c]))).alias(c) for c in "ab")
+        return F.struct(*left, (pair["n"] + equal).alias("n"))
+
+    return _with(differs, rest)
+
+
+def common_in_order(one: Column, other: Column) -> Column:
+    """Length of the longest common subsequence of two arrays without nulls.
+
+    Equal starts and ends are only counted, and elements that one array lacks are left out. For
+    what remains, ``ends[k]`` is the earliest place in the other array where k + 1 elements are
+    matched; each element of the first moves these places forward, the latest one first.
+    """
+
+    def match(ends: Column, place: Column) -> Column:
+        def moved(n: Column) -> Column:
+            return F.concat(F.slice(ends, 1, n), F.array(place), F.slice(ends, n + 2, F.size(ends)))
+
+        further = F.coalesce(F.get(ends, F.size(ends) - 1), F.lit(0)) < place
+        return F.when(further, F.array_append(ends, place)).otherwise(_with(F.size(F.filter(ends, lambda e: e < place)), moved))
+
+    def matched(pair: Column) -> Column:
+        def places(x: Column) -> Column:
+            return F.filter(F.sequence(F.size(pair["b"]), F.lit(1), F.lit(-1)), lambda j: F.get(pair["b"], j - 1) == x)
+
+        return F.size(F.aggregate(pair["a"], F.array().cast("array<int>"), lambda ends, x: F.aggregate(places(x), ends, match)))
+
+    def middle(pair: Column) -> Column:
+        def shared(both: Column) -> Column:
+            only = F.struct(*(F.filter(pair[c], lambda x: F.array_contains(both, x)).alias(c) for c in "ab"))
+            return F.when(F.size(both) == 0, 0).otherwise(_with(only, matched))
+
+        return pair["n"] + _with(F.array_intersect(pair["a"], pair["b"]), shared)
+
+    pair = F.struct(one.alias("a"), other.alias("b"), F.lit(0).alias("n"))
+    return _with(_with(_with(pair, _without_common_start), _without_common_start), middle)
 
 
-def likeness(one: Column, other: Column, size: int = SKETCH_ANCHORS) -> Column:
-    """Estimated share of anchors that two texts have in common, from 0 to 1.
+def likeness(one: Column, other: Column) -> Column:
+    """Share of anchors that two sketches have in common in the same order, from 0 to 1.
 
-    Twice the common anchors over the anchors of both (the Dice coefficient), estimated from
-    the smallest hashes; exact where both texts together have at most ``size`` anchors.
+    Twice the anchors matched in order over the anchors of both; repeated ones count each time.
     """
-    merged = F.slice(F.array_sort(F.array_union(one, other)), 1, size)
-    common = F.size(F.array_intersect(F.array_intersect(one, other), merged))
-    return 2 * common / (F.size(merged) + common)
+    return 2 * common_in_order(one["hash"], other["hash"]) / (F.size(one) + F.size(other))

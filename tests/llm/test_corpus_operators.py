@@ -237,6 +237,27 @@ def test_syncmer_fingerprints(spark):
     assert {(a.position + 1, a.hash) for a in anchors.x} <= {tuple(a) for a in anchors.y}
 
 
+def test_likeness_counts_repeated_anchors_in_order(spark):
+    rng = random.Random(5)
+    line = "the same line again and again "
+    texts = [" ".join(rng.choices("abcde", k=rng.randrange(60))) for _ in range(60)] + [line * 50 + "end", line * 40 + "other words stand at the end of it"]
+    rows = spark.createDataFrame(list(zip(texts, texts[1:])), "x string, y string")
+    sketches = rows.select(*(syncmers.anchor_sketch(F.col(c)).alias(c) for c in "xy"))
+    for r in sketches.select("x", "y", syncmers.likeness(F.col("x"), F.col("y")).alias("near"), syncmers.fingerprint(F.col("x")).alias("print")).collect():
+        longest = [0] * (len(r.y) + 1)
+        for a in r.x:
+            above = longest[:]
+            for j, b in enumerate(r.y):
+                longest[j + 1] = above[j] + 1 if a.hash == b.hash else max(above[j + 1], longest[j])
+        assert r.near == 2 * longest[-1] / (len(r.x) + len(r.y))
+        found, position = [], 0
+        for i in range(0, len(r.print), 17):
+            position += int(r.print[i], 16)
+            found.append((position, int(r.print[i + 1 : i + 17], 16)))
+        assert found == [(a.position, a.hash % 2**64) for a in r.x]
+    assert r.near > 0.8
+
+
 def test_archives_and_their_index(spark, scratch_dir):
     page = "<p>" + "made-up page " * 20 + "\r\n\r\nWARC/1.1 é</p>"
     rows = [(3, "https://www.Example.org:80/a?b=1", page), (5, "http://example.org", page), (4, None, "short"), (6, "x\r\ny", "short"), (7, "http://b.example.org/ü", None)]
