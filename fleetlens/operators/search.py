@@ -186,36 +186,27 @@ def semantic_search(reports: DataFrame, queries: DataFrame, k: int = 10, vocabul
     return _top_k(candidates, k)
 
 
-def embed_reports(
-    reports: DataFrame, vector_size: int = 64, min_count: int = 2, seed: int = 42, encoder=None
-) -> DataFrame:
-    """Each report with a dense vector of its meaning: the mean Word2Vec vector of its tokens.
-
-    The Word2Vec model is fitted on the corpus itself with Spark ML; documents longer than
-    the model's sentence length are split into several sentences, never truncated. A
-    caller with its own text encoder passes it as ``encoder``: a function from the content
-    column to an ``array<float>`` column, typically a pandas UDF.
+def embed_reports(reports: DataFrame, num_features: int = 1 << 18, encoder=None) -> DataFrame:
+    """Each report with a sparse vector of its words: their counts, weighted by rarity (tf-idf).
+
+    Every word counts, hashed to one of ``num_features`` places, so no vocabulary is gathered
+    and the same reports always get the same vectors. A caller with its own text encoder passes
+    it as ``encoder``: a function from the content column to a vector column, typically a
+    pandas UDF.
     """
     if encoder is not None:
         return reports.select("file_name", "pump_id", "incident_id", encoder(F.col("content")).alias("vector"))
-    from pyspark.ml.feature import Word2Vec
-    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+    from pyspark.ml.linalg import Vectors
 
     corpus = reports.select("file_name", "pump_id", "incident_id", tokens("content").alias("tokens"))
-    spark = reports.sparkSession
-    parts = max(1, min(8, spark.sparkContext.defaultParallelism))
-    model = Word2Vec(
-        vectorSize=vector_size,
-        minCount=min_count,
-        seed=seed,
-        inputCol="tokens",
-        outputCol="embedding",
-        numPartitions=parts,
-        maxIter=1,
-    ).fit(corpus)
-    return model.transform(corpus).select(
-        "file_name", "pump_id", "incident_id", vector_to_array("embedding", "float32").alias("vector")
-    )
+    counted = materialize(HashingTF(numFeatures=num_features, inputCol="tokens", outputCol="counts").transform(corpus).drop("tokens"))
+    if counted.isEmpty():
+        return counted.withColumnRenamed("counts", "vector")
+    # One more than the logarithm, so that words of every report count too.
+    rarity = Vectors.dense(IDF(inputCol="counts").fit(counted).idf.toArray() + 1)
+    weighted = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="vector").transform(counted)
+    return weighted.select("file_name", "pump_id", "incident_id", "vector")
 
 
 # Near-duplicate detection ------------------------------------------------------------

@@ -363,7 +363,7 @@ def semantic_search(spark: SparkSession, source_dir: str, k: int = 10) -> DataFr
 
 
 def embed_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each report with a Word2Vec vector of its meaning."""
+    """Each report with a vector of its words, weighted by rarity."""
     return search.embed_reports(_reports(spark, source_dir))
 
 

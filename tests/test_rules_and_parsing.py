@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import metrics, risk, sketches
+from fleetlens.operators import metrics, risk, search, sketches
 from fleetlens.plans import jobs
 from fleetlens.sources import files
 from fleetlens.sources.fault_exports import parse_export_lines
@@ -158,6 +158,17 @@ def test_load_fleet_tables_counts(spark, data_root, scratch_dir):
     assert len(got) == 6
 
 
+def test_vectors_of_reports_keep_rare_words(spark):
+    texts = {"a": "seal leak", "b": "seal leak corrosion", "c": "seal worn", "d": ""}
+    reports = spark.createDataFrame([(k, None, None, t) for k, t in texts.items()], "file_name string, pump_id string, incident_id string, content string")
+    found = [{r.file_name: r.vector for r in search.embed_reports(reports.repartition(n)).collect()} for n in (1, 3)]
+    assert found[0] == found[1] and found[0].keys() == texts.keys()
+    assert search.embed_reports(reports.limit(0)).count() == 0
+    # The word that occurs once tells b from a, and weighs more than the one they share.
+    rare = set(found[0]["b"].indices) - set(found[0]["a"].indices)
+    assert len(rare) == 1 and found[0]["b"][int(rare.pop())] == max(found[0]["b"].values)
+
+
 def test_forecast_is_evaluated_on_held_out_days(spark, data_root):
     out = jobs.failure_forecast_model(spark, f"{data_root}/sf0.01").collect()
     assert out and all(0.0 <= r.incident_probability <= 1.0 for r in out)
