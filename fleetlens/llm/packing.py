@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -106,8 +107,9 @@ def _pack_task(number: int, last: bool, capacity: int):
         gap = len(left) - lower_bound(lengths, capacity)
         released = np.zeros(len(left), bool)
         if not last:
-            # The emptiest sequence always moves on; a gap to the bound frees more of them.
-            emptiest = np.argsort(-left, kind="stable")[: 1 + 4 * gap]
+            # A gap to the bound frees the emptiest sequences. So does chance: tasks' shares of
+            # each length differ by about the square root of their pieces.
+            emptiest = np.argsort(-left, kind="stable")[: 1 + 4 * gap + 2 * math.isqrt(len(lengths))]
             released[emptiest[left[emptiest] > 0]] = True
         task = TaskContext.get().partitionId()
         table = table.append_column("sequence_id", pa.array(sequence + (task << 32) + (number << 56)))
@@ -120,13 +122,14 @@ def _pack_task(number: int, last: bool, capacity: int):
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Assign each piece a sequence_id and an offset, gapless from 0.
 
-    Every task packs its own pieces best-fit decreasing and compares the number of sequences
-    with a lower bound. Sequences beyond a certified packing, and each task's emptiest one, go
-    on to a round with fewer tasks, where pieces of several tasks meet, until one task packs
-    the small rest. Repeated rows are packed as often as they occur.
+    Pieces are dealt out by hash, so that every task sees the corpus's mix of lengths. It packs
+    its own pieces best-fit decreasing and compares the number of sequences with a lower bound.
+    Sequences beyond a certified packing, and some of each task's emptiest ones, go on to a
+    round with fewer tasks, where pieces of several tasks meet, until one task packs the small
+    rest. Repeated rows are packed as often as they occur.
     """
     names = [c.split()[0] for c in _PIECE.split(", ")]
-    waiting, number, packed = pieces.select(*names), 0, None
+    waiting, number, packed = pieces.select(*names).repartition("doc_id", "piece", "ids_crc32"), 0, None
     n_tasks = None
     while True:
         done = materialize(waiting.mapInArrow(_pack_task(number, n_tasks == 1, capacity), _PACKED))

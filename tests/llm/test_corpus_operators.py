@@ -216,6 +216,17 @@ def test_packed_documents_fill_sequences(documents, nothing, odd_rows):
     assert packing.pack_documents(nothing, tokenizer_file(), 0).count() == 0 and packing.pack_documents(odd_rows, tokenizer_file(), 0).count() == 7
 
 
+def test_packing_mixes_lengths_that_are_stored_apart(spark):
+    lengths = F.when(F.col("id") < 10_000, 1200).otherwise(800).cast("int")
+    rows = spark.range(0, 20_000, 1, 2).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), F.lit(0).cast("long").alias("start"), lengths.alias("length"), F.col("id").alias("ids_crc32"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        packed = packing.pack_pieces(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert packed.count() == 20_000 and packed.select("sequence_id").distinct().count() <= 10_010
+
+
 def test_quality_of_held_out_texts(spark, nothing, odd_rows):
     rng = random.Random(1)
     clean = lambda: " ".join(rng.choices(["The", "pump", "runs", "well", "today.", "seal"], k=60))
