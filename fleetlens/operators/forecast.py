@@ -39,33 +39,45 @@ class Forecast:
 def training_rows(telemetry: DataFrame, assets: DataFrame, incidents: DataFrame, horizon_days: int = 14) -> DataFrame:
     """Per pump and day: sensor features, recent incidents, age, and the label.
 
-    The label is 1 when the pump has an incident within ``horizon_days`` after the day.
+    The label is 1 when the pump has an incident within ``horizon_days`` after the day. Every
+    pump has a row on the last day of all tables, with or without events. On a day without
+    readings a sensor keeps its last known value; it is null if there never was one.
     """
     daily = telemetry_daily_rollup(telemetry).withColumnRenamed("reading_date", "day")
+    last_day = F.greatest(daily.select(F.max("day")).scalar(), incidents.select(F.max("date")).scalar())
+    pumps = assets.select("pump_id").union(telemetry.select("pump_id")).union(incidents.select("pump_id")).distinct()
     per_day_incidents = (
-        incidents.where(F.col("pump_id").isNotNull() & F.col("date").isNotNull())
-        .groupBy("pump_id", F.col("date").alias("day"))
-        .agg(F.count(F.lit(1)).alias("incidents"))
+        incidents.select("pump_id", F.col("date").alias("day"), F.lit(1).alias("incidents"))
+        .union(pumps.select("pump_id", last_day, F.lit(0)))
+        .where(F.col("pump_id").isNotNull() & F.col("day").isNotNull())
+        .groupBy("pump_id", "day")
+        .agg(F.sum("incidents").alias("incidents"))
     )
     grid = daily.join(per_day_incidents, ["pump_id", "day"], "full")
     ages = assets.groupBy("pump_id").agg(F.max("service_age_days").alias("service_age_days"))
     grid = grid.join(ages, "pump_id", "left").withColumn("daynum", F.datediff("day", F.lit("1970-01-01").cast("date")))
     days = Window.partitionBy("pump_id").orderBy("daynum")
 
-    def clean(c):
-        return F.coalesce(F.nanvl(F.col(c), F.lit(0.0)), F.lit(0.0))
+    def value(c):
+        return F.nanvl(c, F.lit(None).cast("double"))
+
+    def known(c):
+        return F.last(value(c), ignorenulls=True).over(days.rangeBetween(Window.unboundedPreceding, 0))
+
+    def week(c):
+        return F.coalesce(F.avg(value(c)).over(days.rangeBetween(-6, 0)), known(c))
 
     return grid.select(
         "pump_id",
         "day",
         F.coalesce("readings", F.lit(0)).cast("double").alias("readings"),
-        clean("avg_vibration").alias("avg_vibration"),
-        clean("max_vibration").alias("max_vibration"),
-        clean("avg_flow_rate").alias("avg_flow_rate"),
-        clean("avg_pressure").alias("avg_pressure"),
-        clean("avg_chlorine").alias("avg_chlorine"),
-        F.coalesce(F.avg(F.nanvl("avg_vibration", F.lit(None).cast("double"))).over(days.rangeBetween(-6, 0)), F.lit(0.0)).alias("vibration_7d"),
-        F.coalesce(F.avg(F.nanvl("avg_flow_rate", F.lit(None).cast("double"))).over(days.rangeBetween(-6, 0)), F.lit(0.0)).alias("flow_7d"),
+        known("avg_vibration").alias("avg_vibration"),
+        known("max_vibration").alias("max_vibration"),
+        known("avg_flow_rate").alias("avg_flow_rate"),
+        known("avg_pressure").alias("avg_pressure"),
+        known("avg_chlorine").alias("avg_chlorine"),
+        week("avg_vibration").alias("vibration_7d"),
+        week("avg_flow_rate").alias("flow_7d"),
         F.coalesce(F.sum("incidents").over(days.rangeBetween(-29, 0)), F.lit(0)).cast("double").alias("incidents_30d"),
         F.coalesce("service_age_days", F.lit(0)).cast("double").alias("service_age_days"),
         F.when(F.coalesce(F.sum("incidents").over(days.rangeBetween(1, horizon_days)), F.lit(0)) > 0, 1.0)
@@ -81,7 +93,7 @@ def failure_forecast(
     horizon_days: int = 14,
     holdout_fraction: float = 0.2,
 ) -> Forecast:
-    """Fit on the earlier days, evaluate on the later ones, score every pump's latest day."""
+    """Fit on the earlier days, evaluate on the later ones, score every pump on the last day of all."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -97,6 +109,10 @@ def failure_forecast(
     daynum = F.datediff("day", F.lit("1970-01-01").cast("date"))
     # Labels look ahead, so training stops that many days before the first evaluated one.
     train, test = labelled.where(daynum <= cutoff - horizon_days), labelled.where(daynum > cutoff)
+    # A pump without any reading counts as an average one.
+    means = train.select(*(F.avg(c).alias(c) for c in FEATURES)).first().asDict()
+    means = {c: mean or 0.0 for c, mean in means.items()}
+    train, test = train.fillna(means), test.fillna(means)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
@@ -108,8 +124,7 @@ def failure_forecast(
     auc = None
     if not test.isEmpty():
         auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
-    latest = rows.groupBy("pump_id").agg(F.max("day").alias("day"))
-    scored = model.transform(rows.join(latest, ["pump_id", "day"], "left_semi")).select(
+    scored = model.transform(rows.where(F.col("day") == last_day).fillna(means)).select(
         "pump_id", "day", vector_to_array("probability")[1].alias("incident_probability")
     )
     return Forecast(scored, auc)

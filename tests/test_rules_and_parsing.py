@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import metrics, risk, search, sketches
+from fleetlens.operators import forecast, metrics, risk, search, sketches
 from fleetlens.plans import jobs
 from fleetlens.sources import files
 from fleetlens.sources.fault_exports import parse_export_lines
@@ -178,6 +178,16 @@ def test_forecast_is_evaluated_on_held_out_days(spark, data_root):
     assert len({r.pump_id for r in out}) == len(out)
 
 
+def test_forecast_scores_every_pump_on_one_day(spark, data_root):
+    t = read_fleet_tables(spark, f"{data_root}/sf0.01")
+    assets = t.assets.union(t.assets.limit(1).withColumn("pump_id", F.lit("SILENT")))
+    quiet = assets.where("pump_id != 'SILENT'").select(F.min("pump_id")).first()[0]
+    telemetry = t.telemetry.where((F.col("pump_id") != quiet) | (F.col("timestamp") < "2024-10-01"))
+    out = forecast.failure_forecast(telemetry, assets, t.incidents).predictions.collect()
+    assert {r.pump_id for r in assets.collect()} <= {r.pump_id for r in out} and len({r.pump_id for r in out}) == len(out)
+    assert {r.day for r in out} == {dt.date(2024, 12, 31)} and all(0 < r.incident_probability < 1 for r in out)
+
+
 def test_lenient_csv_files_into_a_schema(spark, scratch_dir):
     from fleetlens import schemas
     from fleetlens.sources.fault_exports import load_csv_lenient
