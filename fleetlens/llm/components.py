@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from fleetlens.session import materialize
 
 
+def _state(edges: DataFrame) -> tuple:
+    """Number and checksum of distinct edges, to see whether a step changed any."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each id in ``links`` (a, b) to the smallest id it is connected with: node, component.
 
@@ -18,6 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest chain.
     """
     edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    state = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -27,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = stars.join(low, "a")
         again = smaller.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         following = materialize(again.unionByName(low.select("a", F.col("low").alias("b"))).distinct())
-        if following.exceptAll(edges).isEmpty() and edges.exceptAll(following).isEmpty():
+        before, state = state, _state(following)
+        if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )

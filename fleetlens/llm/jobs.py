@@ -11,6 +11,7 @@ from fleetlens.llm.near_duplicates import near_duplicate_groups
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.quality import score_documents
 from fleetlens.llm.repeated_spans import remove_repeated_spans, span_digests
+from fleetlens.llm.simhash import simhash_groups
 from fleetlens.llm.token_counts import named_token_counts, token_stream_blocks
 from fleetlens.llm.token_files import read_token_files, write_token_files
 from fleetlens.llm.warc import read_captures, read_index, write_archives, write_index
@@ -63,6 +64,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_corpus(spark, folder))
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits."""
+    return simhash_groups(read_corpus(spark, folder))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of each document's tokens in training sequences of 2048 tokens."""
     return pack_documents(read_corpus(spark, folder), tokenizer_file(), end_id=0)
