@@ -163,3 +163,33 @@ def incident_sequence(incidents: DataFrame) -> DataFrame:
         .cast("int")
         .alias("days_since_previous"),
     )
+
+
+#: Patient impacts from the least to the worst.
+IMPACTS = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
+
+
+def failure_episodes(incidents: DataFrame, faults: DataFrame, max_gap: int = 14) -> DataFrame:
+    """A pump's faults and incidents in episodes that more than ``max_gap`` quiet days separate.
+
+    The window that finds the quiet spells sees one row for each pump and day with events.
+    """
+    keep = "pump_id is not null and day is not null"
+    rank = F.array_position(F.array(*map(F.lit, IMPACTS)), F.col("patient_impact"))
+    logged = incidents.select("pump_id", F.col("date").alias("day"), "incident_id", F.nullif(rank, F.lit(0)).alias("impact"))
+    logged = logged.unionByName(faults.select("pump_id", F.col("fault_date").alias("day"), "fault_history_id"), allowMissingColumns=True).where(keep)
+    in_order = Window.partitionBy("pump_id").orderBy("day")
+    quiet = F.datediff("day", F.lag("day").over(in_order))
+    starts = logged.select("pump_id", "day").distinct().withColumn("starts", F.when(quiet.isNull() | (quiet > max_gap), F.col("day")))
+    placed = starts.select("pump_id", "day", F.max("starts").over(in_order).alias("episode_start"))
+    return (
+        logged.join(placed, ["pump_id", "day"])
+        .groupBy("pump_id", "episode_start")
+        .agg(
+            F.max("day").alias("episode_end"),
+            F.count_distinct("fault_history_id").alias("faults"),
+            F.count_distinct("incident_id").alias("incidents"),
+            F.min(F.when(F.col("incident_id").isNotNull(), F.col("day"))).alias("first_incident_date"),
+            F.when(F.max("impact").isNotNull(), F.element_at(F.array(*map(F.lit, IMPACTS)), F.max("impact").cast("int"))).alias("worst_impact"),
+        )
+    )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import analyses, events, forecast, health, metrics, quality, reports, risk, search, sketches
+from fleetlens.operators import analyses, backtest, daily, events, forecast, health, meaning, metrics, quality, reports, risk, search, sketches
 from fleetlens.plans import views
 from fleetlens.session import new_run_folder
 from fleetlens.sources import files, loader
@@ -255,6 +255,34 @@ def recurring_faults(spark: SparkSession, source_dir: str, days: int = 30) -> Da
     return events.recurring_faults(read_fleet_tables(spark, source_dir).faults, days)
 
 
+def failure_episodes(spark: SparkSession, source_dir: str, max_gap: int = 14) -> DataFrame:
+    """Each pump's faults and incidents in episodes between quiet spells, with their worst impact."""
+    t = read_fleet_tables(spark, source_dir)
+    return events.failure_episodes(t.incidents, t.faults, max_gap)
+
+
+def pump_daily_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sensor, incident and fault metrics of each pump and day."""
+    t = read_fleet_tables(spark, source_dir)
+    return daily.pump_daily_metrics(t.telemetry, t.incidents, t.faults, t.assets)
+
+
+def sensor_shift_before_incidents(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    """How far sensors moved in the days before incidents, by incident type."""
+    t = read_fleet_tables(spark, source_dir)
+    return daily.sensor_shift_before_incidents(t.incidents, t.telemetry, days)
+
+
+#: The first day of each month of 2024 that has a month of history.
+BACKTEST_CUTOFFS = tuple(f"2024-{month:02}-01" for month in range(2, 13))
+
+
+def failure_risk_backtest(spark: SparkSession, source_dir: str, cutoffs: Sequence[str] = BACKTEST_CUTOFFS, days: int = 30) -> DataFrame:
+    """How many pumps of each risk category had an incident soon after past dates."""
+    t = read_fleet_tables(spark, source_dir)
+    return backtest.failure_risk_backtest(t.assets, t.telemetry, t.incidents, cutoffs, days)
+
+
 # Reports -----------------------------------------------------------------------------
 
 
@@ -362,6 +390,11 @@ def semantic_search(spark: SparkSession, source_dir: str, k: int = 10) -> DataFr
     return search.semantic_search(_reports(spark, source_dir), read_table(spark, source_dir, "report_queries"), k)
 
 
+def search_reports_by_meaning(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Top k reports per request by likeness of meaning, within the request's pump and incident."""
+    return meaning.search_by_meaning(_reports(spark, source_dir), read_table(spark, source_dir, "report_queries"), k)
+
+
 def embed_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each report with a vector of its words, weighted by rarity."""
     return search.embed_reports(_reports(spark, source_dir))
@@ -393,6 +426,11 @@ def failure_forecast_model(spark: SparkSession, source_dir: str, horizon_days: i
     return result.predictions.withColumn("holdout_auc", F.lit(result.holdout_auc).cast("double"))
 
 
+def sensor_forecast(spark: SparkSession, source_dir: str, origin: str = "2024-12-17", horizon: int = 14) -> DataFrame:
+    """Forecast daily sensor values of each pump for the days after a date, beside what came."""
+    return daily.sensor_forecast(read_fleet_tables(spark, source_dir).telemetry, origin, horizon)
+
+
 # Loads, writes and incremental jobs --------------------------------------------------
 # Each writes under a fresh folder of the shared checkpoint root unless a target is given.
 
@@ -407,6 +445,11 @@ def load_fleet_tables(spark: SparkSession, source_dir: str, target: str | None =
     return loader.load_fleet_tables(spark, sources, _target(spark, "fleet_tables", target))
 
 
+def load_constrained_tables(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load the structured tables so that their keys and relationships hold; counts loaded and rejected rows."""
+    return loader.load_constrained_tables(read_fleet_tables(spark, source_dir), _target(spark, "constrained_tables", target))
+
+
 def load_maintenance_reports(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write the reports table from the landed report files."""
     return loader.load_maintenance_reports(read_table(spark, source_dir, "report_files"), _target(spark, "reports", target))

@@ -55,6 +55,12 @@ KEYS = {
     "telemetry_daily_rollup": ["pump_id", "reading_date"],
     "warranty_exposure_by_model": ["model"],
     "fault_code_trends": ["fault_code", "month"],
+    "failure_episodes": ["pump_id", "episode_start"],
+    "pump_daily_metrics": ["pump_id", "day"],
+    "sensor_shift_before_incidents": ["incident_type"],
+    "failure_risk_backtest": ["cutoff", "risk_category"],
+    "sensor_forecast": ["pump_id", "sensor", "day"],
+    "search_reports_by_meaning": ["query_id", "rank"],
 }
 
 

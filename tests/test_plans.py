@@ -16,6 +16,7 @@ BATCH_JOBS = [
     "pump_incident_history", "pump_dossier", "maintenance_priorities", "search_reports", "search_reports_filtered",
     "semantic_search", "report_near_duplicates", "vibration_percentiles_by_model", "daily_reporting_pumps",
     "list_landing_files", "warranty_exposure_by_model", "fault_code_trends",
+    "pump_daily_metrics", "sensor_shift_before_incidents", "failure_episodes", "failure_risk_backtest", "sensor_forecast",
 ]
 
 

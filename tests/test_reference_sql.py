@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.operators import metrics_sql, reports_sql
+from fleetlens.operators import daily_sql, metrics_sql, reports_sql
 from fleetlens.streaming import streams_sql
 from fleetlens.plans import jobs
 from tests.compare import assert_same_rows, duck_rows
@@ -48,6 +48,11 @@ CASES = [
     ("report_sections", reports_sql.REPORT_SECTIONS_SQL, False),
     ("maintenance_priorities", reports_sql.MAINTENANCE_PRIORITIES_SQL, True),
     ("reports_recommending_retirement", reports_sql.RETIREMENT_RECOMMENDED_SQL, False),
+    ("pump_daily_metrics", daily_sql.PUMP_DAILY_METRICS_SQL, False),
+    ("sensor_shift_before_incidents", daily_sql.SENSOR_SHIFT_BEFORE_INCIDENTS_SQL, False),
+    ("failure_episodes", daily_sql.FAILURE_EPISODES_SQL, False),
+    ("failure_risk_backtest", daily_sql.FAILURE_RISK_BACKTEST_SQL, False),
+    ("load_constrained_tables", daily_sql.CONSTRAINED_ROW_COUNTS_SQL, False),
 ]
 
 
