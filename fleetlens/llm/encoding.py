@@ -10,8 +10,8 @@ from functools import cache
 import regex
 from tokenizers import Tokenizer
 
-#: Words a process remembers (about 150 bytes each); the table starts anew when it is full.
-REMEMBERED_WORDS = 1_000_000
+#: Words in the newer of the two tables a process remembers (about 150 bytes each).
+REMEMBERED_WORDS = 125_000
 #: A space between white space and no further letter is split differently inside a run.
 _INSIDE_RUN = re.compile(r"\s (?!\S)")
 
@@ -33,23 +33,33 @@ class WordEncoder(dict):
 
     Byte-level tokenizers cut a text before each single space, so the ids of a text are those
     of its space-led words one after another. Texts with longer runs of white space are
-    encoded whole. Strings of special tokens in a text are ordinary text.
+    encoded whole, and so are texts with strings of special tokens, unless ``plain_specials``
+    makes these ordinary text.
+
+    Once full, the table becomes the older one, and the older one before it is dropped. Words
+    still in use move back, so frequent words stay.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_specials: bool = False):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain_specials
+        self._specials = () if plain_specials else tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
         self._model = self._tokenizer.model
         self._pieces: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
+            self._older = dict(self)
             self.clear()
             self._pieces.clear()
+        if ids := self._older.get(word):
+            self[word] = ids
+            return ids
         if word.isascii() and word.isalpha():  # never cut further
             ids = self._merge(_SPACE_CODE + word)
         else:
@@ -73,16 +83,16 @@ class WordEncoder(dict):
         """The ids of a text; null is empty."""
         if not text:
             return b""
-        if _INSIDE_RUN.search(text):
+        if _INSIDE_RUN.search(text) or any(s in text for s in self._specials):
             return self.whole(text)
         first, *words = text.split(" ")
         return self.whole(first) + b"".join(map(self.__getitem__, words))
 
 
 @cache
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder for each process and tokenizer file."""
-    return WordEncoder(path)
+def word_encoder(path: str, plain_specials: bool = False) -> WordEncoder:
+    """One encoder for each process, tokenizer file and treatment of special tokens."""
+    return WordEncoder(path, plain_specials)
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:

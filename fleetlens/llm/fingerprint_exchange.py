@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-#: Slots an owner answers for, as a power of two (4 KB per bitmap).
-OWNER_SLOT_BITS = 15
+#: Slots an owner answers for, as a power of two (16 KB per bitmap).
+OWNER_SLOT_BITS = 17
 #: Bits sent beyond the slot number, which tell apart values that share a slot.
 EXTRA_BITS = 10
 #: Fingerprints a task gathers before it sends a block.

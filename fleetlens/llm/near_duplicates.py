@@ -132,6 +132,12 @@ def _can_link(n: str, own: str, other_n: str, other_own: str) -> Column:
     return 100 * most_common >= LIKENESS * (F.col(n) + F.col(other_n) - most_common)
 
 
+def _sketches_near(x: str, y: str, n: Column) -> Column:
+    """Whether two sketches differ in no more bits than linked sets of ``n`` shingles in all may in shingles."""
+    differ = sum(F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(SKETCH_WORDS))
+    return (100 + LIKENESS) * differ <= (100 - LIKENESS) * n
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets are alike enough for a link."""
 
@@ -147,17 +153,17 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("n").alias(f"{end}_n"), F.col("sketch").alias(f"{end}_sketch")), end)
-    differ = sum(F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_WORDS))
-    pairs = pairs.where((100 + LIKENESS) * differ <= (100 - LIKENESS) * (F.col("a_n") + F.col("b_n"))).select("a", "b")
+    pairs = pairs.where(_sketches_near("a_sketch", "b_sketch", F.col("a_n") + F.col("b_n"))).select("a", "b")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
 def _early_shingles(sets: DataFrame, marks: fx.Broadcast) -> DataFrame:
-    """The first shingles of each set under each order: id, n, own, order, shingle, leads.
+    """The first shingles of each set under each order: id, n, own, order, shingle, rest, leads.
 
     Shingles of one document only count as early but are left out, as nobody shares them.
+    ``rest`` is the number of shingles from this one on.
     ``leads`` marks the first one; orders from ``ORDERS`` on have no other.
     """
 
@@ -168,14 +174,15 @@ def _early_shingles(sets: DataFrame, marks: fx.Broadcast) -> DataFrame:
                 frequency = marks.value.of(shingles)
                 for order in range(LEADER_ORDERS):
                     rank = np.lexsort((_rank(shingles, order), frequency))[: _early(n)]
-                    rank = rank[frequency[rank] > 0]
+                    shared = np.flatnonzero(frequency[rank] > 0)
+                    rank, rest = rank[shared], n - shared
                     if order >= ORDERS:
-                        rank = rank[:1]
+                        rank, rest = rank[:1], rest[:1]
                     k = len(rank)
-                    columns = [np.full(k, row_id), np.full(k, n), np.full(k, own), np.full(k, order, np.int32), shingles[rank].view(np.int64), np.arange(k) == 0]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "n", "own", "order", "shingle", "leads"])
+                    columns = [np.full(k, row_id), np.full(k, n), np.full(k, own), np.full(k, order, np.int32), shingles[rank].view(np.int64), rest, np.arange(k) == 0]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "n", "own", "order", "shingle", "rest", "leads"])
 
-    return sets.mapInArrow(early, "id long, n long, own long, order int, shingle long, leads boolean")
+    return sets.mapInArrow(early, "id long, n long, own long, order int, shingle long, rest long, leads boolean")
 
 
 def _open_places(early: DataFrame, groups: DataFrame) -> DataFrame:
@@ -184,7 +191,7 @@ def _open_places(early: DataFrame, groups: DataFrame) -> DataFrame:
     ``main`` is the group with most texts at a shingle, ``leader`` the text of it with fewest own shingles.
     """
     placed = early.where(F.col("order") < ORDERS).join(groups, F.col("id") == F.col("node"), "left")
-    placed = placed.select("id", "n", "own", "order", "shingle", F.coalesce("component", "id").alias("component"))
+    placed = placed.select("id", "n", "own", "order", "shingle", "rest", F.coalesce("component", "id").alias("component"))
     sizes = placed.groupBy("order", "shingle", "component").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("own", "id", "n")).alias("leader"))
     main = sizes.groupBy("order", "shingle").agg(F.max(F.struct("size", "component", "leader")).alias("main"), F.count(F.lit(1)).alias("n_groups"))
     main = main.where("n_groups > 1").select("order", "shingle", F.col("main.component").alias("main"), F.col("main.leader").alias("leader"))
@@ -211,6 +218,7 @@ def near_duplicate_groups(documents: DataFrame, slot_bits: int = SLOT_BITS) -> D
     sets = possible.join(classes, ["signature", "n"]).where("id = first").dropDuplicates(["signature", "n"]).select("id", "n", "own", "shingles", "sketch")
     sets = materialize(sets)
     early = materialize(_early_shingles(sets, marks))
+    marks.destroy()
 
     # Copies of one text differ by shingles of their own; the one with fewest is closest to all.
     first = early.where("leads")
@@ -228,11 +236,15 @@ def near_duplicate_groups(documents: DataFrame, slot_bits: int = SLOT_BITS) -> D
     links = materialize(links.unionByName(_linked(tries, sets)))
     groups = connected_components(links)
 
-    # Where one group has most of a shingle's texts, only the others look for partners.
-    open_places = materialize(_open_places(early, groups).drop("leader"))
-    others = open_places.where("component != main").select("order", "shingle", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("own").alias("x_own"), F.col("component").alias("x_component"))
+    # Where one group has most of a shingle's texts, only the others look for partners. The first
+    # shingle that linked texts share leaves enough of both for the likeness of a link.
+    open_places = materialize(_open_places(early, groups).drop("leader").join(sets.select("id", "sketch"), "id"))
+    renamed = {"id": "x", "n": "x_n", "own": "x_own", "rest": "x_rest", "component": "x_component", "sketch": "x_sketch"}
+    others = open_places.where("component != main").select("order", "shingle", *(F.col(c).alias(x) for c, x in renamed.items()))
     once = (F.col("component") == F.col("main")) | (F.col("id") < F.col("x"))
-    met = others.join(open_places, ["order", "shingle"]).where((F.col("component") != F.col("x_component")) & _can_link("n", "own", "x_n", "x_own") & once)
+    enough = (100 + LIKENESS) * F.least("rest", "x_rest") >= LIKENESS * (F.col("n") + F.col("x_n"))
+    alike = _can_link("n", "own", "x_n", "x_own") & enough & _sketches_near("sketch", "x_sketch", F.col("n") + F.col("x_n"))
+    met = others.join(open_places, ["order", "shingle"]).where((F.col("component") != F.col("x_component")) & once & alike)
     met = met.select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b"), "order")
     candidates = met.groupBy("a", "b").agg(F.count_distinct("order").alias("orders")).where(F.col("orders") == ORDERS).select("a", "b")
     groups = connected_components(links.unionByName(_linked(candidates, sets)))

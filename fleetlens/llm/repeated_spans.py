@@ -24,8 +24,8 @@ from fleetlens.session import materialize
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 50
-#: Slots of the bitmaps of repeated anchors (two bits each, 32 MB in all).
-SLOT_BITS = 27
+#: Slots of the bitmaps of repeated anchors (two bits each, 64 MB in all).
+SLOT_BITS = 28
 #: Rows without doc_id stand behind all others.
 _LAST_ID = np.iinfo(np.int64).max
 

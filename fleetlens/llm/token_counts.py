@@ -36,7 +36,7 @@ def token_stream_blocks(documents: DataFrame, tokenizer_path: str, end_id: int,
     end = int(end_id).to_bytes(2, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, stream, block = word_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, stream, block = word_encoder(tokenizer_path, plain_specials=True), TaskContext.get().partitionId(), 0
         held, names = bytearray(), []
 
         def cut(size: int) -> pa.RecordBatch:

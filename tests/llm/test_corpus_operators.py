@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlens.llm import exact_dedup, fingerprint_exchange, jobs, mixing, near_duplicates, packing, quality, repeated_spans, syncmers, token_counts, token_files, warc
+from fleetlens.llm import encoding, exact_dedup, fingerprint_exchange, jobs, mixing, near_duplicates, packing, quality, repeated_spans, syncmers, token_counts, token_files, warc
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.elias_fano import EliasFano
 from fleetlens.llm.encoding import tokenizer_file, word_encoder
@@ -80,6 +80,22 @@ def test_remembered_words_encode_like_the_tokenizer(text):
     assert np.frombuffer(word_encoder(tokenizer_file()).encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_special_tokens_in_a_text():
+    text = "a <|endoftext|> b"
+    for plain in (False, True):
+        tokenizer = Tokenizer.from_file(tokenizer_file())
+        tokenizer.encode_special_tokens = plain
+        assert np.frombuffer(word_encoder(tokenizer_file(), plain).encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_encoding_with_full_tables(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 3)
+    encoder, plain = encoding.WordEncoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    text = "one two three four five one two six, seven one eight nine two one" * 3
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(encoder) <= 3 and len(encoder._older) <= 3
+
+
 def test_exact_duplicates(documents, nothing, odd_rows):
     groups = collections.defaultdict(list)
     for r in documents.collect():
