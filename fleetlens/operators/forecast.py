@@ -93,7 +93,10 @@ def failure_forecast(
     horizon_days: int = 14,
     holdout_fraction: float = 0.2,
 ) -> Forecast:
-    """Fit on the earlier days, evaluate on the later ones, score every pump on the last day of all."""
+    """Fit on the earlier days, evaluate on the later ones, score every pump on the last day of all.
+
+    Without enough history to learn from, every pump's chance is null.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -110,6 +113,10 @@ def failure_forecast(
     # Labels look ahead, so training stops that many days before the first evaluated one.
     train, test = labelled.where(daynum <= cutoff - horizon_days), labelled.where(daynum > cutoff)
     # A pump without any reading counts as an average one.
+    if train.isEmpty():  # too little history to learn from
+        pumps = assets.select("pump_id").union(telemetry.select("pump_id")).union(incidents.select("pump_id")).distinct()
+        unknown = F.lit(None).cast("double").alias("incident_probability")
+        return Forecast(pumps.where("pump_id is not null").select("pump_id", last_day.alias("day"), unknown), None)
     means = train.select(*(F.avg(c).alias(c) for c in FEATURES)).first().asDict()
     means = {c: mean or 0.0 for c, mean in means.items()}
     train, test = train.fillna(means), test.fillna(means)

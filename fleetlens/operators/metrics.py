@@ -73,7 +73,8 @@ def _named_view(t: FleetTables, table: sm.ModelTable) -> DataFrame:
 def _where_dimensions(where: str | None) -> set[str]:
     if not where:
         return set()
-    words = {w.lower() for w in re.findall(r"[A-Za-z_][A-Za-z0-9_]*", where)}
+    unquoted = re.sub(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"", " ", where)  # quoted values name no dimension
+    words = {w.lower() for w in re.findall(r"[A-Za-z_][A-Za-z0-9_]*", unquoted)}
     return {d.name for d in sm.DIMENSIONS if d.name.lower() in words}
 
 

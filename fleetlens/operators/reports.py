@@ -1,7 +1,8 @@
 """Service reports: typed fields, sections, phrase search, costs and joins to pump data.
 
 Parsing is row-local (see :mod:`fleetlens.functions.text`): each report is read by the
-task that holds it, and only the small parsed columns take part in joins.
+task that holds it, and only the small parsed columns take part in joins. Files that were
+listed twice are dropped from these, so operators take ``report_rows`` and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from fleetlens.operators.health import as_of_date
 from fleetlens.operators.risk import failure_risk_score_expr
 
 
-def maintenance_reports(report_files: DataFrame) -> DataFrame:
-    """One report per distinct path, with pump and incident ids taken from the path only."""
-    return report_files.dropDuplicates(["path"]).select(
+def report_rows(report_files: DataFrame) -> DataFrame:
+    """A report for each listed file, with pump and incident ids taken from the path only."""
+    return report_files.select(
         F.col("path").alias("file_name"),
         F.coalesce(F.col("content"), F.lit("")).alias("content"),
         path_pump_id("path").alias("pump_id"),
@@ -29,6 +30,11 @@ def maintenance_reports(report_files: DataFrame) -> DataFrame:
     )
 
 
+def maintenance_reports(report_files: DataFrame) -> DataFrame:
+    """One report per distinct path, with its whole text."""
+    return report_rows(report_files.dropDuplicates(["path"]))
+
+
 def report_fields(reports: DataFrame) -> DataFrame:
     """Header and trailer fields of each report as typed columns."""
     c = F.col("content")
@@ -41,7 +47,7 @@ def report_fields(reports: DataFrame) -> DataFrame:
         text.first_number(text.labelled_value(c, "Total Service Time")).alias("service_hours"),
         text.first_date(text.labelled_value(c, "Next Scheduled Maintenance")).alias("next_service_date"),
         text.first_timestamp(text.labelled_value(c, "Report Filed")).alias("filed_at"),
-    )
+    ).dropDuplicates(["file_name"])
 
 
 def report_sections(reports: DataFrame) -> DataFrame:
@@ -50,6 +56,7 @@ def report_sections(reports: DataFrame) -> DataFrame:
         text.with_sections(reports.select("file_name", "content"))
         .select("file_name", F.explode("sections").alias("s"))
         .select("file_name", "s.position", "s.section", "s.body")
+        .dropDuplicates(["file_name", "position"])
     )
 
 
@@ -76,6 +83,7 @@ def reports_mentioning(reports: DataFrame, phrases: Sequence[str], section: str
     return (
         source.select("file_name", "pump_id", "incident_id", _matched(haystacks, phrases).alias("matched_phrases"))
         .where(F.size("matched_phrases") > 0)
+        .dropDuplicates(["file_name"])
     )
 
 
@@ -105,7 +113,7 @@ def cost_benefit(reports: DataFrame) -> DataFrame:
         | F.col("emergency_cost").isNotNull()
         | F.col("cumulative_cost").isNotNull()
         | F.col("replacement_cost").isNotNull()
-    )
+    ).dropDuplicates(["file_name"])
     return found.select(
         "file_name",
         *[name for name, _ in COST_LABELS],
@@ -144,7 +152,7 @@ def report_id_mismatches(reports: DataFrame) -> DataFrame:
     return ids.where(
         ~F.col("path_pump_id").eqNullSafe(F.col("header_pump_id"))
         | ~F.col("path_incident_id").eqNullSafe(F.col("header_incident_id"))
-    )
+    ).dropDuplicates(["file_name"])
 
 
 def incidents_without_reports(incidents: DataFrame, reports: DataFrame) -> DataFrame:
@@ -277,9 +285,10 @@ def high_vibration_with_reports(
     """Pumps averaging above 4.0 mm/s with a report mentioning the phrases in the recent days."""
     day = as_of_date(as_of)
     pumps = health.where(F.col("avg_vibration") > 4.0).select("pump_id", "avg_vibration").dropDuplicates()
-    mentions = reports_mentioning(reports, phrases)
-    dated = report_fields(reports).select("file_name", "service_date").where(_within_days(F.col("service_date"), day, days))
-    found = mentions.join(dated, "file_name", "inner").where(F.col("pump_id").isNotNull())
+    dated = text.first_date(text.labelled_value(F.col("content"), "Service Date")).alias("service_date")
+    recent = reports.where(F.col("pump_id").isNotNull()).select("pump_id", "file_name", "content", dated).where(_within_days(F.col("service_date"), day, days))
+    found = recent.select("pump_id", "file_name", "service_date", _matched(F.array("content"), phrases).alias("matched_phrases"))
+    found = found.where(F.size("matched_phrases") > 0).dropDuplicates(["file_name"])
     return pumps.join(found, "pump_id", "inner").select(
         "pump_id", "avg_vibration", "file_name", "service_date", "matched_phrases"
     )

@@ -33,14 +33,21 @@ class SearchIndex:
 
 
 def build_search_index(reports: DataFrame) -> SearchIndex:
-    """Postings and document entries of every report; empty reports have no postings."""
+    """Postings and document entries of every report; empty reports have no postings.
+
+    Files listed several times are the same each time, so their counts are divided by the
+    number of listings; no text is shuffled to drop them first.
+    """
     tokenised = reports.select("file_name", "pump_id", "incident_id", tokens("content").alias("tokens"))
+    listed = reports.groupBy("file_name").agg(F.count(F.lit(1)).alias("listed")).where(F.col("listed") > 1)
     postings = (
         tokenised.select("file_name", F.explode("tokens").alias("term"))
         .groupBy("term", "file_name")
-        .agg(F.count(F.lit(1)).alias("tf"))
+        .agg(F.count(F.lit(1)).alias("found"))
+        .join(listed, "file_name", "left")
+        .select("term", "file_name", (F.col("found") / F.coalesce("listed", F.lit(1))).cast("bigint").alias("tf"))
     )
-    documents = tokenised.select("file_name", F.size("tokens").cast("bigint").alias("length"), "pump_id", "incident_id")
+    documents = tokenised.select("file_name", F.size("tokens").cast("bigint").alias("length"), "pump_id", "incident_id").dropDuplicates(["file_name"])
     return SearchIndex(postings, documents)
 
 
@@ -140,7 +147,7 @@ def semantic_search(reports: DataFrame, queries: DataFrame, k: int = 10, vocabul
     """
     docs = reports.select("file_name", "pump_id", "incident_id", term_count_vector(tokens("content"), vocabulary).alias("v"))
     docs = docs.withColumn("norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))).where(F.col("norm") > 0)
-    docs = materialize(docs)
+    docs = materialize(docs.dropDuplicates(["file_name"]))
     reqs = queries.select(
         "query_id",
         F.col("pump_id").alias("q_pump"),
@@ -195,12 +202,12 @@ def embed_reports(reports: DataFrame, num_features: int = 1 << 18, encoder=None)
     pandas UDF.
     """
     if encoder is not None:
-        return reports.select("file_name", "pump_id", "incident_id", encoder(F.col("content")).alias("vector"))
+        return reports.select("file_name", "pump_id", "incident_id", encoder(F.col("content")).alias("vector")).dropDuplicates(["file_name"])
     from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
     from pyspark.ml.linalg import Vectors
 
     corpus = reports.select("file_name", "pump_id", "incident_id", tokens("content").alias("tokens"))
-    counted = materialize(HashingTF(numFeatures=num_features, inputCol="tokens", outputCol="counts").transform(corpus).drop("tokens"))
+    counted = materialize(HashingTF(numFeatures=num_features, inputCol="tokens", outputCol="counts").transform(corpus).drop("tokens").dropDuplicates(["file_name"]))
     if counted.isEmpty():
         return counted.withColumnRenamed("counts", "vector")
     # One more than the logarithm, so that words of every report count too.

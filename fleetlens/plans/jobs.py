@@ -287,6 +287,10 @@ def failure_risk_backtest(spark: SparkSession, source_dir: str, cutoffs: Sequenc
 
 
 def _reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.report_rows(read_table(spark, source_dir, "report_files"))
+
+
+def _distinct_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.maintenance_reports(read_table(spark, source_dir, "report_files"))
 
 
@@ -392,7 +396,7 @@ def semantic_search(spark: SparkSession, source_dir: str, k: int = 10) -> DataFr
 
 def search_reports_by_meaning(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Top k reports per request by likeness of meaning, within the request's pump and incident."""
-    return meaning.search_by_meaning(_reports(spark, source_dir), read_table(spark, source_dir, "report_queries"), k)
+    return meaning.search_by_meaning(_distinct_reports(spark, source_dir), read_table(spark, source_dir, "report_queries"), k)
 
 
 def embed_reports(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -402,7 +406,7 @@ def embed_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of near-identical reports."""
-    return search.report_near_duplicates(_reports(spark, source_dir))
+    return search.report_near_duplicates(_distinct_reports(spark, source_dir))
 
 
 # Approximate statistics and forecasting ----------------------------------------------

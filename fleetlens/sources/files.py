@@ -97,10 +97,10 @@ def landing_listing(report_files: DataFrame, export_lines: DataFrame) -> DataFra
     return reports.unionByName(exports)
 
 
-def write_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> int:
-    """Create or replace a Parquet table at ``target``; returns the row count read back."""
+def write_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Create or replace a Parquet table at ``target`` and return it as stored."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return df.sparkSession.read.parquet(target).count()
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)

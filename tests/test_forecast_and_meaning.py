@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import daily, meaning
+from fleetlens.operators import daily, forecast, meaning, metrics
 from fleetlens.operators.quality import key_violations, orphan_rows
 from fleetlens.operators.reports import maintenance_reports
 from fleetlens.plans import jobs
@@ -16,15 +16,15 @@ ORIGIN = "2024-12-17"
 @pytest.mark.parametrize("origin", [ORIGIN, "2024-09-01"])
 def test_forecast_beats_the_last_value(spark, sf001, origin):
     telemetry = read_fleet_tables(spark, sf001).telemetry
-    forecast = daily.sensor_forecast(telemetry, origin).cache()
+    made = daily.sensor_forecast(telemetry, origin).cache()
     past = daily.daily_sensor_values(telemetry).where(F.col("day") <= origin)
     last = past.groupBy("pump_id", "sensor").agg(F.max_by("value", "day").alias("last"))
-    errors = forecast.join(last, ["pump_id", "sensor"]).groupBy("sensor").agg(
+    errors = made.join(last, ["pump_id", "sensor"]).groupBy("sensor").agg(
         F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("ours"), F.avg(F.abs(F.col("actual") - F.col("last"))).alias("repeated")
     )
     errors = errors.collect()
     assert len(errors) == 4 and all(e.ours <= 0.95 * e.repeated for e in errors), errors
-    assert forecast.count() == 14 * last.count() and forecast.where("forecast is null or isnan(forecast)").isEmpty()
+    assert made.count() == 14 * last.count() and made.where("forecast is null or isnan(forecast)").isEmpty()
 
 
 def test_later_readings_do_not_change_a_forecast(spark, odd_dir):
@@ -79,3 +79,15 @@ def test_found_reports_hold_words_of_the_request(spark, sf001):
     possible = sharing.groupBy("query_id").count().select(F.sum(F.least("count", F.lit(10)))).first()[0]
     got = meaning.search_by_meaning(reports, queries).join(sharing, ["query_id", "file_name"]).count()
     assert got >= 0.8 * possible
+
+
+def test_failure_forecast_without_history(spark, odd_dir):
+    t = read_fleet_tables(spark, odd_dir)
+    scored = forecast.failure_forecast(t.telemetry.limit(0), t.assets, t.incidents.limit(0))
+    assert scored.holdout_auc is None and scored.predictions.where("incident_probability is not null").isEmpty()
+    assert scored.predictions.count() == t.assets.select("pump_id").distinct().count()
+
+
+def test_quoted_values_are_no_dimensions(spark, odd_dir):
+    t = read_fleet_tables(spark, odd_dir)
+    assert metrics.table_metrics(t, ("total_incidents",), (), "incident_type = 'component'").first().total_incidents == 0

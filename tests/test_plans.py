@@ -40,3 +40,12 @@ def test_health_joins_only_aggregated_children(spark, data_root):
     for table in ("pump_telemetry", "incident_log", "fault_history"):
         assert plan.count(f"{table}.parquet") == 1
     assert plan.count("partial_avg(pump_vibration_rms") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["report_fields", "reports_mentioning", "cost_benefit", "technician_workload", "report_id_mismatches", "high_vibration_with_reports", "search_reports"],
+)
+def test_report_texts_are_not_shuffled(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert "Exchange hashpartitioning(path" not in plan and plan.count("first(content") == 0

@@ -222,7 +222,7 @@ def test_saved_queries_run_over_registered_views(spark, data_root):
 
 def test_write_table_and_retirement_mentions(spark, data_root, scratch_dir):
     assets = read_table(spark, f"{data_root}/sf0.001", "asset_master")
-    assert files.write_table(assets, os.path.join(scratch_dir, "a"), ("model",)) == assets.count()
+    assert files.write_table(assets, os.path.join(scratch_dir, "a"), ("model",)).exceptAll(assets).isEmpty()
     found = jobs.reports_recommending_retirement(spark, f"{data_root}/sf0.01").collect()
     assert all(r.matched_phrases == ["retirement"] for r in found)
 
