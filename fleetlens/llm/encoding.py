@@ -7,6 +7,7 @@ import re
 import struct
 from functools import cache
 
+import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -89,6 +90,14 @@ class WordEncoder(dict):
         return self.whole(first) + b"".join(map(self.__getitem__, words))
 
 
+def narrow_ids(ids: bytes, id_bytes: int) -> np.ndarray:
+    """Ids of 32 bits as ids of ``id_bytes`` bytes; raises ValueError if one does not fit."""
+    wide = np.frombuffer(ids, "<u4")
+    if len(wide) and int(wide.max()) >> 8 * id_bytes:
+        raise ValueError(f"token id {wide.max()} does not fit in {id_bytes} bytes")
+    return wide.astype(f"<u{id_bytes}")
+
+
 @cache
 def word_encoder(path: str, plain_specials: bool = False) -> WordEncoder:
     """One encoder for each process, tokenizer file and treatment of special tokens."""

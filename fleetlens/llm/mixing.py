@@ -64,24 +64,25 @@ def mixing_plan(
     slots = materialize(sized.groupBy("source", slot.alias("slot")).agg(F.sum("size").alias("size")))
     targets = source_targets(slots, weights, total_share, most_repeats)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    targets = targets.withColumn("every", F.floor(rate)).withColumn("extra", (rate - F.floor(rate)) * F.col("source_size"))
+    targets = targets.withColumn("__every", F.floor(rate)).withColumn("extra", (rate - F.floor(rate)) * F.col("source_size"))
     middle = F.sum("size").over(Window.partitionBy("source").orderBy("slot")) - F.col("size") / 2
     bounds = (
         slots.withColumn("middle", middle)
-        .join(targets.select(F.col("source").alias("of"), "source_size", "target", "every", "extra"), F.col("source").eqNullSafe(F.col("of")))
-        .groupBy(F.col("source").alias("of"), "source_size", "target", "every")
-        .agg(F.coalesce(F.max(F.when(F.col("middle") <= F.col("extra"), F.col("slot"))), F.lit(-1)).alias("last_slot"))
+        .join(targets.select(F.col("source").alias("__of"), "source_size", "target", "__every", "extra"), F.col("source").eqNullSafe(F.col("__of")))
+        .groupBy(F.col("source").alias("__of"), "source_size", "target", "__every")
+        .agg(F.coalesce(F.max(F.when(F.col("middle") <= F.col("extra"), F.col("slot"))), F.lit(-1)).alias("__last_slot"))
     )
     own = [c for c in documents.columns if c not in ("size", "source_size", "target", "copies", "taken")]
     # Written first, so that Spark knows how small it is before it joins the documents.
-    planned = sized.select(*own, "size").join(materialize(bounds), F.col("source").eqNullSafe(F.col("of")), "left")
-    return planned.withColumn("copies", F.col("every") + (slot <= F.col("last_slot")).cast("long")).select(
+    planned = sized.select(*own, "size").join(materialize(bounds), F.col("source").eqNullSafe(F.col("__of")), "left")
+    return planned.withColumn("copies", F.col("__every") + (slot <= F.col("__last_slot")).cast("long")).select(
         *own, "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
 
 
 def mix_sources(documents: DataFrame, **settings) -> DataFrame:
-    """The mixed corpus: each document repeated as often as ``mixing_plan`` takes it."""
-    plan = mixing_plan(documents, **settings)
-    again = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return plan.withColumn("again", again).select(*documents.columns)
+    """The mixed corpus: each document repeated as often as ``mixing_plan`` takes it, with its own columns."""
+    whole = documents.select("doc_id", "text", "source", F.struct("*").alias("__document"))
+    plan = mixing_plan(whole, **settings)
+    again = F.explode(F.array_repeat("__document", F.col("copies").cast("int"))).alias("__document")
+    return plan.select(again).select("__document.*")

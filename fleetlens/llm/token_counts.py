@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.encoding import word_encoder
+from fleetlens.llm.encoding import narrow_ids, word_encoder
 
 #: Ids in a block; a task holds one block at a time.
 BLOCK_IDS = 1 << 20
@@ -48,7 +48,7 @@ def token_stream_blocks(documents: DataFrame, tokenizer_path: str, end_id: int,
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                held += np.frombuffer(encoder.encode(text.as_py()), "<u4").astype("<u2").tobytes() + end
+                held += narrow_ids(encoder.encode(text.as_py()), 2).tobytes() + end
                 names.append(doc_id)
                 while len(held) >= 2 * block_ids:
                     yield cut(2 * block_ids)

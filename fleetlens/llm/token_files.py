@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.elias_fano import EliasFano
-from fleetlens.llm.encoding import word_encoder
+from fleetlens.llm.encoding import narrow_ids, word_encoder
 from fleetlens.session import materialize
 
 _MAGIC = int.from_bytes(b"TOKS", "little")
@@ -53,7 +53,7 @@ class TokenFile:
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, id_bytes: int = 2) -> None:
     """Encode whole texts, in ascending doc_id order, into new token files under ``path``.
 
-    Each document ends with ``end_id``. Null texts are empty; rows without doc_id come last.
+    Each document ends with ``end_id``; an id that ``id_bytes`` cannot hold is an error. Null texts are empty; rows without doc_id come last.
     Spark's own writer stores the files, so any file system works and lost tasks are redone.
     """
 
@@ -69,7 +69,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.frombuffer(encoder.encode(text.as_py()) + end, "<u4").astype(f"<u{id_bytes}")
+                ids = narrow_ids(encoder.encode(text.as_py()) + end, id_bytes)
                 if held and held + len(ids) > FILE_IDS:
                     yield file()
                     names, texts, held = [], [], 0

@@ -127,6 +127,37 @@ def test_mixing_nears_its_targets(spark, documents, nothing, odd_rows):
     assert mixing.mix_sources(documents).columns == documents.columns
 
 
+def test_mixing_leaves_columns_alone(spark):
+    names = ["size", "source_size", "target", "copies", "taken", "again", "every", "last_slot", "of", "extra", "slot"]
+    rows = spark.createDataFrame([(i, "w " * 9, f"s{i % 3}", *names) for i in range(60)], ["doc_id", "text", "source", *names])
+    mixed = mixing.mix_sources(rows)
+    assert not mixed.isEmpty() and mixed.columns == rows.columns and mixed.distinct().exceptAll(rows).isEmpty()
+    taken = {r.doc_id: r.taken // r["size"] for r in mixing.mixing_plan(rows).collect()}
+    assert collections.Counter(r.doc_id for r in mixed.collect()) == {i: n for i, n in taken.items() if n}
+
+
+@pytest.mark.parametrize("sizes", [{"a": 900, "b": 10, "c": 500, "d": 3}, {"a": 5, None: 5000, "b": 40}, {"x": 7}])
+def test_source_targets_after_capping(spark, sizes):
+    rows = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = dict(zip(names, [5, 2, 1, 5, 2, 1]))
+    want, open_sources, words = {}, set(names), 1.5 * sum(sizes.values())
+    while open_sources:  # share by weight, cut at the limit, and share the excess again
+        level = (words - sum(want.values())) / sum(weight[s] for s in open_sources)
+        full = {s for s in open_sources if level * weight[s] > 2 * sizes[s]}
+        want |= {s: 2 * sizes[s] for s in full} or {s: level * weight[s] for s in open_sources}
+        open_sources = open_sources - full if full else set()
+    got = {r.source: r.target for r in mixing.source_targets(rows, (5, 2, 1), 1.5, 2).collect()}
+    assert got == pytest.approx(want)
+
+
+def test_ids_too_large_for_their_width():
+    ids = np.array([1, 65_536], "<u4").tobytes()
+    assert encoding.narrow_ids(ids, 4).tolist() == [1, 65_536]
+    with pytest.raises(ValueError):
+        encoding.narrow_ids(ids, 2)
+
+
 def test_token_counts_across_blocks_and_in_flat_files(spark, documents, nothing, scratch_dir):
     plain = Tokenizer.from_file(tokenizer_file())
     want = {r.doc_id: len(plain.encode(r.text or "", add_special_tokens=False).ids) for r in documents.collect()}
