@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,3 +45,15 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = f"{new_run_folder(spark, 'intermediate')}"
     df.write.parquet(folder)
     return spark.read.parquet(folder)
+
+
+#: Rows of a few short columns that may be sent to every task (some 100 MB at most).
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(stored: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Have a stored table of short columns sent to every task in a join, if it has at most ``rows`` rows.
+
+    Larger tables are left to Spark, which shuffles both sides.
+    """
+    return F.broadcast(stored) if stored.count() <= rows else stored
