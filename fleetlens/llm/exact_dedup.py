@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm import fingerprint_exchange as fx
-from fleetlens.session import materialize
+from fleetlens.session import broadcast_if_small, materialize
 
 #: Slots of the duplicate bitmaps (2 MB); about ten slots for each repeated text keep
 #: chance suspects rare. More repeated texts only mean more texts to compare.
@@ -37,6 +37,17 @@ def repeated_texts(texts: DataFrame, slot_bits: int = SLOT_BITS):
     return fx.exchange(blocks, fx.count_levels((2,)), slot_bits)
 
 
+def repeat_test(documents: DataFrame, slot_bits: int) -> Callable[[Column], Column]:
+    """A test of texts without white space: false only where no other document has the same one."""
+    marks = repeated_texts(documents.select(F.xxhash64(without_spaces(F.col("text"))).alias("fingerprint")), slot_bits)
+
+    @F.pandas_udf("boolean")
+    def may_repeat(fingerprint: pd.Series) -> pd.Series:
+        return pd.Series(marks.value.of(fingerprint.to_numpy(np.int64).view(np.uint64)) > 0)
+
+    return lambda bare: may_repeat(F.xxhash64(bare))
+
+
 def exact_duplicates(documents: DataFrame, slot_bits: int = SLOT_BITS) -> DataFrame:
     """Group documents whose texts are equal apart from ASCII white space.
 
@@ -48,16 +59,13 @@ def exact_duplicates(documents: DataFrame, slot_bits: int = SLOT_BITS) -> DataFr
     kept, text_sha256 (of the text without white space). A null text counts as empty. Rows that
     repeat a doc_id are rows of their own, of which one stays; a null doc_id comes last.
     """
-    bare = without_spaces(F.col("text"))
-    rows = documents.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("n_chars"), bare.alias("bare"))
-    rows = rows.withColumn("fingerprint", F.xxhash64("bare"))
-    marks = repeated_texts(rows, slot_bits)
+    return _duplicates(documents, repeat_test(documents, slot_bits))
 
-    @F.pandas_udf("boolean")
-    def may_repeat(fingerprint: pd.Series) -> pd.Series:
-        return pd.Series(marks.value.of(fingerprint.to_numpy(np.int64).view(np.uint64)) > 0)
 
-    rows = rows.withColumn("suspect", may_repeat("fingerprint")).withColumn("text_sha256", F.sha2("bare", 256))
+def _duplicates(documents: DataFrame, may_repeat: Callable[[Column], Column]) -> DataFrame:
+    bare = without_spaces(F.col("text"))
+    rows = documents.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("n_chars"), bare.alias("bare"))
+    rows = rows.withColumn("suspect", may_repeat(F.col("bare"))).withColumn("text_sha256", F.sha2("bare", 256))
     alone = rows.where(~F.col("suspect")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
@@ -80,14 +88,19 @@ def distinct_documents(documents: DataFrame, slot_bits: int = SLOT_BITS) -> Data
     """The documents without those that repeat another's text, with all their columns.
 
     Rows without doc_id stay. Of rows equal in doc_id and, apart from white space, in text, any
-    one stays.
+    one stays. Texts that surely occur once stay where they are; only the others are joined
+    with the copies to drop.
     """
-    found = exact_duplicates(documents, slot_bits).where("doc_id is not null and not kept")
-    # Dropped rows are few; written first, Spark knows whether it can send them to every task.
+    may_repeat = repeat_test(documents, slot_bits)
+    found = _duplicates(documents, may_repeat).where("doc_id is not null and not kept")
     dropped = materialize(found.select("doc_id", "text_sha256", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("twin")).distinct())
-    key = F.sha2(without_spaces(F.col("text")), 256)
-    same = lambda other: (documents["doc_id"] == other["doc_id"]) & (key == other["text_sha256"])
-    others, twins = dropped.where("not twin"), dropped.where("twin")
-    single = documents.join(dropped, same(dropped), "left_anti")
-    repeated = documents.join(twins, same(twins), "left_semi").join(others, same(others), "left_anti")
-    return single.unionByName(repeated.withColumn("__text_key", key).dropDuplicates(["doc_id", "__text_key"]).drop("__text_key"))
+    bare = without_spaces(F.col("text"))
+    marked = documents.withColumn("__suspect", may_repeat(bare))
+    alone = marked.where(~F.col("__suspect")).drop("__suspect")
+    suspects = marked.where("__suspect").drop("__suspect").withColumn("__text_key", F.sha2(bare, 256))
+    same = lambda other: (suspects["doc_id"] == other["doc_id"]) & (suspects["__text_key"] == other["text_sha256"])
+    every, others, twins = (broadcast_if_small(d) for d in (dropped, dropped.where("not twin"), dropped.where("twin")))
+    single = suspects.join(every, same(every), "left_anti")
+    repeated = suspects.join(twins, same(twins), "left_semi").join(others, same(others), "left_anti")
+    kept = single.unionByName(repeated.dropDuplicates(["doc_id", "__text_key"]))
+    return alone.unionByName(kept.drop("__text_key"))

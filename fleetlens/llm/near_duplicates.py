@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm import fingerprint_exchange as fx
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.textbytes import IS_SPACE, RangeHasher, mix, slices, text_buffer
-from fleetlens.session import materialize
+from fleetlens.session import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 5
 #: Smallest likeness of a link, in hundredths.
@@ -264,4 +264,4 @@ def without_near_duplicates(documents: DataFrame, slot_bits: int = SLOT_BITS) ->
     """
     groups = near_duplicate_groups(documents, slot_bits)
     dropped = materialize(groups.where("doc_id != component_id").select("doc_id").distinct())
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*documents.columns)
