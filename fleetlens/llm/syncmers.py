@@ -1,125 +1,103 @@
-"""Fingerprint documents by closed syncmers, with Spark's own functions only."""
+"""Fingerprint documents by closed syncmers of their bytes, with Spark's own functions only."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words in an anchor; its inner substrings are single words.
-ANCHOR_WORDS = 4
-
+from fleetlens.functions.columns import let
 
-def word_hashes(text: Column) -> Column:
-    """A hash for each word between spaces; null counts as empty."""
-    return F.transform(F.split(F.coalesce(text, F.lit("")), " "), lambda w: F.xxhash64(w))
+#: Bytes in an anchor. Its inner substrings are single bytes.
+ANCHOR_BYTES = 16
 
+# A sketch holds an anchor as one long: 31 bits of hash, one bit left free for comparisons,
+# and 31 bits of place. Longs are sorted and compared without unpacking.
+_FREE_BIT = 1 << 31
 
-def closed_syncmers(hashes: Column, words: int = ANCHOR_WORDS) -> Column:
-    """Anchors of a text in order: array of (position of the first word from 0, hash).
 
-    A run of ``words`` words is an anchor if the smallest of its word hashes stands first or
-    last. That depends on nothing outside the run, so an edit only changes anchors that it
-    touches, and anchors of two texts can be matched by position.
-    """
-    first = F.sequence(F.lit(1), F.size(hashes) - words + 1)
-    runs = F.when(F.size(hashes) >= words, first).otherwise(F.array().cast("array<int>"))
+#: Bytes from the smallest to the largest, by their last hexadecimal digit; 0 is larger than all of
+#: these. Small groups come first, as one smallest byte in a run is likeliest if few bytes are small.
+_ORDER = ((15, 16), (12, 15), (6, 12), (1, 6))
 
-    def at_edge(i: Column) -> Column:
-        inner = F.least(*(F.element_at(hashes, i + k) for k in range(words)))
-        return (inner == F.element_at(hashes, i)) | (inner == F.element_at(hashes, i + (words - 1)))
 
-    def anchor(i: Column) -> Column:
-        return F.struct((i - 1).alias("position"), F.xxhash64(*(F.element_at(hashes, i + k) for k in range(words))).alias("hash"))
+def _byte_class(end: int, start: int = 0) -> str:
+    """Regex class of the bytes whose last hexadecimal digit is from ``start`` to before ``end``."""
+    return "[" + "".join(f"\\x{high:x}{low:x}" for high in range(16) for low in range(start, end)) + "]"
 
-    return F.transform(F.filter(runs, at_edge), anchor)
 
+def syncmer_patterns(size: int = ANCHOR_BYTES) -> tuple[str, str]:
+    """Regexes that capture each run of ``size`` bytes whose one smallest byte stands first, or last.
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once: it goes through an array of one element."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+    Each looks for the smallest byte and only then at the bytes after or before it.
+    """
+    levels = [(_byte_class(end, start), f"{_byte_class(start)}{{{size - 1}}}") for start, end in _ORDER]
+    first = "|".join(f"{smallest}(?={larger})" for smallest, larger in levels)
+    last = "|".join(f"{smallest}(?<={larger}{smallest})" for smallest, larger in levels)
+    return f"(?s)(?:{first})(?<=(?=(.{{{size}}})).)", f"(?s)(?:{last})(?<=(.{{{size}}}))"
 
 
-def anchor_sketch(text: Column, words: int = ANCHOR_WORDS) -> Column:
-    """All anchors of a text in order, as ``closed_syncmers`` gives them.
+def closed_syncmers(text: Column) -> tuple[Column, Column]:
+    """The anchors of a text whose smallest byte stands first, and those where it stands last.
 
-    A text with fewer than ``words`` words, or by chance without anchors, has the hash of all
-    its words instead. Equal texts have equal sketches.
+    Both are arrays in the order of the text, of strings with one character for each byte of UTF-8.
+    Whether a run of bytes is an anchor depends on nothing outside the run, so an edit changes only
+    the anchors that it touches.
     """
+    data = F.decode(F.encode(text, "UTF-8"), "ISO-8859-1")
+    first, last = (F.regexp_extract_all(data, F.lit(pattern), F.lit(1)) for pattern in syncmer_patterns())
+    return first, last
 
-    def sketch(hashes: Column) -> Column:
-        whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(hashes).alias("hash")))
-        return _with(closed_syncmers(hashes, words), lambda anchors: F.when(F.size(anchors) > 0, anchors).otherwise(whole))
 
-    return _with(word_hashes(text), sketch)
+def anchor_sketch(text: Column) -> Column:
+    """All anchors of a text, each as one long of its hash and its place among those of its kind.
 
-
-def fingerprint(sketch: Column) -> Column:
-    """A sketch as text: 17 hexadecimal digits for each anchor.
-
-    The first digit says how many words the anchor begins after the one before it, or after the
-    start of the text. Anchors are never further apart than ``ANCHOR_WORDS - 1`` words, because
-    the smallest word between two of them would make another. The others are the hash.
+    A text too short for an anchor, or by chance without one, has the hash of the whole text
+    instead; null counts as empty. Equal texts have equal sketches.
     """
 
-    def digits(anchors: Column) -> Column:
-        def one(anchor: Column, i: Column) -> Column:
-            before = F.coalesce(F.get(anchors, i - 1)["position"], F.lit(0))
-            return F.concat(F.hex(anchor["position"] - before), F.lpad(F.hex(anchor["hash"]), 16, "0"))
-
-        return F.array_join(F.transform(anchors, one), "")
+    def packed(part: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(part).bitwiseAND(F.lit(_FREE_BIT - 1)), 32) + place
 
-    return _with(sketch, digits)
+    def sketch(text: Column) -> Column:
+        anchors = F.concat(*(F.transform(found, packed) for found in closed_syncmers(text)))
+        return let(anchors, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(packed(text, F.lit(0)))))
 
+    return let(F.coalesce(text, F.lit("")), sketch)
 
-def _without_common_start(pair: Column) -> Column:
-    """Move the equal elements at the start of arrays ``a`` and ``b`` into the count ``n``, and turn the rest around."""
-    differs = F.array_position(F.zip_with(pair["a"], pair["b"], lambda x, y: x.eqNullSafe(y)), False)
 
-    def rest(at: Column) -> Column:
-        equal = F.when(at == 0, F.size(pair["a"])).otherwise(at.cast("int") - 1)
-        left = (F.reverse(F.slice(pair[c], equal + 1, F.size(pair[c]))).alias(c) for c in "ab")
-        return F.struct(*left, (pair["n"] + equal).alias("n"))
-
-    return _with(differs, rest)
+def fingerprint(sketch: Column) -> Column:
+    """A sketch as text: the hashes of its anchors, eight hexadecimal digits each."""
+    return F.array_join(F.transform(sketch, lambda anchor: F.lpad(F.hex(F.shiftright(anchor, 32)), 8, "0")), "")
 
 
-def common_in_order(one: Column, other: Column) -> Column:
-    """Length of the longest common subsequence of two arrays without nulls.
+def likeness(one: Column, other: Column, reach: float = 0.5) -> Column:
+    """Share of anchors that two sketches have in common at like places, from 0 to 1.
 
-    Equal starts and ends are only counted, and elements that one array lacks are left out. For
-    what remains, ``ends[k]`` is the earliest place in the other array where k + 1 elements are
-    matched; each element of the first moves these places forward, the latest one first.
+    Twice the matched anchors over the anchors of both. An anchor that repeats is matched as often
+    as both texts hold it. Anchors match only if their first places in the two sketches are at most
+    ``reach`` times the longer sketch apart. One sort brings equal anchors together, so the work
+    hardly grows faster than the texts.
     """
 
-    def match(ends: Column, place: Column) -> Column:
-        def moved(n: Column) -> Column:
-            return F.concat(F.slice(ends, 1, n), F.array(place), F.slice(ends, n + 2, F.size(ends)))
-
-        further = F.coalesce(F.get(ends, F.size(ends) - 1), F.lit(0)) < place
-        return F.when(further, F.array_append(ends, place)).otherwise(_with(F.size(F.filter(ends, lambda e: e < place)), moved))
-
-    def matched(pair: Column) -> Column:
-        def places(x: Column) -> Column:
-            return F.filter(F.sequence(F.size(pair["b"]), F.lit(1), F.lit(-1)), lambda j: F.get(pair["b"], j - 1) == x)
+    def matched(anchors: Column) -> Column:
+        def key(i: Column) -> Column:
+            return F.shiftright(F.get(anchors, i), 31)  # the hash, and in the last bit which text it is from
 
-        return F.size(F.aggregate(pair["a"], F.array().cast("array<int>"), lambda ends, x: F.aggregate(places(x), ends, match)))
+        def place(i: Column) -> Column:
+            return F.get(anchors, i).bitwiseAND(F.lit(_FREE_BIT - 1))
 
-    def middle(pair: Column) -> Column:
-        def shared(both: Column) -> Column:
-            only = F.struct(*(F.filter(pair[c], lambda x: F.array_contains(both, x)).alias(c) for c in "ab"))
-            return F.when(F.size(both) == 0, 0).otherwise(_with(only, matched))
+        def shared(starts: Column) -> Column:
+            def copies(start: Column, i: Column) -> Column:
+                after = F.get(starts, i + 1)
+                end = F.coalesce(F.get(starts, i + 2), F.size(anchors))
+                both = (key(start) % 2 == 0) & (key(after) == key(start) + 1)
+                near = F.abs(place(start) - place(after)) <= reach * F.greatest(F.size(one), F.size(other))
+                return F.when(both & near, F.least(after - start, end - after)).otherwise(0)
 
-        return pair["n"] + _with(F.array_intersect(pair["a"], pair["b"]), shared)
+            return F.aggregate(F.transform(starts, copies), F.lit(0), lambda total, n: total + n)
 
-    pair = F.struct(one.alias("a"), other.alias("b"), F.lit(0).alias("n"))
-    return _with(_with(_with(pair, _without_common_start), _without_common_start), middle)
+        places = F.sequence(F.lit(0), F.size(anchors) - 1)
+        return let(F.filter(places, lambda i: (i == 0) | (key(i) != key(i - 1))), shared)
 
-
-def likeness(one: Column, other: Column) -> Column:
-    """Share of anchors that two sketches have in common in the same order, from 0 to 1.
-
-    Twice the anchors matched in order over the anchors of both; repeated ones count each time.
-    """
-    return 2 * common_in_order(one["hash"], other["hash"]) / (F.size(one) + F.size(other))
+    together = F.sort_array(F.concat(one, F.transform(other, lambda anchor: anchor + F.lit(_FREE_BIT))))
+    return F.when(one == other, 1.0).otherwise(2 * let(together, matched) / (F.size(one) + F.size(other)))

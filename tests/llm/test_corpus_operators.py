@@ -285,35 +285,51 @@ def test_quality_of_held_out_texts(spark, nothing, odd_rows):
     assert {r.score for r in quality.score_documents(odd_rows, labels.limit(0)).collect()} == {0.5}
 
 
-def test_syncmer_fingerprints(spark):
-    text = " ".join(f"w{i}" for i in range(40))
-    rows = spark.createDataFrame([(text, text), (text, "new " + text), (text, "other words here only now"), ("", None), ("a b", "a b")], "x string, y string")
-    near = [r[0] for r in rows.select(syncmers.likeness(syncmers.anchor_sketch(F.col("x")), syncmers.anchor_sketch(F.col("y")))).collect()]
-    assert near[0] == near[3] == near[4] == 1 and 0.9 < near[1] <= 1 and near[2] == 0
-    anchors = rows.select(*(syncmers.closed_syncmers(syncmers.word_hashes(F.col(c))).alias(c) for c in "xy")).collect()[1]
-    # A word in front only shifts the anchors behind it.
-    assert {(a.position + 1, a.hash) for a in anchors.x} <= {tuple(a) for a in anchors.y}
+def _anchors(text):
+    """Runs of 16 bytes whose one smallest byte, by groups of last digits, stands first; then those where it stands last."""
+    rank = [next((n for n, low in enumerate((15, 12, 6, 1)) if b % 16 >= low), 4) for b in text.encode()]
+    runs = [(i, rank[i : i + 16]) for i in range(len(rank) - 15)]
+    return [[text.encode()[i : i + 16] for i, run in runs if run[edge] == min(run) and run.count(min(run)) == 1] for edge in (0, 15)]
 
 
-def test_likeness_counts_repeated_anchors_in_order(spark):
+def test_syncmers_are_the_runs_with_their_smallest_byte_at_an_edge(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(letters, k=rng.randrange(400))) for letters in ("etaoin shrdlu\n", "ACGT", "0123456789", "été 東京都で🙂", "\x00\r\n 0") for _ in range(12)]
+    first, last = syncmers.closed_syncmers(F.col("text"))
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", first.alias("first"), last.alias("last")).collect()
+    assert sum(len(r.first) + len(r["last"]) for r in rows) > 200
+    for r in rows:
+        assert [[a.encode("latin-1") for a in found] for found in (r.first, r["last"])] == _anchors(r.text)
+
+
+def test_likeness_of_edited_texts(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(20_000)]
+    rows = [("", None, ""), ("a b", "a b", "a c")]
+    for separator, n in ((" ", 2000), ("", 2000), ("\n", 2000), (" ", 100_000)):
+        text, other = (separator.join(rng.choices(words, k=n)) for _ in range(2))
+        quarter = len(text) // 4
+        rows.append((text, text[:-quarter] + other[:quarter], other))
+    sketches = spark.createDataFrame(rows, "x string, y string, z string").select(*(syncmers.anchor_sketch(F.col(c)).alias(c) for c in "xyz"))
+    near = sketches.select(syncmers.likeness(F.col("x"), F.col("y")).alias("edited"), syncmers.likeness(F.col("x"), F.col("z")).alias("other")).collect()
+    assert [tuple(r) for r in near[:2]] == [(1, 1), (1, 0)]
+    assert all(0.65 < r.edited < 0.85 and r.other < 0.01 for r in near[2:])
+
+
+def test_likeness_counts_repeated_anchors(spark):
     rng = random.Random(5)
     line = "the same line again and again "
-    texts = [" ".join(rng.choices("abcde", k=rng.randrange(60))) for _ in range(60)] + [line * 50 + "end", line * 40 + "other words stand at the end of it"]
-    rows = spark.createDataFrame(list(zip(texts, texts[1:])), "x string, y string")
-    sketches = rows.select(*(syncmers.anchor_sketch(F.col(c)).alias(c) for c in "xy"))
+    texts = [" ".join(rng.choices(["alpha", "or", "none", "moon"], k=rng.randrange(60))) for _ in range(60)] + [line * 50 + "end", line * 40 + "other words stand at the end of it"]
+    sketches = spark.createDataFrame(list(zip(texts, texts[1:])), "x string, y string").select(*(syncmers.anchor_sketch(F.col(c)).alias(c) for c in "xy"))
     for r in sketches.select("x", "y", syncmers.likeness(F.col("x"), F.col("y")).alias("near"), syncmers.fingerprint(F.col("x")).alias("print")).collect():
-        longest = [0] * (len(r.y) + 1)
-        for a in r.x:
-            above = longest[:]
-            for j, b in enumerate(r.y):
-                longest[j + 1] = above[j] + 1 if a.hash == b.hash else max(above[j + 1], longest[j])
-        assert r.near == 2 * longest[-1] / (len(r.x) + len(r.y))
-        found, position = [], 0
-        for i in range(0, len(r.print), 17):
-            position += int(r.print[i], 16)
-            found.append((position, int(r.print[i + 1 : i + 17], 16)))
-        assert found == [(a.position, a.hash % 2**64) for a in r.x]
-    assert r.near > 0.8
+        places = [{}, {}]
+        for found, sketch in zip(places, (r.x, r.y)):
+            for anchor in sketch:
+                found.setdefault(anchor >> 32, []).append(anchor % 2**31)
+        x, y = places
+        shared = sum(min(len(x[h]), len(y[h])) for h in x.keys() & y.keys() if abs(x[h][0] - y[h][0]) <= max(len(r.x), len(r.y)) / 2)
+        assert r.near == 2 * shared / (len(r.x) + len(r.y))
+        assert r.print == "".join(f"{anchor >> 32:08X}" for anchor in r.x)
 
 
 def test_archives_and_their_index(spark, scratch_dir):
