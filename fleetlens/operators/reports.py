@@ -118,10 +118,29 @@ def cost_benefit(reports: DataFrame) -> DataFrame:
         "file_name",
         *[name for name, _ in COST_LABELS],
         (F.col("emergency_cost") - F.col("planned_cost")).cast("decimal(18,2)").alias("cost_avoided"),
-        F.when(
-            F.col("replacement_cost") != 0,
-            F.col("cumulative_cost").cast("double") / F.col("replacement_cost").cast("double"),
-        ).alias("repair_to_replacement_ratio"),
+        _repair_ratio(F.col("cumulative_cost"), F.col("replacement_cost")).alias("repair_to_replacement_ratio"),
+    )
+
+
+def _repair_ratio(cumulative: Column, replacement: Column) -> Column:
+    return F.when(replacement != 0, cumulative.cast("double") / replacement.cast("double"))
+
+
+def replacement_evidence(reports: DataFrame) -> DataFrame:
+    """What each report says for or against replacing its pump, from one reading of the text.
+
+    Columns: pump_id, service_date, ratio of repair to replacement cost, retirement (whether the
+    recommendations mention it) and digest, which is equal for equal texts.
+    """
+    c = F.col("content")
+    labels = dict(COST_LABELS)
+    advice = F.filter("sections", lambda s: F.lower(s["section"]) == "recommendations")
+    return text.with_sections(reports).select(
+        "pump_id",
+        text.first_date(text.labelled_value(c, "Service Date")).alias("service_date"),
+        _repair_ratio(_cost(c, labels["cumulative_cost"]), _cost(c, labels["replacement_cost"])).alias("ratio"),
+        (F.size(_matched(F.transform(advice, lambda s: s["body"]), ("retirement",))) > 0).alias("retirement"),
+        F.sha2(c, 256).alias("digest"),
     )
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import analyses, backtest, daily, events, forecast, health, meaning, metrics, quality, reports, risk, search, sketches
+from fleetlens.operators import analyses, backtest, daily, events, forecast, health, meaning, metrics, quality, reports, risk, search, services, sketches, training
 from fleetlens.plans import views
 from fleetlens.session import new_run_folder
 from fleetlens.sources import files, loader
@@ -324,6 +324,23 @@ def cost_benefit(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.cost_benefit(_reports(spark, source_dir))
 
 
+def overdue_services(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Scheduled services missed or done late, with the incidents that happened meanwhile."""
+    return services.overdue_services(_reports(spark, source_dir), read_fleet_tables(spark, source_dir).incidents, as_of)
+
+
+def service_outcomes(spark: SparkSession, source_dir: str, until=DEFAULT_AS_OF, span: int = 30) -> DataFrame:
+    """By service type, the change in vibration and the share of services that an incident followed."""
+    t = read_fleet_tables(spark, source_dir)
+    return services.service_outcomes(_reports(spark, source_dir), t.telemetry, t.incidents, until, span)
+
+
+def replacement_cases(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Pumps with grounds for replacement, with the evidence for each."""
+    t = read_fleet_tables(spark, source_dir)
+    return services.replacement_cases(t.assets, t.incidents, _reports(spark, source_dir), as_of)
+
+
 def technician_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reports and service hours per technician and month."""
     return reports.technician_workload(reports.report_fields(_reports(spark, source_dir)))
@@ -454,6 +471,15 @@ def load_constrained_tables(spark: SparkSession, source_dir: str, target: str |
     return loader.load_constrained_tables(read_fleet_tables(spark, source_dir), _target(spark, "constrained_tables", target))
 
 
+def failure_training_set(
+    spark: SparkSession, source_dir: str, first_day="2024-02-01", last_day="2024-12-01", window: int = 30, horizon: int = 30, target: str | None = None
+) -> DataFrame:
+    """Write the table that failure models are trained on, and return it."""
+    t = read_fleet_tables(spark, source_dir)
+    rows = training.failure_training_set(t.assets, t.telemetry, t.incidents, t.faults, first_day, last_day, window, horizon)
+    return files.write_table(rows, _target(spark, "failure_training_set", target))
+
+
 def load_maintenance_reports(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write the reports table from the landed report files."""
     return loader.load_maintenance_reports(read_table(spark, source_dir, "report_files"), _target(spark, "reports", target))

@@ -61,6 +61,10 @@ KEYS = {
     "failure_risk_backtest": ["cutoff", "risk_category"],
     "sensor_forecast": ["pump_id", "sensor", "day"],
     "search_reports_by_meaning": ["query_id", "rank"],
+    "overdue_services": ["pump_id", "due_date"],
+    "service_outcomes": ["service_type"],
+    "replacement_cases": ["pump_id"],
+    "failure_training_set": ["pump_id", "day"],
 }
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.operators import daily_sql, metrics_sql, reports_sql
+from fleetlens.operators import daily_sql, metrics_sql, reports_sql, services_sql, training_sql
 from fleetlens.streaming import streams_sql
 from fleetlens.plans import jobs
 from tests.compare import assert_same_rows, duck_rows
@@ -53,6 +53,10 @@ CASES = [
     ("failure_episodes", daily_sql.FAILURE_EPISODES_SQL, False),
     ("failure_risk_backtest", daily_sql.FAILURE_RISK_BACKTEST_SQL, False),
     ("load_constrained_tables", daily_sql.CONSTRAINED_ROW_COUNTS_SQL, False),
+    ("overdue_services", services_sql.OVERDUE_SERVICES_SQL, False),
+    ("service_outcomes", services_sql.SERVICE_OUTCOMES_SQL, False),
+    ("replacement_cases", services_sql.REPLACEMENT_CASES_SQL, False),
+    ("failure_training_set", training_sql.FAILURE_TRAINING_SET_SQL, False),
 ]
 
 
