@@ -28,10 +28,13 @@ def _byte_class(end: int, start: int = 0) -> str:
 def syncmer_patterns(size: int = ANCHOR_BYTES) -> tuple[str, str]:
     """Regexes that capture each run of ``size`` bytes whose one smallest byte stands first, or last.
 
-    Each looks for the smallest byte and only then at the bytes after or before it.
+    Each looks for the smallest byte and only then at the bytes after or before it. Of several equal
+    smallest bytes the first counts, unless they end in F, which would make anchors too dense. So
+    texts that repeat few characters, such as tables of numbers, have anchors too.
     """
     levels = [(_byte_class(end, start), f"{_byte_class(start)}{{{size - 1}}}") for start, end in _ORDER]
-    first = "|".join(f"{smallest}(?={larger})" for smallest, larger in levels)
+    ahead = [levels[0][1], *(f"{_byte_class(end)}{{{size - 1}}}" for _, end in _ORDER[1:])]
+    first = "|".join(f"{smallest}(?={others})" for (smallest, _), others in zip(levels, ahead))
     last = "|".join(f"{smallest}(?<={larger}{smallest})" for smallest, larger in levels)
     return f"(?s)(?:{first})(?<=(?=(.{{{size}}})).)", f"(?s)(?:{last})(?<=(.{{{size}}}))"
 

@@ -286,10 +286,11 @@ def test_quality_of_held_out_texts(spark, nothing, odd_rows):
 
 
 def _anchors(text):
-    """Runs of 16 bytes whose one smallest byte, by groups of last digits, stands first; then those where it stands last."""
+    """Runs of 16 bytes whose smallest byte, by groups of last digits, stands first; then those where it stands last."""
     rank = [next((n for n, low in enumerate((15, 12, 6, 1)) if b % 16 >= low), 4) for b in text.encode()]
     runs = [(i, rank[i : i + 16]) for i in range(len(rank) - 15)]
-    return [[text.encode()[i : i + 16] for i, run in runs if run[edge] == min(run) and run.count(min(run)) == 1] for edge in (0, 15)]
+    at_edge = [[i for i, run in runs if run[edge] == min(run) < 4 and (run.count(min(run)) == 1 or edge == 0 < min(run))] for edge in (0, 15)]
+    return [[text.encode()[i : i + 16] for i in places] for places in at_edge]
 
 
 def test_syncmers_are_the_runs_with_their_smallest_byte_at_an_edge(spark):
