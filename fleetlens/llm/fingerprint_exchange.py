@@ -2,10 +2,11 @@
 
 Every task sorts the 64-bit fingerprints of its rows and sends each owner of a value range a
 Golomb-coded block of the values in that range. An owner merges its blocks and answers with a
-bitmap of its range in which values seen more than once are marked. The joined bitmaps have a
-fixed size of ``2 ** slot_bits`` slots, so they can be sent to every task, which then knows
-which of its rows may have a partner elsewhere. Values that share a slot can only add
-suspects, never hide one; callers settle suspects exactly.
+bitmap of its range in which values seen more than once are marked. The joined bitmaps have
+``2 ** slot_bits`` slots, so they can be sent to every task, which then knows which of its rows
+may have a partner elsewhere. Values that share a slot can only add suspects, never hide one;
+callers settle suspects exactly. A larger corpus gets more slots, or chance suspects would
+outgrow it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Slots an owner answers for, as a power of two (16 KB per bitmap).
 OWNER_SLOT_BITS = 17
@@ -28,6 +30,12 @@ BLOCK_FINGERPRINTS = 2 << 20
 BLOCK_SCHEMA = "owner int, block binary"
 
 
+def slot_bits_for(texts: DataFrame, least: int, most: int) -> int:
+    """Slots for the ``text`` column, as a power of two: ``2 ** least`` up to a GB, then in proportion to its bytes."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return min(most, least + max(0, (size - 1) >> 30).bit_length())
+
+
 def golomb_encode(values: np.ndarray) -> bytes:
     """Code ascending integers by their gaps: unary quotients, then fixed-width remainders."""
     gaps = np.diff(values, prepend=np.zeros(1, values.dtype))
@@ -139,7 +147,7 @@ def exchange(
 
     ``levels`` gets the tails (counts or tags) of the merged values and where each distinct
     value starts, and returns its mark, below ``2 ** n_planes``. The driver joins
-    ``n_planes * 2 ** slot_bits`` bits, whatever the size of the input.
+    ``n_planes * 2 ** slot_bits`` bits, which arrive compressed.
     """
     owner_bytes = (1 << OWNER_SLOT_BITS) // 8
 
@@ -160,12 +168,12 @@ def exchange(
         np.maximum.at(best, slots, marks[marks > 0])
         if best.any():
             bits = b"".join(np.packbits((best >> k) & 1).tobytes() for k in range(n_planes))
-            yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([bits], pa.binary())], ["owner", "bits"])
+            yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([zlib.compress(bits, 1)], pa.binary())], ["owner", "bits"])
 
     answers = blocks.groupBy("owner").applyInArrow(merge, "owner int, bits binary")
     planes = np.zeros((n_planes, (1 << slot_bits) // 8), np.uint8)
     # One job for all owners; the answers together are no larger than the bitmaps.
     for row in answers.collect():
         at = row.owner * owner_bytes
-        planes[:, at : at + owner_bytes] = np.frombuffer(row.bits, np.uint8).reshape(n_planes, owner_bytes)
+        planes[:, at : at + owner_bytes] = np.frombuffer(zlib.decompress(row.bits), np.uint8).reshape(n_planes, owner_bytes)
     return blocks.sparkSession.sparkContext.broadcast(SlotMarks(planes, slot_bits))

@@ -24,8 +24,8 @@ from fleetlens.session import materialize
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 50
-#: Slots of the bitmaps of repeated anchors (two bits each, 64 MB in all).
-SLOT_BITS = 28
+#: Slots of the bitmaps of repeated anchors, for small and for large corpora (two bits each, 64 to 128 MB in all).
+SLOT_BITS = (28, 29)
 #: Rows without doc_id stand behind all others.
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -186,7 +186,7 @@ def cut_repeats(text: bytes, places: list[tuple[int, int]]) -> tuple[list[bytes]
     return kept, runs
 
 
-def remove_repeated_spans(documents: DataFrame, match: int = MATCH_BYTES, width: int = ANCHOR_BYTES, slot_bits: int = SLOT_BITS) -> DataFrame:
+def remove_repeated_spans(documents: DataFrame, match: int = MATCH_BYTES, width: int = ANCHOR_BYTES, slot_bits: int | None = None) -> DataFrame:
     """Remove each byte covered by a string of ``match`` bytes that also starts earlier.
 
     Earlier means in a document of smaller doc_id, or before in the same one. Strings are judged
@@ -197,15 +197,23 @@ def remove_repeated_spans(documents: DataFrame, match: int = MATCH_BYTES, width:
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.hash(text).alias("digest"), text.alias("text"))
-    rows = rows.select("id", "digest", "text")  # the same columns everywhere, so that the texts are shuffled once
-    places = repeated_places(rows, match, width, slot_bits)
+    places = repeated_places(rows, match, width, slot_bits or fx.slot_bits_for(rows, *SLOT_BITS))
     places = places.groupBy("id", "digest").agg(F.collect_list(F.struct("start", "length")).alias("places"))
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 1)
+        for batch in batches:
+            texts = [text.as_buffer() for text in batch.column("text").cast(pa.large_binary())]
+            columns = [batch.column("id"), batch.column("digest"), pa.array([t.size for t in texts], pa.int64())]
+            columns.append(pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "size", "packed"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
         for batch in batches:
             kept, removed, runs, sizes = [], [], [], []
-            for text, row in zip(batch.column("text").cast(pa.large_binary()), batch.column("places")):
-                text = text.as_py()
+            for text, size, row in zip(batch.column("packed"), batch.column("size").to_pylist(), batch.column("places")):
+                text = codec.decompress(text.as_buffer(), size, asbytes=True)
                 spans = row.values if row.is_valid else None
                 pairs = list(zip(spans.field("start").to_pylist(), spans.field("length").to_pylist())) if spans is not None else []
                 parts, n = cut_repeats(text, pairs)
@@ -216,7 +224,9 @@ def remove_repeated_spans(documents: DataFrame, match: int = MATCH_BYTES, width:
             columns = [batch.column("doc_id"), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = rows.join(places, ["id", "digest"], "left").select(F.when(F.col("id") != _LAST_ID, F.col("id")).alias("doc_id"), "text", "places")
+    # All texts are shuffled to meet their places; compressed one by one they take about half the room.
+    texts = rows.mapInArrow(packed, "id long, digest int, size long, packed binary")
+    joined = texts.join(places, ["id", "digest"], "left").select(F.when(F.col("id") != _LAST_ID, F.col("id")).alias("doc_id"), "size", "packed", "places")
     return joined.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 

@@ -353,3 +353,10 @@ def test_archives_and_their_index(spark, scratch_dir):
 
 def test_statistics_of_odd_texts_are_finite():
     assert np.isfinite(quality.document_statistics(pa.array([None, "", " ", "\n\n", "é" * 9, "a b"]))).all()
+
+
+def test_larger_corpora_get_more_slots(spark):
+    three_gb = spark.range(3 << 10).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    assert fingerprint_exchange.slot_bits_for(three_gb, 20, 30) == 22
+    assert fingerprint_exchange.slot_bits_for(three_gb, 20, 21) == 21
+    assert fingerprint_exchange.slot_bits_for(three_gb.limit(1), 20, 30) == 20
