@@ -29,8 +29,8 @@ ORDERS = 3
 LEADER_ORDERS = 6
 #: Numbers of documents at which a shingle moves to the next class of the orders.
 FREQUENCIES = (2, 8, 32, 128, 512, 2048, 8192)
-#: Slots for the frequency classes (three bits each, 24 MB in all).
-SLOT_BITS = 26
+#: Slots for the frequency classes, for small and for large corpora (three bits each, 24 to 96 MB in all).
+SLOT_BITS = (26, 28)
 #: 64-bit words of the sketch that rules out pairs before their whole sets are sent.
 SKETCH_WORDS = 8
 _LAST_ID = np.iinfo(np.int64).max
@@ -153,10 +153,11 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("n").alias(f"{end}_n"), F.col("sketch").alias(f"{end}_sketch")), end)
-    pairs = pairs.where(_sketches_near("a_sketch", "b_sketch", F.col("a_n") + F.col("b_n"))).select("a", "b")
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    # Written first: few pairs are left, and then only their sets move.
+    pairs = broadcast_if_small(materialize(pairs.where(_sketches_near("a_sketch", "b_sketch", F.col("a_n") + F.col("b_n"))).select("a", "b")))
+    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")).join(pairs, "a")
+    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")).join(pairs, "b")
+    return left.join(right, ["a", "b"]).select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
 def _early_shingles(sets: DataFrame, marks: fx.Broadcast) -> DataFrame:
@@ -185,20 +186,35 @@ def _early_shingles(sets: DataFrame, marks: fx.Broadcast) -> DataFrame:
     return sets.mapInArrow(early, "id long, n long, own long, order int, shingle long, rest long, leads boolean")
 
 
+def _grouped(early: DataFrame, groups: DataFrame) -> DataFrame:
+    """Early shingles with the group (component) of their text."""
+    placed = early.join(groups, F.col("id") == F.col("node"), "left")
+    return placed.select("id", "n", "own", "order", "shingle", "rest", F.coalesce("component", "id").alias("component"))
+
+
+def _between_groups(early: DataFrame, groups: DataFrame) -> DataFrame:
+    """Early shingles that texts of several groups have, under any orders.
+
+    Groups only ever merge, so no other shingle can connect any later on.
+    """
+    placed = _grouped(early.where(F.col("order") < ORDERS), groups)
+    several = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+    return placed.join(several, "shingle").drop("component")
+
+
 def _open_places(early: DataFrame, groups: DataFrame) -> DataFrame:
     """Early shingles that texts of several groups share.
 
     ``main`` is the group with most texts at a shingle, ``leader`` the text of it with fewest own shingles.
     """
-    placed = early.where(F.col("order") < ORDERS).join(groups, F.col("id") == F.col("node"), "left")
-    placed = placed.select("id", "n", "own", "order", "shingle", "rest", F.coalesce("component", "id").alias("component"))
+    placed = _grouped(early, groups)
     sizes = placed.groupBy("order", "shingle", "component").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("own", "id", "n")).alias("leader"))
     main = sizes.groupBy("order", "shingle").agg(F.max(F.struct("size", "component", "leader")).alias("main"), F.count(F.lit(1)).alias("n_groups"))
     main = main.where("n_groups > 1").select("order", "shingle", F.col("main.component").alias("main"), F.col("main.leader").alias("leader"))
     return placed.join(main, ["order", "shingle"])
 
 
-def near_duplicate_groups(documents: DataFrame, slot_bits: int = SLOT_BITS) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, slot_bits: int | None = None) -> DataFrame:
     """Connect documents whose sets of five-word shingles have a Jaccard likeness of 0.8 or more.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable by links, for
@@ -212,7 +228,7 @@ def near_duplicate_groups(documents: DataFrame, slot_bits: int = SLOT_BITS) -> D
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     rows = documents.select(key.alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    table, marks = shingle_table(rows, slot_bits)
+    table, marks = shingle_table(rows, slot_bits or fx.slot_bits_for(rows, *SLOT_BITS))
     possible = table.where("shingles is not null")
     classes = materialize(possible.groupBy("signature", "n").agg(F.min("id").alias("first")))
     sets = possible.join(classes, ["signature", "n"]).where("id = first").dropDuplicates(["signature", "n"]).select("id", "n", "own", "shingles", "sketch")
@@ -227,6 +243,7 @@ def near_duplicate_groups(documents: DataFrame, slot_bits: int = SLOT_BITS) -> D
     tries = tries.select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")).distinct()
     links = materialize(_linked(tries, sets))
     groups = connected_components(links)
+    early = materialize(_between_groups(early, groups))
 
     # Texts still apart from the main group of a shingle each try the leader they share most with.
     apart = _open_places(early, groups).where((F.col("component") != F.col("main")) & _can_link("n", "own", "leader.n", "leader.own"))
@@ -257,7 +274,7 @@ def near_duplicate_groups(documents: DataFrame, slot_bits: int = SLOT_BITS) -> D
     )
 
 
-def without_near_duplicates(documents: DataFrame, slot_bits: int = SLOT_BITS) -> DataFrame:
+def without_near_duplicates(documents: DataFrame, slot_bits: int | None = None) -> DataFrame:
     """One document of each group, that with the smallest doc_id, with all its columns.
 
     Rows without doc_id stay; rows that repeat a doc_id count as one document.

@@ -360,3 +360,11 @@ def test_larger_corpora_get_more_slots(spark):
     assert fingerprint_exchange.slot_bits_for(three_gb, 20, 30) == 22
     assert fingerprint_exchange.slot_bits_for(three_gb, 20, 21) == 21
     assert fingerprint_exchange.slot_bits_for(three_gb.limit(1), 20, 30) == 20
+
+
+def test_shingles_within_one_group_are_left_out(spark):
+    rows = [(doc, 9, 0, order, shingle, 5, True) for order in (0, 1) for doc, shingle in ((1, 10), (2, 10), (2, 20), (3, 20), (3, 30))]
+    early = spark.createDataFrame(rows, "id long, n long, own long, order int, shingle long, rest long, leads boolean")
+    groups = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")
+    left = near_duplicates._between_groups(early, groups).select("order", "shingle", "id").collect()
+    assert sorted(map(tuple, left)) == [(order, 20, doc) for order in (0, 1) for doc in (2, 3)]
