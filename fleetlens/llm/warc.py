@@ -1,7 +1,7 @@
 """Write pages to WARC archives without repeating payloads, and find them again by a two-level index.
 
-Spark's text writer stores the archives: a record is a row, and the blank lines that end a
-record are the line separator. So archives reach any file system Spark writes to, and a lost
+Spark's text writer stores the archives: a row is a bundle of records, and the blank lines that
+end a record are the line separator. So archives reach any file system Spark writes to, and a lost
 task leaves no half archive. The index sorts all captures by reversed host, keeps them in
 compressed blocks and has a directory with the first key of each block.
 """
@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.session import materialize
+from fleetlens.session import broadcast_if_small, materialize
 
 #: Payloads of fewer bytes are stored again rather than referred to.
 SMALLEST_SHARED = 100
+#: Bytes at which an archive is full; a longer record has one of its own.
+ARCHIVE_BYTES = 8 << 20
 #: Captures in an index block.
 BLOCK_CAPTURES = 3000
 _END = "\r\n\r\n"
@@ -52,7 +54,7 @@ def archive_records(pages: DataFrame) -> DataFrame:
     # Written first: few payloads repeat, and Spark then knows the size of what it joins.
     shared = materialize(shared.where("n > 1 and first_id is not null").select("payload_digest", "first_id"))
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
-    return rows.join(shared, "payload_digest", "left").select(
+    return rows.join(broadcast_if_small(shared), "payload_digest", "left").select(
         "page_id", "url", "payload", "payload_bytes", "payload_digest",
         F.when(refers.isNull(), F.lit("response")).otherwise(F.lit("revisit")).alias("record_type"), refers.alias("refers_to"),
     )
@@ -75,7 +77,22 @@ def write_archives(pages: DataFrame, path: str, written_at: str = "1970-01-01T00
         F.when(revisit, F.concat(F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: "), _uri(F.col("refers_to")))).otherwise(F.lit("")),
         F.lit("\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit(_END), body,
     )
-    records.select(head.alias("record")).write.option("lineSep", _END).text(path)
+
+    def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for record in batch.column("record").cast(pa.large_binary()):
+                held.append(record.as_buffer())
+                size += held[-1].size
+                if size >= ARCHIVE_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array([_END.encode().join(held)], pa.binary()).cast(pa.string())], ["records"])
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([_END.encode().join(held)], pa.binary()).cast(pa.string())], ["records"])
+
+    # One bundle for each archive: an archive is read back as a whole, so its size must not follow the input's.
+    archives = records.select(head.alias("record")).mapInArrow(bundles, "records string")
+    archives.write.option("lineSep", _END).option("maxRecordsPerFile", 1).text(path)
 
 
 @dataclass(frozen=True)

@@ -368,3 +368,12 @@ def test_shingles_within_one_group_are_left_out(spark):
     groups = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")
     left = near_duplicates._between_groups(early, groups).select("order", "shingle", "id").collect()
     assert sorted(map(tuple, left)) == [(order, 20, doc) for order in (0, 1) for doc in (2, 3)]
+
+
+def test_archives_stay_small_however_large_the_input_part(spark, scratch_dir):
+    html = F.repeat(F.sha2(F.col("id").cast("string"), 256), 1 << 14)  # made-up pages of 1 MB
+    pages = spark.range(0, 30, 1, 1).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), html.alias("html"))
+    warc.write_archives(pages, f"{scratch_dir}/warc")
+    sizes = [r.length for r in spark.read.format("binaryFile").load(f"{scratch_dir}/warc/part-*").select("length").collect()]
+    assert max(sizes) < warc.ARCHIVE_BYTES + (2 << 20)
+    assert warc.read_captures(spark, f"{scratch_dir}/warc").count() == 30
