@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.daily import SENSORS, usable_value
+from fleetlens.session import spread
 
 #: Columns of the means, by sensor.
 MEANS = {"vibration": "avg_vibration", "flow": "avg_flow_rate", "pressure": "avg_pressure", "chlorine": "avg_chlorine"}
@@ -39,7 +40,10 @@ def failure_training_set(
     day; frames over those give every figure without joining a day to its past.
     """
     every_day = F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
-    asked = assets.select("pump_id").distinct().select("pump_id", every_day.alias("day"), F.lit(True).alias("asked"))
+    n_days = assets.sparkSession.range(1).select(F.datediff(F.lit(last_day).cast("date"), F.lit(first_day).cast("date"))).first()[0] or 0
+    # The pumps are a small table, but not once each has a row for every day.
+    pumps = spread(assets.select("pump_id").distinct(), "pump_id", times=max(0, n_days) + 1)
+    asked = pumps.select("pump_id", every_day.alias("day"), F.lit(True).alias("asked"))
     logged = incidents.where("date is not null").select("pump_id", F.col("date").alias("day"), "incident_id")
     parts = [
         known_readings(telemetry, window),

@@ -47,6 +47,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+#: Rows of a few short columns that one task may group or sort (a few 100 MB).
+TASK_ROWS = 1_000_000
+
+
+def spread(df: DataFrame, *keys: str, times: int = 1) -> DataFrame:
+    """Shuffle rows by ``keys`` into as many tasks as it takes for each to hold about ``TASK_ROWS``.
+
+    For steps that need much more memory than the shuffled bytes suggest, by which Spark merges
+    small partitions. ``times`` is the number of rows that a later step makes of each.
+    """
+    return df.repartition(1 + df.count() * times // TASK_ROWS, *keys)
+
+
 #: Rows of a few short columns that may be sent to every task (some 100 MB at most).
 BROADCAST_ROWS = 1_000_000
 
