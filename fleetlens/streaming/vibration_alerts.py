@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from fleetlens import schemas
 from fleetlens.functions.columns import hour_start
+from fleetlens.session import spread
 from fleetlens.streaming.batches import COMPACT_EVERY, file_stream, read_batches, read_or_empty, run_batches, write_batch
 
 IMMEDIATE_INSPECTION = 5.5
@@ -43,25 +44,28 @@ def fold_hourly(hourly: DataFrame) -> DataFrame:
 
 def hourly_totals(hourly: DataFrame) -> DataFrame:
     return hourly.groupBy("pump_id", "hour").agg(
-        F.when(F.sum("vib_n") > 0, F.sum("vib_sum") / F.sum("vib_n")).alias("avg_vibration")
+        F.when(F.sum("vib_n") > 0, F.sum("vib_sum") / F.sum("vib_n")).alias("avg_vibration"), F.max("current").alias("current")
     )
 
 
 def state_of_days(spark: SparkSession, store: str, batch_id: int, days: list | None) -> DataFrame:
-    """Folded hourly state up to ``batch_id`` for the given days (all days when None)."""
+    """Hourly sums and counts up to ``batch_id`` for the given days (all days when None), not yet folded.
+
+    ``current`` marks those that the batch itself added.
+    """
     base = read_or_empty(spark, f"{store}/hourly_base", BASE).where(F.col("upto") < batch_id)
     log = read_or_empty(spark, f"{store}/hourly", LOG).where(F.col("batch_id") <= batch_id)
     if days is not None:
         base = base.where(F.col("day").isin(days))
         log = log.where(F.col("day").isin(days))
     last = base.groupBy("day").agg(F.max("upto").alias("last"))
-    latest = base.join(last, "day").where(F.col("upto") == F.col("last")).select(*HOURLY.fieldNames())
+    latest = base.join(last, "day").where(F.col("upto") == F.col("last")).select(*HOURLY.fieldNames(), F.lit(False).alias("current"))
     recent = (
         log.join(last, "day", "left")
         .where(F.col("batch_id") > F.coalesce(F.col("last"), F.lit(-1)))
-        .select(*HOURLY.fieldNames())
+        .select(*HOURLY.fieldNames(), (F.col("batch_id") == batch_id).alias("current"))
     )
-    return fold_hourly(latest.unionByName(recent))
+    return spread(latest.unionByName(recent), "pump_id", "hour")
 
 
 def stream_vibration_alerts(
@@ -78,28 +82,26 @@ def stream_vibration_alerts(
     def update(batch: DataFrame, batch_id: int) -> None:
         # The batch's hourly sums feed the log, the touched keys and the touched days.
         part = (
-            batch.groupBy("pump_id", hour_start("timestamp").alias("hour"))
+            spread(batch.select("pump_id", hour_start("timestamp").alias("hour"), "pump_vibration_rms"), "pump_id", "hour")
+            .groupBy("pump_id", "hour")
             .agg(F.sum("pump_vibration_rms").alias("vib_sum"), F.count("pump_vibration_rms").alias("vib_n"))
             .withColumn("day", F.to_date("hour"))
             .persist()
         )
         write_batch(part.sortWithinPartitions("day"), hourly_path, batch_id)
-        touched = part.select("pump_id", "hour", "day")
         # The days this batch touched: a handful, bounded by how late readings arrive.
-        days = [r.day for r in touched.select("day").distinct().collect()]
+        days = [r.day for r in part.select("day").distinct().collect()]
         state = state_of_days(spark, store, batch_id, days)
         if batch_id > 0 and batch_id % compact_every == 0 and days:
             (
-                state.withColumn("upto", F.lit(batch_id).cast("bigint"))
+                fold_hourly(state).withColumn("upto", F.lit(batch_id).cast("bigint"))
                 .sortWithinPartitions("day")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("upto")
                 .parquet(base_path)
             )
-            written = read_or_empty(spark, base_path, BASE)
-            state = written.where(F.col("upto") == batch_id).select(*HOURLY.fieldNames())
-        current = hourly_totals(state.join(touched.select("pump_id", "hour"), ["pump_id", "hour"], "left_semi"))
+        current = hourly_totals(state.where("pump_id is not null and hour is not null")).where("current")
         earlier = read_batches(spark, alerts_path, ALERT, before=batch_id).select("pump_id", "hour")
         new = current.where(F.col("avg_vibration") > limit).select("pump_id", "hour").join(
             earlier, ["pump_id", "hour"], "left_anti"

@@ -4,6 +4,8 @@ import datetime as dt
 
 from fleetlens import session
 from fleetlens.operators import training
+from fleetlens.streaming import vibration_alerts
+from fleetlens.streaming.batches import write_batch
 
 
 def test_days_of_each_pump_are_made_in_many_tasks(spark, monkeypatch):
@@ -17,3 +19,12 @@ def test_days_of_each_pump_are_made_in_many_tasks(spark, monkeypatch):
     rows = training.failure_training_set(assets, telemetry, incidents, faults, "2024-01-01", "2024-01-10")
     assert "REPARTITION_BY_NUM" in rows._jdf.queryExecution().toString() and rows.count() == 200
     assert rows.where("incident_follows").count() == 5
+
+
+def test_hourly_state_is_read_in_many_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    hour = dt.datetime(2024, 1, 1, 5)
+    hourly = spark.createDataFrame([(f"P{i}", hour, 1.0, 1, hour.date()) for i in range(35)], vibration_alerts.HOURLY)
+    write_batch(hourly, f"{scratch_dir}/hourly", 0)
+    state = vibration_alerts.state_of_days(spark, scratch_dir, 0, [hour.date()])
+    assert state.rdd.getNumPartitions() == 4 and state.where("current").count() == 35
