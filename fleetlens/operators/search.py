@@ -32,21 +32,31 @@ class SearchIndex:
     documents: DataFrame  # file_name, length, pump_id, incident_id
 
 
+def term_counts(token_array: Column) -> Column:
+    """Each distinct token with the number of times it occurs: an array of (term, found)."""
+
+    def runs(toks: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(toks)), lambda i: (i == 1) | (toks[i - 1] != toks[F.greatest(i - 2, F.lit(0))]))
+        ends = lambda found: F.concat(F.slice(found, 2, F.size(found)), F.array(F.size(toks) + 1))
+        return let(starts, lambda found: F.zip_with(found, ends(found), lambda i, end: F.struct(toks[i - 1].alias("term"), (end - i).cast("bigint").alias("found"))))
+
+    return let(F.array_sort(token_array), lambda toks: F.when(F.size(toks) > 0, runs(toks)))
+
+
 def build_search_index(reports: DataFrame) -> SearchIndex:
     """Postings and document entries of every report; empty reports have no postings.
 
-    Files listed several times are the same each time, so their counts are divided by the
-    number of listings; no text is shuffled to drop them first.
+    Each report's terms are counted within its row, so no task groups the words of many reports.
+    Files listed several times are the same each time, so only their counts are summed and
+    divided by the number of listings; no text is shuffled to drop them first.
     """
     tokenised = reports.select("file_name", "pump_id", "incident_id", tokens("content").alias("tokens"))
-    listed = reports.groupBy("file_name").agg(F.count(F.lit(1)).alias("listed")).where(F.col("listed") > 1)
-    postings = (
-        tokenised.select("file_name", F.explode("tokens").alias("term"))
-        .groupBy("term", "file_name")
-        .agg(F.count(F.lit(1)).alias("found"))
-        .join(listed, "file_name", "left")
-        .select("term", "file_name", (F.col("found") / F.coalesce("listed", F.lit(1))).cast("bigint").alias("tf"))
-    )
+    listed = reports.groupBy("file_name").agg(F.count(F.lit(1)).alias("listed")).where("listed > 1 or file_name is null")
+    counted = lambda rows: rows.select("file_name", F.explode(term_counts(tokens("content"))).alias("p")).select("p.term", "file_name", F.col("p.found").alias("tf"))
+    once = counted(reports.where("file_name is not null").join(listed, "file_name", "left_anti"))
+    again = counted(reports.join(listed.select(F.col("file_name").alias("name")), F.col("file_name").eqNullSafe(F.col("name")), "left_semi"))
+    again = again.groupBy("term", "file_name").agg(F.sum("tf").alias("found")).join(listed, "file_name", "left")
+    postings = once.unionByName(again.select("term", "file_name", (F.col("found") / F.coalesce("listed", F.lit(1))).cast("bigint").alias("tf")))
     documents = tokenised.select("file_name", F.size("tokens").cast("bigint").alias("length"), "pump_id", "incident_id").dropDuplicates(["file_name"])
     return SearchIndex(postings, documents)
 

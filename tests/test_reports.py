@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.operators import reports, search
 from fleetlens.tables import read_table
@@ -236,3 +237,13 @@ def test_dossier_matches_brute_force(spark, data_root):
         newest = sorted(mine, key=lambda r: (r.timestamp, r.received_at), reverse=True)[:5]
         assert [x.timestamp for x in row.latest_readings] == [r.timestamp for r in newest]
         assert row.report_names == sorted({d.file_name for d in docs if d.pump_id == pump})
+
+
+def test_terms_are_counted_within_each_report(spark):
+    reports = spark.createDataFrame(
+        [("a", "seal b seal"), ("b", "seal"), ("b", "seal"), ("c", ""), (None, "x x")], "file_name string, content string"
+    ).selectExpr("*", "null as pump_id", "null as incident_id")
+    postings = search.build_search_index(reports).postings
+    assert sorted(map(tuple, postings.collect()), key=str) == [("b", "a", 1), ("seal", "a", 2), ("seal", "b", 1), ("x", None, 2)]
+    counted = spark.range(1).select(search.term_counts(F.split(F.lit("b a b"), " ")).alias("c")).first().c
+    assert [tuple(t) for t in counted] == [("a", 1), ("b", 2)]
