@@ -13,6 +13,7 @@ from fleetlens.functions.columns import path_pump_id
 from fleetlens.operators.daily import usable_value
 from fleetlens.operators.health import as_of_date
 from fleetlens.operators.reports import replacement_evidence, report_fields
+from fleetlens.session import spread
 
 
 def services(reports: DataFrame, until) -> DataFrame:
@@ -69,7 +70,8 @@ def service_outcomes(reports: DataFrame, telemetry: DataFrame, incidents: DataFr
     """
     done = services(reports, until).select("pump_id", "service_date", "service_type").distinct()
     vibration = usable_value("vibration")
-    daily = telemetry.groupBy("pump_id", F.to_date("timestamp").alias("day")).agg(F.sum(vibration).alias("total"), F.count(vibration).alias("n"))
+    readings = spread(telemetry.select("pump_id", F.to_date("timestamp").alias("day"), vibration.alias("vibration")), "pump_id", "day")
+    daily = readings.groupBy("pump_id", "day").agg(F.sum("vibration").alias("total"), F.count("vibration").alias("n"))
     failed = incidents.select("pump_id", F.col("date").alias("day"), F.lit(True).alias("failed")).distinct()
     offsets = F.explode(F.sequence(F.lit(-span), F.lit(span))).alias("offset")
     around = done.select("pump_id", "service_date").distinct().select("pump_id", "service_date", offsets).where("offset != 0")

@@ -4,6 +4,7 @@ import datetime as dt
 
 from fleetlens import session
 from fleetlens.operators import training
+from fleetlens.plans import jobs
 from fleetlens.streaming import vibration_alerts
 from fleetlens.streaming.batches import write_batch
 
@@ -28,3 +29,9 @@ def test_hourly_state_is_read_in_many_tasks(spark, scratch_dir, monkeypatch):
     write_batch(hourly, f"{scratch_dir}/hourly", 0)
     state = vibration_alerts.state_of_days(spark, scratch_dir, 0, [hour.date()])
     assert state.rdd.getNumPartitions() == 4 and state.where("current").count() == 35
+
+
+def test_readings_around_services_are_summed_in_many_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    found = jobs.service_outcomes(spark, sf001)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
