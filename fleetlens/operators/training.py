@@ -21,7 +21,8 @@ def known_readings(telemetry: DataFrame, window: int) -> DataFrame:
     """
     measured, received = F.to_date("timestamp"), F.to_date("received_at")
     figures = [f(usable_value(s)).alias(f"{s}_{name}") for s in SENSORS for name, f in (("sum", F.sum), ("n", F.count))]
-    daily = telemetry.groupBy("pump_id", measured.alias("day"), F.greatest(measured, received).alias("known")).agg(*figures)
+    readings = telemetry.select("pump_id", measured.alias("day"), F.greatest(measured, received).alias("known"), *SENSORS.values())
+    daily = spread(readings, "pump_id", "day").groupBy("pump_id", "day", "known").agg(*figures)
     names = [f"{s}_{name}" for s in SENSORS for name in ("sum", "n")]
     late = daily.where((F.col("known") > F.col("day")) & (F.col("known") < F.date_add("day", window)))
     days = F.explode(F.sequence(F.date_add("known", 1), F.date_add("day", window)))
