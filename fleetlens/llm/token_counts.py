@@ -47,8 +47,8 @@ def token_stream_blocks(documents: DataFrame, tokenizer_path: str, end_id: int,
             return row
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                held += narrow_ids(encoder.encode(text.as_py()), 2).tobytes() + end
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(batch.column("text"))):
+                held += narrow_ids(text, 2).tobytes() + end
                 names.append(doc_id)
                 while len(held) >= 2 * block_ids:
                     yield cut(2 * block_ids)

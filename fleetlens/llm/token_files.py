@@ -68,8 +68,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = narrow_ids(encoder.encode(text.as_py()) + end, id_bytes)
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(batch.column("text"))):
+                ids = narrow_ids(text + end, id_bytes)
                 if held and held + len(ids) > FILE_IDS:
                     yield file()
                     names, texts, held = [], [], 0

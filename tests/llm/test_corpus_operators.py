@@ -96,6 +96,23 @@ def test_encoding_with_full_tables(monkeypatch):
     assert len(encoder) <= 3 and len(encoder._older) <= 3
 
 
+def test_texts_encoded_together(monkeypatch):
+    """Each distinct word is merged once, however small the table of remembered words and however often it returns."""
+    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 3)
+    encoder, plain = encoding.WordEncoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    merged, merge = [], encoder._merge
+    monkeypatch.setattr(encoder, "_merge", lambda piece: merged.append(piece) or merge(piece))
+    texts = [" one two three été four día five six", " six five four three two one"] * 20
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(pa.array(texts))]
+    assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sorted(merged) == sorted(f" {word}" for word in texts[0].split())
+    odd = pa.array(["cut off", None, "", " ", "a \n  b", "x <|endoftext|> y", "don't, 12ème\nÊtre x2!", "\x1c  z ", *texts[:2]])[1:]
+    monkeypatch.setattr(encoding, "TOGETHER_BYTES", 30)
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(odd)]
+    assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in odd.to_pylist()]
+    assert list(encoder.encode_all(pa.array([], pa.string()))) == []
+
+
 def test_exact_duplicates(documents, nothing, odd_rows):
     groups = collections.defaultdict(list)
     for r in documents.collect():
