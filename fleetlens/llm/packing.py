@@ -80,8 +80,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacit
         encoder, end = word_encoder(tokenizer_path), int(end_id).to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = memoryview(encoder.encode(text.as_py()) + end)
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(batch.column("text"))):
+                ids = memoryview(text + end)
                 n, start, piece = len(ids) // 4, 0, 0
                 while start < n:
                     stop = start + ((n - start - 1) % capacity + 1)
