@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm import fingerprint_exchange as fx
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.textbytes import IS_SPACE, RangeHasher, mix, slices, text_buffer
+from fleetlens.llm.workers import bound_batches, releasing
 from fleetlens.session import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 5
@@ -33,6 +34,8 @@ FREQUENCIES = (2, 8, 32, 128, 512, 2048, 8192)
 SLOT_BITS = (26, 28)
 #: 64-bit words of the sketch that rules out pairs before their whole sets are sent.
 SKETCH_WORDS = 8
+#: Early shingles that a task hands back to Spark at a time.
+EARLY_ROWS = 1 << 16
 _LAST_ID = np.iinfo(np.int64).max
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -105,7 +108,7 @@ def shingle_table(documents: DataFrame, slot_bits: int) -> tuple[DataFrame, fx.B
         parts = (part for batch in batches for part in slices(batch, "text"))
         return fx.send_blocks(((shingle_sets(part.column("text"))[0], None) for part in parts), slot_bits)
 
-    marks = fx.exchange(documents.select("text").mapInArrow(send, fx.BLOCK_SCHEMA), fx.count_levels(FREQUENCIES), slot_bits, 3)
+    marks = fx.exchange(documents.select("text").mapInArrow(releasing(send), fx.BLOCK_SCHEMA), fx.count_levels(FREQUENCIES), slot_bits, 3)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +126,7 @@ def shingle_table(documents: DataFrame, slot_bits: int) -> tuple[DataFrame, fx.B
                 columns += [pa.array(content, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n", "own", "signature", "shingles", "sketch"])
 
-    return materialize(documents.mapInArrow(sets, "id long, n long, own long, signature long, shingles binary, sketch array<long>")), marks
+    return materialize(documents.mapInArrow(releasing(sets), "id long, n long, own long, signature long, shingles binary, sketch array<long>")), marks
 
 
 def _can_link(n: str, own: str, other_n: str, other_own: str) -> Column:
@@ -157,7 +160,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = broadcast_if_small(materialize(pairs.where(_sketches_near("a_sketch", "b_sketch", F.col("a_n") + F.col("b_n"))).select("a", "b")))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")).join(pairs, "a")
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")).join(pairs, "b")
-    return left.join(right, ["a", "b"]).select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    return left.join(right, ["a", "b"]).select("a", "b", "left", "right").mapInArrow(releasing(compare), "a long, b long")
 
 
 def _early_shingles(sets: DataFrame, marks: fx.Broadcast) -> DataFrame:
@@ -168,7 +171,12 @@ def _early_shingles(sets: DataFrame, marks: fx.Broadcast) -> DataFrame:
     ``leads`` marks the first one; orders from ``ORDERS`` on have no other.
     """
 
+    def joined(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["id", "n", "own", "order", "shingle", "rest", "leads"])
+
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[list[np.ndarray]] = []
+        held = 0
         for batch in batches:
             for row_id, n, own, content in zip(*(batch.column(c).to_pylist() for c in ("id", "n", "own")), batch.column("shingles")):
                 shingles = np.frombuffer(content.as_buffer(), np.uint64)
@@ -180,10 +188,15 @@ def _early_shingles(sets: DataFrame, marks: fx.Broadcast) -> DataFrame:
                     if order >= ORDERS:
                         rank, rest = rank[:1], rest[:1]
                     k = len(rank)
-                    columns = [np.full(k, row_id), np.full(k, n), np.full(k, own), np.full(k, order, np.int32), shingles[rank].view(np.int64), rest, np.arange(k) == 0]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "n", "own", "order", "shingle", "rest", "leads"])
+                    parts.append([np.full(k, row_id), np.full(k, n), np.full(k, own), np.full(k, order, np.int32), shingles[rank].view(np.int64), rest, np.arange(k) == 0])
+                    held += k
+                if held >= EARLY_ROWS:
+                    yield joined(parts)
+                    parts, held = [], 0
+        if parts:
+            yield joined(parts)
 
-    return sets.mapInArrow(early, "id long, n long, own long, order int, shingle long, rest long, leads boolean")
+    return sets.mapInArrow(releasing(early), "id long, n long, own long, order int, shingle long, rest long, leads boolean")
 
 
 def _grouped(early: DataFrame, groups: DataFrame) -> DataFrame:
@@ -226,6 +239,7 @@ def near_duplicate_groups(documents: DataFrame, slot_bits: int | None = None) ->
     groups of near copies by a number of comparisons in proportion to their size. Only texts not
     yet connected are then paired through shared early shingles, so no link between groups is missed and no group is paired out in full.
     """
+    bound_batches(documents.sparkSession)
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     rows = documents.select(key.alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     table, marks = shingle_table(rows, slot_bits or fx.slot_bits_for(rows, *SLOT_BITS))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
 from fleetlens.llm.textbytes import IS_SPACE, RangeHasher, slices, text_buffer
+from fleetlens.llm.workers import bound_batches
 from fleetlens.session import materialize
 
 #: Documents scoring below this are rejected.
@@ -137,6 +138,7 @@ def is_held_out(doc_id: Column) -> Column:
 
 def learn_quality(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, FlatTrees]:
     """Statistics of all documents (doc_id, statistics), and trees fitted to those with a label and not held out."""
+    bound_batches(documents.sparkSession)
     statistics = materialize(documents.select("doc_id", text_statistics("text").alias("statistics")))
     marked = labels.select("doc_id", F.col("quality").alias("label")).where(~is_held_out(F.col("doc_id")))
     return statistics, fit_quality(statistics.join(marked, "doc_id"))
